@@ -74,3 +74,170 @@ def walk_forward_folds(spark: SparkSession, base: str) -> DataFrame:
 def naive_baselines(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     m = MarketData(spark, base)
     return feat.naive_baselines(feat.price_lags(m.prices_hourly), _as_of(m, as_of))
+
+
+# -- learned forecasters and the backtest --------------------------------------------------------
+
+from gridspark.operators import models  # noqa: E402
+from gridspark.session import checkpoint_dir, ensure_spark_checkpointing, run_folder  # noqa: E402
+from gridspark.operators.tables import exists, input_fingerprint  # noqa: E402
+
+BACKTEST_FEEDS = ["spot_price_feed", "day_ahead_price_feed", "weather_payloads", "gas_fetches"]
+
+
+def _checkpointed_training(m: MarketData) -> DataFrame:
+    """Training features written to the shared checkpoint folder.
+
+    Many fits read the frame; the checkpoint cuts its lineage (merges, joins,
+    windows) so each fit scans a stored table instead of replanning it.
+    """
+    ensure_spark_checkpointing(m.spark)
+    return _training(m).checkpoint()
+
+
+def linear_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares forecasts for every fold's test month, per zone."""
+    m = MarketData(spark, base)
+    training = _training(m)
+    return models.linear_forecast(training, feat.walk_forward_folds(training))
+
+
+def _backtest_path(spark: SparkSession, base: str, name: str, extra: str = "") -> str:
+    tag = input_fingerprint(spark, [f"{base.rstrip('/')}/{f}.parquet" for f in BACKTEST_FEEDS],
+                            extra + repr(sorted(models.BOOSTED_PARAMS.items())))
+    return f"{checkpoint_dir(spark)}/backtests/{name}-{tag}"
+
+
+def _run_backtest(spark: SparkSession, base: str, path: str) -> None:
+    m = MarketData(spark, base)
+    training = _checkpointed_training(m)
+    folds = feat.walk_forward_folds(training)
+    linear = models.linear_forecast(training, folds)
+    boosted, importances = models.boosted_forecast(training, folds)
+    tests = models.test_rows(training, folds).select(
+        "price_area", "ts", "fold", F.col("target_price").alias("actual"), F.col("price_lag_24h").alias("naive"),
+        F.col("price_lag_168h").alias("seasonal"))
+    out = (tests.join(linear.drop("fold"), ["price_area", "ts"], "left")
+           .join(boosted.drop("fold"), ["price_area", "ts"], "left"))
+    staging = run_folder(spark, "backtest-staging")
+    importances.write.mode("overwrite").parquet(f"{staging}/importance")
+    out.write.mode("overwrite").partitionBy("fold").parquet(f"{staging}/predictions")
+    # Swap in only a fully written result.
+    spark.read.parquet(f"{staging}/importance").write.mode("overwrite").parquet(f"{path}/importance")
+    spark.read.parquet(f"{staging}/predictions").write.mode("overwrite").partitionBy("fold").parquet(
+        f"{path}/predictions")
+
+
+def walk_forward_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Naive, seasonal, linear and boosted forecasts on the same out-of-sample hours.
+
+    Predictions are stored once per input (partitioned by fold) under the
+    shared checkpoint folder and read back by the analysis jobs.
+    """
+    path = _backtest_path(spark, base, "walk_forward")
+    if not exists(spark, f"{path}/predictions/_SUCCESS"):
+        _run_backtest(spark, base, path)
+    stored = spark.read.parquet(f"{path}/predictions")
+    return stored.select("price_area", "ts", F.col("fold").cast("int").alias("fold"), "actual", "naive",
+                         "seasonal", "linear", "boosted")
+
+
+def boosted_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return walk_forward_backtest(spark, base).select("price_area", "ts", "fold", "boosted").filter(
+        F.col("boosted").isNotNull())
+
+
+def backtest_mae(spark: SparkSession, base: str) -> DataFrame:
+    """MAE of each forecaster per zone, per UTC year and over all years."""
+    bt = walk_forward_backtest(spark, base)
+    long = bt.select("price_area", "ts", "actual", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("model"), F.col(name).alias("prediction"))
+        for name in ("naive", "seasonal", "linear", "boosted")])))
+    long = long.filter(F.col("prediction").isNotNull() & F.col("actual").isNotNull())
+    err = F.abs(F.col("prediction") - F.col("actual"))
+    agg = long.groupBy("price_area", "model", F.year("ts").alias("year")).agg(
+        F.sum(err).alias("_s"), F.count(F.lit(1)).alias("n"))
+    total = agg.groupBy("price_area", "model").agg(F.sum("_s").alias("_s"), F.sum("n").alias("n")).select(
+        "price_area", "model", F.lit(None).cast("int").alias("year"), "_s", "n")
+    both = agg.select("price_area", "model", F.col("year").cast("int"), "_s", "n").unionByName(total)
+    return both.select("price_area", "model", "year", (F.col("_s") / F.col("n")).alias("mae"),
+                       F.col("n").cast("long").alias("n"))
+
+
+def feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Gain share of each input in the last fold's boosted model, per zone."""
+    path = _backtest_path(spark, base, "walk_forward")
+    if not exists(spark, f"{path}/importance/_SUCCESS"):
+        _run_backtest(spark, base, path)
+    imp = spark.read.parquet(f"{path}/importance")
+    from pyspark.sql import Window
+
+    rank = F.row_number().over(Window.partitionBy("price_area").orderBy(F.col("gain_share").desc(), "feature"))
+    return imp.select("price_area", "feature", rank.cast("int").alias("rank"),
+                      F.round(F.col("gain_share") * 100, 1).alias("pct"))
+
+
+def ceiling_ablation(spark: SparkSession, base: str) -> DataFrame:
+    """Boosted backtest with and without the grid's own wind and solar forecasts.
+
+    Both variants run on the rows where those forecasts exist, so the
+    difference in error measures what the extra inputs are worth.
+    """
+    m = MarketData(spark, base)
+    ensure_spark_checkpointing(spark)
+    training = _training(m)
+    folds = feat.walk_forward_folds(training)
+    grid = m.production_forecasts.select(
+        "price_area", "ts", (F.col("wind_onshore_mw") + F.col("wind_offshore_mw")).alias("grid_wind_mw"),
+        F.col("solar_mw").alias("grid_solar_mw")).filter(
+        F.col("grid_wind_mw").isNotNull() & F.col("grid_solar_mw").isNotNull())
+    restricted = training.join(grid, ["price_area", "ts"], "inner").checkpoint()
+    monthly = restricted.groupBy("price_area", F.trunc(F.to_date("ts"), "month").alias("m")).agg(
+        F.count(F.lit(1)).alias("c"))
+    rfolds = (folds.select("price_area", "fold", "test_start")
+              .join(monthly.withColumnRenamed("price_area", "_a"),
+                    (F.col("price_area") == F.col("_a")) & (F.col("m") < F.col("test_start")), "left")
+              .groupBy("price_area", "fold", "test_start").agg(F.coalesce(F.sum("c"), F.lit(0)).alias("train_rows")))
+    out = None
+    for variant, numeric in (("base", feat.NUMERIC_FEATURES),
+                             ("with_grid", feat.NUMERIC_FEATURES + ["grid_wind_mw", "grid_solar_mw"])):
+        preds, _ = models.boosted_forecast(restricted, rfolds, numeric)
+        scored = preds.join(restricted.select("price_area", "ts", "target_price"), ["price_area", "ts"])
+        agg = scored.groupBy("price_area").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(F.abs(F.col("boosted") - F.col("target_price"))).alias("mae")).select(
+            "price_area", F.lit(variant).alias("variant"), "n", "mae")
+        out = agg if out is None else out.unionByName(agg)
+    return out
+
+
+def train_price_model(spark: SparkSession, base: str, as_of=None, registry: str | None = None) -> DataFrame:
+    """Fit the boosted model per zone on all history before ``as_of`` and register it.
+
+    ``registry`` is the folder holding saved models and the registry table;
+    by default a fresh folder under the shared checkpoint folder.  A version
+    that already exists for a zone is never overwritten: that zone fails.
+    """
+    from gridspark.operators import registry as reg
+
+    m = MarketData(spark, base)
+    folder = registry or run_folder(spark, "models")
+    return reg.train_and_register(spark, _checkpointed_training(m), _as_of(m, as_of), folder)
+
+
+def score_day_ahead(spark: SparkSession, base: str, as_of=None, registry: str | None = None) -> DataFrame:
+    """Score tomorrow (local) per zone with its newest model, after a full-coverage gate.
+
+    Without a ``registry`` folder, models are first trained into a fresh one.
+    Receipts are appended insert-only to ``{registry}/receipts``.
+    """
+    from gridspark.operators import registry as reg
+
+    m = MarketData(spark, base)
+    clock = _as_of(m, as_of)
+    folder = registry
+    if folder is None:
+        folder = run_folder(spark, "models")
+        reg.train_and_register(spark, _checkpointed_training(m), clock, folder)
+    wide, gas = _wide(m), _gas_daily(m)
+    return reg.score_day_ahead(spark, m.prices_hourly, wide, gas, clock, folder)
