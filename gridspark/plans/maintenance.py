@@ -131,3 +131,24 @@ def compact_history(spark: SparkSession, base: str, as_of=None, warehouse: str |
     tables.upsert(spark, path, batch, ingest.CONSUMPTION_KEY, ["consumption_kwh"])
     mt.compact_months(spark, path, _as_of(m, as_of))
     return spark.read.parquet(path).select(*table_columns("private_consumption"))
+
+
+def quarantine_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows the ingest rules held back, per feed, load and reason.
+
+    Reasons: ``bad_time`` (missing or unreadable time), ``null_area``,
+    ``null_municipality``/``null_housing``/``null_heating`` (missing key parts),
+    ``unknown_type`` (a production type other than the three kept) and
+    ``wrong_side`` (a price row on the wrong side of the grain cutover).
+    """
+    m = MarketData(spark, base)
+    parts = [
+        m.spot_rows.select("feed", "load_id", "reason"),
+        m.production_rows.select(F.lit("production_forecast_feed").alias("feed"), "load_id", "reason"),
+        m.co2_rows.select(F.lit("co2_feed").alias("feed"), "load_id", "reason"),
+        m.consumption_rows.select(F.lit("consumption_feed").alias("feed"), "load_id", "reason"),
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return ingest.quarantine_counts(rows, "feed", "load_id")
