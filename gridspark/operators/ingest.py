@@ -90,7 +90,7 @@ def normalise_production(feed: DataFrame) -> DataFrame:
     ))
 
 
-def merge_production(normalised: DataFrame) -> DataFrame:
+def merge_production(normalised: DataFrame, keep_version: bool = False) -> DataFrame:
     """Keyed ``production_forecasts``: one row per (ts, price_area).
 
     The latest load holding a kept row for the key decides the whole row;
@@ -112,7 +112,8 @@ def merge_production(normalised: DataFrame) -> DataFrame:
         F.when(F.col(f"_{column}.load") == F.col("_load"), F.col(f"_{column}.v")).alias(column)
         for column in FORECAST_TYPES.values()
     ]
-    return merged.select("ts", "price_area", *values, "created_at")
+    extra = [F.col("_load").alias("_version")] if keep_version else []
+    return merged.select("ts", "price_area", *values, "created_at", *extra)
 
 
 def normalise_co2(feed: DataFrame) -> DataFrame:

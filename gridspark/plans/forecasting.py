@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from gridspark.functions.timeutil import local_day, to_instant
 from gridspark.operators import features as feat
+from gridspark.operators import models
+from gridspark.operators.tables import exists, input_fingerprint, remove_own_folder
 from gridspark.plans.market import MarketData
+from gridspark.session import checkpoint_dir, ensure_spark_checkpointing, run_folder
 
 
 def _as_of(m: MarketData, as_of):
@@ -78,9 +81,6 @@ def naive_baselines(spark: SparkSession, base: str, as_of=None) -> DataFrame:
 
 # -- learned forecasters and the backtest --------------------------------------------------------
 
-from gridspark.operators import models  # noqa: E402
-from gridspark.session import checkpoint_dir, ensure_spark_checkpointing, run_folder  # noqa: E402
-from gridspark.operators.tables import exists, input_fingerprint  # noqa: E402
 
 BACKTEST_FEEDS = ["spot_price_feed", "day_ahead_price_feed", "weather_payloads", "gas_fetches"]
 
@@ -126,6 +126,8 @@ def _run_backtest(spark: SparkSession, base: str, path: str) -> None:
     spark.read.parquet(f"{staging}/importance").write.mode("overwrite").parquet(f"{path}/importance")
     spark.read.parquet(f"{staging}/predictions").write.mode("overwrite").partitionBy("fold").parquet(
         f"{path}/predictions")
+    spark.range(1).write.mode("overwrite").parquet(f"{path}/_complete")
+    remove_own_folder(spark, staging)
 
 
 def walk_forward_backtest(spark: SparkSession, base: str) -> DataFrame:
@@ -135,7 +137,7 @@ def walk_forward_backtest(spark: SparkSession, base: str) -> DataFrame:
     shared checkpoint folder and read back by the analysis jobs.
     """
     path = _backtest_path(spark, base, "walk_forward")
-    if not exists(spark, f"{path}/predictions/_SUCCESS"):
+    if not exists(spark, f"{path}/_complete"):
         _run_backtest(spark, base, path)
     stored = spark.read.parquet(f"{path}/predictions")
     return stored.select("price_area", "ts", F.col("fold").cast("int").alias("fold"), "actual", "naive",
@@ -167,7 +169,7 @@ def backtest_mae(spark: SparkSession, base: str) -> DataFrame:
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     """Gain share of each input in the last fold's boosted model, per zone."""
     path = _backtest_path(spark, base, "walk_forward")
-    if not exists(spark, f"{path}/importance/_SUCCESS"):
+    if not exists(spark, f"{path}/_complete"):
         _run_backtest(spark, base, path)
     imp = spark.read.parquet(f"{path}/importance")
     from pyspark.sql import Window

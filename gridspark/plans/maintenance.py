@@ -152,3 +152,38 @@ def quarantine_counts(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         rows = rows.unionByName(p)
     return ingest.quarantine_counts(rows, "feed", "load_id")
+
+
+def build_tables(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Upsert every feed into its keyed table (Parquet partitioned by UTC month).
+
+    Idempotent: rerunning on the same feeds, whole or after a stop, leaves the
+    tables unchanged.  Later jobs read the stored tables with
+    ``MarketData(spark, base, tables=warehouse)`` instead of re-merging feeds.
+    Returns the row count of each stored table.
+    """
+    from gridspark.sources import payloads
+
+    m = MarketData(spark, base)
+    folder = warehouse or run_folder(spark, "warehouse")
+    jobs = [
+        ("spot_prices", ingest.merge_spot_prices(m.spot_rows, keep_version=True), ["ts", "price_area"],
+         ["spot_price_dkk_mwh", "price_dkk_kwh"], "ts"),
+        ("production_forecasts", ingest.merge_production(m.production_rows, keep_version=True), ["ts", "price_area"],
+         ["wind_onshore_mw", "wind_offshore_mw", "solar_mw"], "ts"),
+        ("co2_emissions", ingest.merge_co2(m.co2_rows, keep_version=True), ["ts", "price_area"],
+         ["co2_g_per_kwh"], "ts"),
+        ("private_consumption", ingest.merge_consumption(m.consumption_rows, keep_version=True),
+         ingest.CONSUMPTION_KEY, ["consumption_kwh"], "ts"),
+        ("weather_forecasts", payloads.merge_weather(m.feeds.weather_payloads, keep_version=True), ["ts", "location"],
+         ["wind_speed_100m_ms", "shortwave_radiation_wm2", "temperature_2m_c"], "ts"),
+        ("gas_prices", payloads.merge_gas(m.feeds.gas_fetches, keep_version=True), ["date"], ["close_eur_mwh"], "date"),
+    ]
+    for name, batch, keys, values, time_col in jobs:
+        tables.upsert(spark, f"{folder}/{name}", batch, keys, values, time_col)
+    counts = None
+    for name, *_ in jobs:
+        one = spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts

@@ -19,9 +19,22 @@ from gridspark.sources.feeds import Feeds
 
 
 class MarketData:
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, tables: str | None = None):
         self.spark = spark
         self.feeds = Feeds(spark, base)
+        self.tables = tables.rstrip("/") if tables else None
+
+    def _stored(self, name: str) -> DataFrame | None:
+        """The stored keyed table ``name`` when a tables folder was given."""
+        if self.tables is None:
+            return None
+        from gridspark.operators.tables import exists
+        from gridspark.schemas import table_columns
+
+        path = f"{self.tables}/{name}"
+        if not exists(self.spark, path):
+            return None
+        return self.spark.read.parquet(path).select(*table_columns(name))
 
     # -- normalised feeds ------------------------------------------------
     @cached_property
@@ -43,23 +56,28 @@ class MarketData:
     # -- keyed tables ------------------------------------------------------
     @cached_property
     def spot_prices(self) -> DataFrame:
-        return ingest.merge_spot_prices(self.spot_rows)
+        stored = self._stored("spot_prices")
+        return stored if stored is not None else ingest.merge_spot_prices(self.spot_rows)
 
     @cached_property
     def production_forecasts(self) -> DataFrame:
-        return ingest.merge_production(self.production_rows)
+        stored = self._stored("production_forecasts")
+        return stored if stored is not None else ingest.merge_production(self.production_rows)
 
     @cached_property
     def co2_emissions(self) -> DataFrame:
-        return ingest.merge_co2(self.co2_rows)
+        stored = self._stored("co2_emissions")
+        return stored if stored is not None else ingest.merge_co2(self.co2_rows)
 
     @cached_property
     def private_consumption(self) -> DataFrame:
-        return ingest.merge_consumption(self.consumption_rows)
+        stored = self._stored("private_consumption")
+        return stored if stored is not None else ingest.merge_consumption(self.consumption_rows)
 
     @cached_property
     def weather_forecasts(self) -> DataFrame:
-        return payloads.merge_weather(self.feeds.weather_payloads)
+        stored = self._stored("weather_forecasts")
+        return stored if stored is not None else payloads.merge_weather(self.feeds.weather_payloads)
 
     @cached_property
     def weather_previous_run(self) -> DataFrame:
@@ -67,7 +85,8 @@ class MarketData:
 
     @cached_property
     def gas_prices(self) -> DataFrame:
-        return payloads.merge_gas(self.feeds.gas_fetches)
+        stored = self._stored("gas_prices")
+        return stored if stored is not None else payloads.merge_gas(self.feeds.gas_fetches)
 
     @cached_property
     def municipalities(self) -> DataFrame:

@@ -55,7 +55,7 @@ def valid_weather_elements(payloads: DataFrame) -> DataFrame:
     return el.filter(F.col("wind").isNotNull() & F.col("ts").isNotNull() & (archive_ok | live_ok))
 
 
-def merge_weather(payloads: DataFrame) -> DataFrame:
+def merge_weather(payloads: DataFrame, keep_version: bool = False) -> DataFrame:
     """Keyed ``weather_forecasts``: per (ts, location) the latest payload wins."""
     valid = valid_weather_elements(payloads).select(
         "ts", "location", "fetched_at", "payload_id", "pos",
@@ -65,7 +65,7 @@ def merge_weather(payloads: DataFrame) -> DataFrame:
     )
     return latest_wins(valid, ["ts", "location"],
                        ["wind_speed_100m_ms", "shortwave_radiation_wm2", "temperature_2m_c"],
-                       order=("fetched_at", "payload_id", "pos"))
+                       order=("fetched_at", "payload_id", "pos"), keep_version=keep_version)
 
 
 def merge_weather_previous_run(payloads: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def gas_settlements(fetches: DataFrame) -> DataFrame:
                        & (F.col("date") >= F.lit(GAS_FIRST_DAY).cast("date")))
 
 
-def merge_gas(fetches: DataFrame) -> DataFrame:
+def merge_gas(fetches: DataFrame, keep_version: bool = False) -> DataFrame:
     """Keyed ``gas_prices``: per trading date the latest fetch wins."""
     return latest_wins(gas_settlements(fetches), ["date"], ["close_eur_mwh"],
-                       order=("fetched_at", "fetch_id", "pos"))
+                       order=("fetched_at", "fetch_id", "pos"), keep_version=keep_version)
