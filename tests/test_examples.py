@@ -178,3 +178,14 @@ def test_day_completeness_on_clock_change_days(spark):
     assert (spring["expected_hours"], spring["hours"], spring["complete"]) == (23, 23, True)
     assert (autumn["expected_hours"], autumn["hours"], autumn["complete"]) == (25, 24, False)
     assert autumn["missing_hours"] == [dt.datetime(2024, 10, 27, 3)]
+
+
+def test_pct_delta_labels(spark):
+    from gridspark.functions.kpi import pct_delta
+
+    df = spark.createDataFrame([(1.1, 1.0), (0.9, 1.0), (1.002, 1.0), (1.0, 0.0), (1.0, None)], "now double, prev double")
+    got = [tuple(r[0]) for r in df.select(pct_delta(F.col("now"), F.col("prev"), down_is_good=True)).collect()]
+    assert got[0][1:] == ("▲ 10.0% vs prior day", "bad")
+    assert got[1][1:] == ("▼ 10.0% vs prior day", "good")
+    assert got[2][1:] == ("unchanged", "neutral")
+    assert got[3] == (None, None, None) and got[4] == (None, None, None)
