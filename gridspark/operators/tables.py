@@ -61,6 +61,18 @@ def merge_versions(df: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
                       F.col("_w._version").alias("_version"))
 
 
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None when the folder is missing or holds no data yet."""
+    from pyspark.errors import AnalysisException
+
+    if not exists(spark, path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], values: Sequence[str],
            time_col: str = "ts") -> int:
     """Merge a batch (keys, values, created_at, _version) into the table at ``path``.
@@ -72,14 +84,12 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
     if months.isEmpty():
         return 0
     merged_input = batch
-    if exists(spark, f"{path}/_SUCCESS") or exists(spark, path):
-        try:
-            stored = spark.read.parquet(path)
-        except Exception:  # an empty folder has no schema yet
-            stored = None
-        if stored is not None:
-            stored = stored.join(F.broadcast(months), "ts_month", "left_semi")
-            merged_input = stored.unionByName(batch)
+    stored = _read_if_present(spark, path)
+    if stored is not None:
+        # The touched months are few (one per month a batch spans), so they
+        # are broadcast and prune the stored table to those partitions.
+        stored = stored.join(F.broadcast(months), "ts_month", "left_semi")
+        merged_input = stored.unionByName(batch)
     merged = merge_versions(merged_input, keys, values).withColumn(
         "ts_month", F.trunc(F.to_date(time_col), "month"))
     staging = run_folder(spark, "upsert-staging")
