@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.operators import ingest
+from gridspark.functions.timeutil import to_instant
+from gridspark.operators import ingest, rollups
 from gridspark.operators.tables import exists, remove_own_folder
 from gridspark.session import run_folder
 
@@ -148,3 +149,29 @@ def merged_as_of(rows: DataFrame, cutoff: Column, merge) -> DataFrame:
 def spot_batch(rows: DataFrame) -> DataFrame:
     """A merged spot batch with lineage, ready for ``tables.upsert``."""
     return ingest.merge_spot_prices(rows, keep_version=True)
+
+
+def refresh_rollup(spark: SparkSession, folder: str, rollup: str, now) -> None:
+    """Recompute one stored rollup's buckets inside its look-back window and log it."""
+    build, source, keys, lookback = rollups.ROLLUPS[rollup]
+    bucket = keys[0]
+    table = spark.read.parquet(f"{folder}/{source}")
+    lo, hi = now - F.expr(f"INTERVAL {lookback}"), now - F.expr("INTERVAL 1 HOUR")
+    start = F.col(bucket).cast("timestamp")
+    in_window = (start >= lo) & (start < hi)
+    if bucket == "day":
+        rows = table.filter((F.col("ts") >= F.to_date(lo).cast("timestamp"))
+                            & (F.col("ts") < F.date_add(F.to_date(hi), 1).cast("timestamp")))
+    else:
+        rows = table.filter((F.col("ts") >= F.date_trunc("hour", lo)) & (F.col("ts") < hi + F.expr("INTERVAL 1 HOUR")))
+    recomputed = build(rows).filter(in_window)
+    replace_buckets(spark, f"{folder}/{rollup}", recomputed, list(keys), in_window, bucket)
+    spark.range(1).select(F.lit(rollup).alias("rollup"), lo.alias("window_start"), hi.alias("window_end"),
+                          now.alias("refreshed_at")).write.mode("append").parquet(f"{folder}/_refresh_log")
+
+
+def refresh_all_rollups(spark: SparkSession, folder: str, now) -> None:
+    """Refresh every stored rollup whose source table exists, each with its own window."""
+    for rollup, (_, source, _, _) in rollups.ROLLUPS.items():
+        if exists(spark, f"{folder}/{source}"):
+            refresh_rollup(spark, folder, rollup, to_instant(now))

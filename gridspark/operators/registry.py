@@ -9,6 +9,7 @@ insert-only prediction receipts and ``score_runs`` per-run status rows.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,8 @@ def _registry(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([], REGISTRY_SCHEMA)
 
 
-def train_and_register(spark: SparkSession, training: DataFrame, as_of: Column, folder: str) -> DataFrame:
+def train_and_register(spark: SparkSession, training: DataFrame, as_of: Column, folder: str,
+                       parallelism: int = 6) -> DataFrame:
     """Fit one model per zone on rows before ``as_of``; refuse existing versions."""
     clock = spark.range(1).select(as_of.alias("t"), F.date_format(as_of, "yyyy-MM-dd").alias("v")).first()
     version, trained_at = clock["v"], clock["t"]
@@ -39,16 +41,19 @@ def train_and_register(spark: SparkSession, training: DataFrame, as_of: Column,
     zones = [r["price_area"] for r in training.select("price_area").distinct().collect()]
     refused = sorted(z for z in zones if z in known)
     labelled = training.filter(F.col("target_price").isNotNull() & (F.col("ts") < F.lit(trained_at)))
-    rows = []
-    for zone in sorted(z for z in zones if z not in known):
+    def fit(zone: str):
         train = labelled.filter(F.col("price_area") == zone)
         n = train.count()
         if n == 0:
-            continue
+            return None
         model, means = models.fit_boosted(train, feat.NUMERIC_FEATURES)
         path = f"{folder}/models/{zone}/{version}"
         model.write().save(path)
-        rows.append((zone, version, n, trained_at, json.dumps(means), path))
+        return (zone, version, n, trained_at, json.dumps(means), path)
+
+    # One distributed fit per zone; fits run concurrently.
+    with ThreadPoolExecutor(max(1, parallelism)) as pool:
+        rows = [r for r in pool.map(fit, sorted(z for z in zones if z not in known)) if r is not None]
     new = spark.createDataFrame(rows, REGISTRY_SCHEMA)
     new.write.mode("append").parquet(f"{folder}/registry")
     if refused:

@@ -88,37 +88,11 @@ def refresh_rollups(spark: SparkSession, base: str, first=None, second=None, war
     tables_path = f"{folder}/prices_daily"
     mt.replace_buckets(spark, tables_path, rollups.prices_daily(table), ["day", "price_area"], None, "day")
     _store_spot(spark, m, folder, F.lit(r1_value), F.lit(r2_value))
-    refresh_rollup(spark, folder, "prices_daily", F.lit(r2_value))
+    mt.refresh_rollup(spark, folder, "prices_daily", F.lit(r2_value))
     out = spark.read.parquet(tables_path)
     return out.select("day", "price_area", "avg_price", "min_price", "max_price")
 
 
-def refresh_rollup(spark: SparkSession, folder: str, rollup: str, now) -> None:
-    """Recompute one stored rollup's buckets inside its look-back window and log it."""
-    build, source, keys, lookback = rollups.ROLLUPS[rollup]
-    bucket = keys[0]
-    table = spark.read.parquet(f"{folder}/{source}")
-    lo, hi = now - F.expr(f"INTERVAL {lookback}"), now - F.expr("INTERVAL 1 HOUR")
-    start = F.col(bucket).cast("timestamp")
-    in_window = (start >= lo) & (start < hi)
-    if bucket == "day":
-        rows = table.filter((F.col("ts") >= F.to_date(lo).cast("timestamp"))
-                            & (F.col("ts") < F.date_add(F.to_date(hi), 1).cast("timestamp")))
-    else:
-        rows = table.filter((F.col("ts") >= F.date_trunc("hour", lo)) & (F.col("ts") < hi + F.expr("INTERVAL 1 HOUR")))
-    recomputed = build(rows).filter(in_window)
-    mt.replace_buckets(spark, f"{folder}/{rollup}", recomputed, list(keys), in_window, bucket)
-    spark.range(1).select(F.lit(rollup).alias("rollup"), lo.alias("window_start"), hi.alias("window_end"),
-                          now.alias("refreshed_at")).write.mode("append").parquet(f"{folder}/_refresh_log")
-
-
-def refresh_all_rollups(spark: SparkSession, folder: str, now) -> None:
-    """Refresh every stored rollup whose source table exists, each with its own window."""
-    for rollup, (_, source, _, _) in rollups.ROLLUPS.items():
-        if tables.exists(spark, f"{folder}/{source}"):
-            refresh_rollup(spark, folder, rollup, to_instant(now))
-
-
 def compact_history(spark: SparkSession, base: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Store the consumption table, then rewrite its months older than 30 days compactly.
 

@@ -60,3 +60,35 @@ def test_price_stream_restart_replays_nothing(spark):
     daily = spark.read.parquet(f"{folder}/prices_daily").select("day", "price_area", "avg_price")
     assert_same_rows([tuple(r) for r in daily.collect()],
                      [tuple(r) for r in MarketData(spark, base).prices_daily.select("day", "price_area", "avg_price").collect()])
+
+
+def test_incremental_refresh_equals_full_recompute_inside_windows(spark):
+    """After new loads arrive, every stored rollup's refreshed buckets equal a full recompute."""
+    from gridspark.operators import maintenance as mt
+    from gridspark.operators import rollups
+    from gridspark.plans.maintenance import build_tables
+    from gridspark.plans.market import MarketData
+
+    base = data_dir("sf0.01")
+    folder = f"{checkpoint_dir(spark)}/w-{uuid.uuid4().hex}"
+    build_tables(spark, base, folder)
+    now = spark.read.parquet(f"{folder}/spot_prices").agg(F.max("ts")).first()[0]
+    for name in rollups.ROLLUPS:                      # stale copies: every bucket starts wrong
+        build, source, keys, _ = rollups.ROLLUPS[name]
+        wrong = build(spark.read.parquet(f"{folder}/{source}"))
+        value = [c for c in wrong.columns if c not in keys][0]
+        mt.replace_buckets(spark, f"{folder}/{name}", wrong.withColumn(value, F.lit(-1.0)), list(keys), None, keys[0])
+    mt.refresh_all_rollups(spark, folder, now)
+    m = MarketData(spark, base, tables=folder)
+    for name, (build, source, keys, lookback) in rollups.ROLLUPS.items():
+        stored = spark.read.parquet(f"{folder}/{name}").drop("bucket_month")
+        start = F.col(keys[0]).cast("timestamp")
+        window = (start >= F.lit(now) - F.expr(f"INTERVAL {lookback}")) & (start < F.lit(now) - F.expr("INTERVAL 1 HOUR"))
+        full = build(getattr(m, source)).filter(window)
+        assert_same_rows([tuple(r) for r in stored.filter(window).select(*full.columns).collect()],
+                         [tuple(r) for r in full.collect()])
+        outside = stored.filter(~window)
+        value = [c for c in full.columns if c not in keys][0]
+        assert outside.filter(F.col(value) != -1.0).count() == 0, name   # untouched outside the window
+    log = spark.read.parquet(f"{folder}/_refresh_log")
+    assert log.count() == len(rollups.ROLLUPS)
