@@ -15,8 +15,3 @@ def pearson(y: str, x: str) -> Column:
 def ls_slope(y: str, x: str) -> Column:
     """Least-squares slope of y on x; NULL when x has zero variance."""
     return F.try_divide(F.regr_sxy(F.col(y), F.col(x)), F.regr_sxx(F.col(y), F.col(x)))
-
-
-def round_half_away(c: Column, digits: int) -> Column:
-    """Round half away from zero (Spark's ``round`` is HALF_UP)."""
-    return F.round(c, digits)

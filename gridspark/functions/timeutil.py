@@ -93,11 +93,6 @@ def epoch_hours(ts: Column | str) -> Column:
     return F.floor(F.unix_timestamp(_col(ts)) / 3600).cast("long")
 
 
-def minus_months(ts: Column, months: int) -> Column:
-    """An instant minus calendar months (day clamped to the month's end)."""
-    return ts - F.make_interval(F.lit(0), F.lit(months))
-
-
 def consumer_price(dkk_mwh: Column | str) -> Column:
     """Raw market price in DKK/MWh to the consumer price in DKK/kWh with VAT.
 

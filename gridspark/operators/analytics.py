@@ -173,7 +173,7 @@ def approx_quantiles(df: DataFrame, value: str, group: list[Column | str],
     agg = df.filter(F.col(value).isNotNull()).groupBy(*group).agg(
         F.percentile_approx(value, qs, accuracy).alias("_q"),
         F.count(F.lit(1)).alias(count_name))
-    keys = [c if isinstance(c, str) else c for c in agg.columns if c not in ("_q",)]
+    keys = [c for c in agg.columns if c != "_q"]
     return agg.select(*keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
 
 

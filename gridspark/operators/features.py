@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.timeutil import epoch_hours, local_day, local_hour, local_wall
+from gridspark.functions.timeutil import epoch_hours, local_day, local_wall
 
 # The 12 model inputs, in model order.
 NUMERIC_FEATURES = [

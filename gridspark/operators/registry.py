@@ -32,7 +32,7 @@ def _registry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_and_register(spark: SparkSession, training: DataFrame, as_of: Column, folder: str,
-                       parallelism: int = 6) -> DataFrame:
+                       parallelism: int = 6, params: dict | None = None) -> DataFrame:
     """Fit one model per zone on rows before ``as_of``; refuse existing versions."""
     clock = spark.range(1).select(as_of.alias("t"), F.date_format(as_of, "yyyy-MM-dd").alias("v")).first()
     version, trained_at = clock["v"], clock["t"]
@@ -46,7 +46,7 @@ def train_and_register(spark: SparkSession, training: DataFrame, as_of: Column,
         n = train.count()
         if n == 0:
             return None
-        model, means = models.fit_boosted(train, feat.NUMERIC_FEATURES)
+        model, means = models.fit_boosted(train, feat.NUMERIC_FEATURES, params)
         path = f"{folder}/models/{zone}/{version}"
         model.write().save(path)
         return (zone, version, n, trained_at, json.dumps(means), path)

@@ -39,12 +39,6 @@ def co2_daily(co2: DataFrame) -> DataFrame:
                  F.max("co2_g_per_kwh").alias("max_co2")))
 
 
-def co2_hourly(co2: DataFrame) -> DataFrame:
-    return (co2.groupBy(hour_floor("ts").alias("hour"), "price_area")
-            .agg(F.avg("co2_g_per_kwh").alias("avg_co2"),
-                 F.count(F.lit(1)).alias("samples")))
-
-
 def consumption_daily_municipality(consumption: DataFrame) -> DataFrame:
     """Daily consumption per municipality, summed over housing and heating types."""
     return (consumption

@@ -100,7 +100,3 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
      .partitionBy("ts_month").parquet(path))
     remove_own_folder(spark, staging)
     return n
-
-
-def read_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)

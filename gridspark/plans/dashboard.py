@@ -9,7 +9,6 @@ finished (see ``MarketData.clock``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridspark.functions.timeutil import to_instant
 from gridspark.operators import analytics

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.functions.timeutil import to_instant, utc_day
+from gridspark.functions.timeutil import to_instant
 from gridspark.operators import ingest, rollups, tables
 from gridspark.operators import maintenance as mt
 from gridspark.plans.market import MarketData
@@ -64,7 +64,7 @@ def _store_spot(spark: SparkSession, m: MarketData, folder: str, cutoff_lo, cuto
     rows = m.spot_rows.filter(F.col("fetched_at") <= cutoff_hi)
     if cutoff_lo is not None:
         rows = rows.filter(F.col("fetched_at") > cutoff_lo)
-    tables.upsert(spark, f"{folder}/spot_prices", mt.spot_batch(rows), ["ts", "price_area"],
+    tables.upsert(spark, f"{folder}/spot_prices", ingest.merge_spot_prices(rows, keep_version=True), ["ts", "price_area"],
                   ["spot_price_dkk_mwh", "price_dkk_kwh"])
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -78,7 +77,3 @@ def ensure_spark_checkpointing(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared work folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark) + "/rdd")
-
-
-def local_cpu_count() -> int:
-    return os.cpu_count() or 1

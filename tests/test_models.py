@@ -38,3 +38,33 @@ def test_linear_forecast_matches_direct_least_squares(spark):
         assert np.allclose(got.reindex(test.ts).to_numpy(), expected, atol=1e-8)
         checked += 1
     assert checked > 0
+
+
+def test_train_score_and_receipts_are_insert_only(spark):
+    """Small models (few rounds) keep the test quick; the flow is the production one."""
+    import uuid
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from gridspark.functions.timeutil import to_instant
+    from gridspark.operators import registry
+    from gridspark.plans.market import MarketData
+    from gridspark.session import checkpoint_dir
+
+    base = data_dir("sf0.01")
+    folder = f"{checkpoint_dir(spark)}/m-{uuid.uuid4().hex}"
+    m = MarketData(spark, base)
+    clock = to_instant("2025-11-20T06:00:00")
+    trained = registry.train_and_register(spark, fc._training(m), clock, folder, params={"maxIter": 3})
+    assert sorted(r["model_version"] for r in trained.collect()) == ["2025-11-20", "2025-11-20"]
+    with pytest.raises(ValueError):
+        registry.train_and_register(spark, fc._training(m), clock, folder, params={"maxIter": 3})
+    scored = registry.score_day_ahead(spark, m.prices_hourly, fc._wide(m), fc._gas_daily(m), clock, folder)
+    rows = scored.collect()
+    assert len(rows) == 48 and all(r["predicted_price"] is not None for r in rows)   # 24 hours, two zones
+    status = spark.read.parquet(f"{folder}/score_runs")
+    assert status.filter(F.col("status") == "ok").count() == 2
+    again = registry.score_day_ahead(spark, m.prices_hourly, fc._wide(m), fc._gas_daily(m), clock, folder)
+    assert again.count() == 0                                   # existing keys are left untouched
+    assert spark.read.parquet(f"{folder}/receipts").count() == 48
