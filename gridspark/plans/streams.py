@@ -24,11 +24,13 @@ def stream_ingest_consumption(spark: SparkSession, base: str, warehouse: str | N
         "day", "municipality_code", "consumption_kwh")
 
 
-def stream_co2_rollup(spark: SparkSession, base: str, lateness: str = "2 days",
+def stream_co2_rollup(spark: SparkSession, base: str, lateness_hours: float = 48,
                       warehouse: str | None = None) -> DataFrame:
     """Hourly CO2 means per zone from the CO2 feed streamed load by load, late rows dropped."""
+    import datetime as dt
+
     from gridspark.streaming import co2_rollup
 
     folder = warehouse or run_folder(spark, "stream-co2")
-    co2_rollup.run_co2_rollup_stream(spark, base, folder, lateness)
+    co2_rollup.run_co2_rollup_stream(spark, base, folder, dt.timedelta(hours=lateness_hours))
     return co2_rollup.hourly_result(spark, folder)

@@ -6,15 +6,17 @@ time of all earlier loads minus the allowed lateness; rows older than it are
 dropped, and of repeated (time, zone) keys only the first to arrive counts -
 later copies, corrections included, are ignored.
 
-State lives in three small tables under the job folder, partitioned by load:
-``marks`` (each load's greatest event time), ``seen`` (keys a load kept) and
-``deltas`` (each load's per-hour sums).  Applying a load rewrites only its own
-partitions, so a replay after a restart gives the same state, and the hourly
+State lives in three small tables under the job folder, partitioned by
+micro-batch: ``marks`` (each load's greatest event time), ``seen`` (keys kept)
+and ``deltas`` (per-hour sums).  Replaying a micro-batch after a restart
+rewrites only its own partitions, so the state stays the same, and the hourly
 result is the sum of all deltas.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,53 +25,72 @@ from gridspark.operators import ingest
 from gridspark.operators.tables import exists
 from gridspark.streaming.ingest import stream_feed
 
-DEFAULT_LATENESS = "2 days"
+DEFAULT_LATENESS = dt.timedelta(days=2)
 
 
 def _write_part(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id").parquet(path))
-
-
-def apply_load(spark: SparkSession, folder: str, rows: DataFrame, fetched_at, load_id: int,
-               lateness: str = DEFAULT_LATENESS) -> None:
-    """Apply one load's valid rows to the rollup state."""
-    before = (F.col("fetched_at") < F.lit(fetched_at)) | (
-        (F.col("fetched_at") == F.lit(fetched_at)) & (F.col("load_id") < F.lit(load_id)))
-    watermark = None
-    if exists(spark, f"{folder}/marks"):
-        prior = spark.read.parquet(f"{folder}/marks").filter(before)
-        watermark = prior.agg(F.max("max_ts")).scalar() - F.expr(f"INTERVAL {lateness}")
-    kept = rows if watermark is None else rows.filter(F.col("ts") >= watermark)
-    first = kept.groupBy("ts", "price_area").agg(
-        F.min_by("co2_g_per_kwh", "record_no").alias("co2_g_per_kwh"))
-    if watermark is not None and exists(spark, f"{folder}/seen"):
-        seen = spark.read.parquet(f"{folder}/seen").filter(before & (F.col("ts") >= watermark))
-        first = first.join(seen.select("ts", "price_area"), ["ts", "price_area"], "left_anti")
+     .partitionBy("epoch").parquet(path))
+
+
+def _read_before(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
+    if not exists(spark, path):
+        return None
+    return spark.read.parquet(path).filter(F.col("epoch") < epoch)
+
+
+def apply_batch(spark: SparkSession, folder: str, valid: DataFrame, epoch: int,
+                lateness: dt.timedelta = DEFAULT_LATENESS) -> None:
+    """Apply one micro-batch of valid rows (any number of loads) to the rollup state.
+
+    Each load's watermark comes from the greatest event time of every load
+    that arrived before it: earlier batches (stored ``marks``) and earlier
+    loads of this batch (by fetch time, then load id).  The marks table has
+    one row per load, so this step is tiny; the rows themselves are filtered,
+    deduplicated and summed in a few distributed passes per batch.
+    """
+    loads = (valid.groupBy("fetched_at", "load_id").agg(F.max("ts").alias("max_ts"))
+             .orderBy("fetched_at", "load_id").collect())
+    if not loads:
+        return
+    prior = _read_before(spark, f"{folder}/marks", epoch)
+    running = prior.agg(F.max("max_ts")).first()[0] if prior is not None else None
+    marks = []
+    for load in loads:
+        watermark = None if running is None else running - lateness
+        marks.append((load["fetched_at"], load["load_id"], load["max_ts"], watermark))
+        if load["max_ts"] is not None:
+            running = load["max_ts"] if running is None else max(running, load["max_ts"])
+    table = spark.createDataFrame(marks, "fetched_at timestamp, load_id long, max_ts timestamp, watermark timestamp")
+    kept = (valid.join(F.broadcast(table.select("fetched_at", "load_id", "watermark")), ["fetched_at", "load_id"])
+            .filter(F.col("watermark").isNull() | (F.col("ts") >= F.col("watermark"))))
+    first = kept.groupBy("ts", "price_area").agg(F.min_by(
+        F.struct("co2_g_per_kwh"), F.struct("fetched_at", "load_id", "record_no")).alias("_f"))
+    first = first.select("ts", "price_area", F.col("_f.co2_g_per_kwh").alias("co2_g_per_kwh"))
+    floor = min((w for *_, w in marks if w is not None), default=None)
+    seen = _read_before(spark, f"{folder}/seen", epoch)
+    if seen is not None and floor is not None:
+        seen = seen.filter(F.col("ts") >= F.lit(floor)).select("ts", "price_area")
+        first = first.join(seen, ["ts", "price_area"], "left_anti")
     first = first.persist()
-    lid = F.lit(load_id).cast("long").alias("load_id")
-    _write_part(first.select("ts", "price_area", F.lit(fetched_at).alias("fetched_at"), lid), f"{folder}/seen")
+    tag = F.lit(epoch).cast("long").alias("epoch")
+    _write_part(first.select("ts", "price_area", tag), f"{folder}/seen")
     deltas = first.groupBy(hour_floor("ts").alias("hour"), "price_area").agg(
         F.sum("co2_g_per_kwh").alias("co2_sum"), F.count("co2_g_per_kwh").alias("co2_n"),
         F.count(F.lit(1)).alias("samples"))
-    _write_part(deltas.select("*", F.lit(fetched_at).alias("fetched_at"), lid), f"{folder}/deltas")
+    _write_part(deltas.select("*", tag), f"{folder}/deltas")
     first.unpersist()
-    mark = rows.agg(F.max("ts").alias("max_ts")).select(
-        "max_ts", F.lit(fetched_at).alias("fetched_at"), lid)
-    _write_part(mark, f"{folder}/marks")
+    _write_part(table.select("fetched_at", "load_id", "max_ts", tag), f"{folder}/marks")
 
 
-def run_co2_rollup_stream(spark: SparkSession, base: str, folder: str, lateness: str = DEFAULT_LATENESS,
-                          trigger_once: bool = True):
+def run_co2_rollup_stream(spark: SparkSession, base: str, folder: str, lateness: dt.timedelta = DEFAULT_LATENESS,
+                          trigger_once: bool = True, max_files: int | None = None):
     """Stream the CO2 feed into the hourly rollup state under ``folder``."""
-    rows = ingest.normalise_co2(stream_feed(spark, base, "co2_feed"))
+    rows = ingest.normalise_co2(stream_feed(spark, base, "co2_feed", max_files))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         valid = batch.filter(F.col("reason").isNull()).persist()
-        loads = valid.select("fetched_at", "load_id").distinct().orderBy("fetched_at", "load_id").collect()
-        for load in loads:
-            one = valid.filter((F.col("load_id") == load["load_id"]) & (F.col("fetched_at") == load["fetched_at"]))
-            apply_load(spark, folder, one, load["fetched_at"], load["load_id"], lateness)
+        apply_batch(spark, folder, valid, epoch_id, lateness)
         valid.unpersist()
 
     writer = (rows.writeStream.foreachBatch(handle)
@@ -92,7 +113,10 @@ def hourly_result(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("samples").cast("long").alias("samples"))
 
 
-def finished_windows(spark: SparkSession, folder: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def finished_windows(spark: SparkSession, folder: str, lateness: dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Hours that can no longer change: they end before the current watermark."""
-    wm = spark.read.parquet(f"{folder}/marks").agg(F.max("max_ts")).scalar() - F.expr(f"INTERVAL {lateness}")
+    newest = spark.read.parquet(f"{folder}/marks").agg(F.max("max_ts")).first()[0]
+    if newest is None:
+        return hourly_result(spark, folder).limit(0)
+    wm = F.lit(newest - lateness)
     return hourly_result(spark, folder).filter(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= wm)

@@ -28,7 +28,8 @@ def stream_feed(spark: SparkSession, base: str, name: str, max_files: int | None
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
-        return reader.parquet(path)
+        # A landing folder may hold one sub-folder per delivery.
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 

@@ -92,3 +92,29 @@ def test_incremental_refresh_equals_full_recompute_inside_windows(spark):
         assert outside.filter(F.col(value) != -1.0).count() == 0, name   # untouched outside the window
     log = spark.read.parquet(f"{folder}/_refresh_log")
     assert log.count() == len(rollups.ROLLUPS)
+
+
+def test_co2_stream_result_does_not_depend_on_batching(spark):
+    """Loads landing one file per micro-batch give the same hourly rollup as one batch."""
+    import time
+
+    from gridspark.schemas import FEED_SCHEMAS
+    from gridspark.streaming import co2_rollup
+
+    base = data_dir("sf0.001")
+    work = f"{checkpoint_dir(spark)}/co2-{uuid.uuid4().hex}"
+    feed = spark.read.schema(FEED_SCHEMAS["co2_feed"]).parquet(f"{base}/co2_feed.parquet")
+    loads = feed.select("fetched_at", "load_id").distinct().orderBy("fetched_at", "load_id").collect()
+    for i, load in enumerate(loads):        # one file per load, landing in fetch order
+        (feed.filter((F.col("load_id") == load["load_id"]) & (F.col("fetched_at") == load["fetched_at"]))
+         .coalesce(1).write.parquet(f"{work}/landing/co2_feed.parquet/part-{i:04d}"))
+        time.sleep(0.05)
+    one = f"{work}/one"
+    co2_rollup.run_co2_rollup_stream(spark, base, one)
+    many = f"{work}/many"
+    co2_rollup.run_co2_rollup_stream(spark, f"{work}/landing", many, max_files=1)
+    co2_rollup.run_co2_rollup_stream(spark, f"{work}/landing", many, max_files=1)   # restart: nothing new
+    batches = spark.read.parquet(f"{many}/marks").select("epoch").distinct().count()
+    assert batches == len(loads) > 1
+    assert_same_rows([tuple(r) for r in co2_rollup.hourly_result(spark, many).collect()],
+                     [tuple(r) for r in co2_rollup.hourly_result(spark, one).collect()])
