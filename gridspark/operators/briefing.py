@@ -307,3 +307,18 @@ def outbox(official: DataFrame, forecasts: DataFrame, zones: DataFrame, first_da
     fc = forecasts.join(spine, list(_DAY), "left_semi").select(
         *_DAY, F.lit("forecast").alias("kind"), F.lit("private").alias("audience"), "message")
     return published.unionByName(fc)
+
+
+def publish_outbox(spark, messages: DataFrame, path: str) -> None:
+    """Upsert messages into the outbox table keyed by (zone, local day, kind).
+
+    Each publication is versioned by its composition time, so a later run
+    replaces a stored message and replaying an older run changes nothing.
+    """
+    from gridspark.operators.tables import upsert
+
+    composed = spark.range(1).select(F.current_timestamp().alias("t")).first()["t"]
+    batch = messages.select("price_area", "local_day", "kind", "audience", "message",
+                            F.lit(composed).alias("created_at"),
+                            F.struct(F.lit(composed).alias("composed_at")).alias("_version"))
+    upsert(spark, path, batch, ["price_area", "local_day", "kind"], ["audience", "message"], time_col="local_day")

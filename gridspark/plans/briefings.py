@@ -9,6 +9,7 @@ from gridspark.functions.timeutil import local_day
 from gridspark.operators import briefing as b
 from gridspark.operators import monitoring as mon
 from gridspark.plans.market import MarketData
+from gridspark.session import run_folder
 
 
 def _profile(m: MarketData) -> DataFrame:
@@ -77,10 +78,14 @@ def day_completeness(spark: SparkSession, base: str) -> DataFrame:
     return b.day_completeness(mon.latest_predictions(m.prediction_receipts))
 
 
-def briefing_outbox(spark: SparkSession, base: str, first_day=None, last_day=None) -> DataFrame:
-    """Messages per zone, local day and kind, with their audience.
+def briefing_outbox(spark: SparkSession, base: str, first_day=None, last_day=None,
+                    outbox: str | None = None) -> DataFrame:
+    """Messages per zone, local day and kind, with their audience, upserted into an outbox table.
 
     Without explicit days, the range spans the local days of all merged prices.
+    ``outbox`` is the table folder (default: a fresh folder under the shared
+    work folder); a message composed later replaces the stored one for the
+    same zone, day and kind.  Returns the stored messages of the range.
     """
     m = MarketData(spark, base)
     prices = m.spot_prices
@@ -90,4 +95,9 @@ def briefing_outbox(spark: SparkSession, base: str, first_day=None, last_day=Non
             else F.lit(str(last_day)).cast("date"))
     zones = prices.select("price_area").distinct()
     forecasts = b.compose_forecast(mon.latest_predictions(m.prediction_receipts))
-    return b.outbox(_evening(m), forecasts, zones, first, last)
+    messages = b.outbox(_evening(m), forecasts, zones, first, last)
+    folder = outbox or run_folder(spark, "outbox")
+    b.publish_outbox(spark, messages, folder)
+    stored = spark.read.parquet(folder)
+    return stored.filter((F.col("local_day") >= first) & (F.col("local_day") <= last)).select(
+        "price_area", "local_day", "kind", "audience", "message")

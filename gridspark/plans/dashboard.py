@@ -178,3 +178,8 @@ def consumption_per_resident(spark: SparkSession, base: str, as_of=None, months:
 
 def top_municipalities(spark: SparkSession, base: str, as_of=None, months: int = 12, k: int = 15) -> DataFrame:
     return analytics.top_municipalities(consumption_per_resident(spark, base, as_of, months), k)
+
+
+def price_heatmap_grid(spark: SparkSession, base: str) -> DataFrame:
+    """The price heatmap as a grid: one row per zone and UTC month, columns for local hours 0-23."""
+    return analytics.price_heatmap_grid(analytics.price_heatmap(MarketData(spark, base).prices_hourly))

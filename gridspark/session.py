@@ -12,11 +12,20 @@ REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# Settings that matter for speed at scale.
+# Settings that matter for speed at scale.  Adaptive execution coalesces
+# shuffle output to ~128 MB partitions, so a generous starting width
+# (``spark.sql.shuffle.partitions``, a few times the cluster's cores) serves a
+# test folder and a 100 TB history alike; scans cut files into 256 MB splits;
+# a partition five times the median (and over 256 MB) counts as skewed and is
+# split in joins.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
