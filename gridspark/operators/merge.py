@@ -29,15 +29,14 @@ def latest_wins(df: DataFrame, keys: Sequence[str], values: Sequence[str],
 
     NULL values of the winning copy are kept (a correction to NULL wins).
     ``created_at`` is the smallest ``created_from`` among the key's copies.
+    The winner is ``max`` over one struct that leads with the ordering
+    fields; ties on the full ordering only occur between identical copies.
     """
-    version = F.struct(*[F.col(c) for c in order])
-    payload = F.struct(*[F.col(c) for c in values], version.alias("_version"))
-    merged = df.groupBy(*keys).agg(
-        F.max_by(payload, version).alias("_win"),
-        F.min(created_from).alias("created_at"),
-    )
-    cols = [F.col(k) for k in keys] + [F.col("_win")[v].alias(v) for v in values]
+    ordered = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                       *[F.col(v).alias(f"_v{i}") for i, v in enumerate(values)])
+    merged = df.groupBy(*keys).agg(F.max(ordered).alias("_win"), F.min(created_from).alias("created_at"))
+    cols = [F.col(k) for k in keys] + [F.col("_win")[f"_v{i}"].alias(v) for i, v in enumerate(values)]
     cols.append(F.col("created_at"))
     if keep_version:
-        cols.append(F.col("_win._version").alias("_version"))
+        cols.append(F.struct(*[F.col("_win")[f"_o{i}"].alias(c) for i, c in enumerate(order)]).alias("_version"))
     return merged.select(*cols)
