@@ -103,13 +103,12 @@ def merge_production(normalised: DataFrame, keep_version: bool = False) -> DataF
     aggs = [F.max(load).alias("_load"), F.min("fetched_at").alias("created_at")]
     for name, column in FORECAST_TYPES.items():
         is_type = F.col("forecast_type") == F.lit(name)
-        aggs.append(F.max_by(
-            F.when(is_type, F.struct(F.col("value_mw").alias("v"), load.alias("load"))),
-            F.when(is_type, F.struct("fetched_at", "load_id", "record_no")),
-        ).alias(f"_{column}"))
+        aggs.append(F.max(F.when(is_type, F.struct(
+            "fetched_at", "load_id", "record_no", F.col("value_mw").alias("v")))).alias(f"_{column}"))
     merged = valid.groupBy("ts", "price_area").agg(*aggs)
     values = [
-        F.when(F.col(f"_{column}.load") == F.col("_load"), F.col(f"_{column}.v")).alias(column)
+        F.when(F.struct(F.col(f"_{column}.fetched_at"), F.col(f"_{column}.load_id")) == F.col("_load"),
+               F.col(f"_{column}.v")).alias(column)
         for column in FORECAST_TYPES.values()
     ]
     extra = [F.col("_load").alias("_version")] if keep_version else []
