@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs compute.
+"""Specification SQL (DuckDB dialect) stating what the jobs compute.
 
 ``common.sql`` holds the shared steps as CTEs over the raw feed tables - the
 merged keyed tables and the rollups - and each ``<job>.sql`` is the final

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly what the SQL states.
+"""Every job that has specification SQL returns exactly what the SQL states.
 
 Runs on the sf0.01 sample and on the small table copy with nulls, repeated
 rows and repeated keys.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from gridspark.plans import catalog
-from gridspark.plans.oracle import available, sql_for
+from gridspark.plans.spec_sql import available, sql_for
 from tests.conftest import assert_same_rows, data_dir, duck
 
 JOBS = available()
@@ -17,7 +17,7 @@ JOBS = available()
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_reference_sql(spark, job, folder):
+def test_job_matches_specification_sql(spark, job, folder):
     base = data_dir(folder)
     df = catalog.JOBS[job](spark, base)
     actual = [tuple(r) for r in df.collect()]
