@@ -116,23 +116,40 @@ def price_step_intervals(spot_prices: DataFrame) -> DataFrame:
     return rows.select("price_area", "local_day", F.col("ts").alias("start"), end.alias("end"), "price")
 
 
+def _latest_two(daily: DataFrame, value: str) -> DataFrame:
+    """Per zone, its newest and second-newest day with their values and exact-prior-day values.
+
+    One window pass over the zone's daily rows: for every day, the value of
+    exactly one day earlier (NULL when that day is absent), then the two
+    newest rows per zone are kept.
+    """
+    w = Window.partitionBy("price_area").orderBy("day")
+    prior = F.when(F.lag("day").over(w) == F.date_sub(F.col("day"), 1), F.lag(value).over(w))
+    rows = daily.select("price_area", "day", F.col(value).alias("now"), prior.alias("prev"))
+    newest_first = Window.partitionBy("price_area").orderBy(F.col("day").desc())
+    ranked = rows.withColumn("_r", F.row_number().over(newest_first)).filter(F.col("_r") <= 2)
+    return ranked.groupBy("price_area").agg(
+        F.max(F.when(F.col("_r") == 1, F.struct("day", "now", "prev"))).alias("first"),
+        F.max(F.when(F.col("_r") == 2, F.struct("day", "now", "prev"))).alias("second"))
+
+
 def kpi_summary(daily: DataFrame, co2_daily: DataFrame, hourly: DataFrame, as_of: Column) -> DataFrame:
-    """One headline row per zone of the daily price rollup."""
-    latest = daily.groupBy("price_area").agg(
-        F.max("day").alias("price_day"), F.max_by("avg_price", "day").alias("price_now"))
-    prev = daily.select("price_area", F.col("day").alias("_pd"), F.col("avg_price").alias("price_prev"))
-    prices = (latest.join(prev, (latest.price_area == prev.price_area)
-                          & (prev._pd == F.date_sub(latest.price_day, 1)), "left")
-              .select(latest.price_area, "price_day", "price_now", "price_prev"))
-
-    newest_co2 = co2_daily.agg(F.max("day")).scalar()
-    co2_latest = (co2_daily.filter(F.col("day") < newest_co2).groupBy("price_area")
-                  .agg(F.max("day").alias("co2_day"), F.max_by("avg_co2", "day").alias("co2_now")))
-    co2_prev = co2_daily.select(F.col("price_area").alias("_a"), F.col("day").alias("_cd"),
-                                F.col("avg_co2").alias("co2_prev"))
-    co2 = (co2_latest.join(co2_prev, (co2_latest.price_area == co2_prev._a)
-                           & (co2_prev._cd == F.date_sub(co2_latest.co2_day, 1)), "left")
-           .select(F.col("price_area").alias("_co2_area"), "co2_day", "co2_now", "co2_prev"))
+    """One headline row per zone of the daily price rollup.
+
+    Each rollup is read in one pass: a per-zone window yields the newest two
+    days with their exact prior-day values; the newest CO2 day over all
+    zones comes from the per-zone newest days (one row per zone).
+    """
+    prices = _latest_two(daily, "avg_price").select(
+        "price_area", F.col("first.day").alias("price_day"), F.col("first.now").alias("price_now"),
+        F.col("first.prev").alias("price_prev"))
+    co2 = _latest_two(co2_daily, "avg_co2")
+    # One row per zone, so the window over all zones stays small.
+    newest = F.max("first.day").over(Window.partitionBy())
+    pick = F.when(F.col("first.day") < newest, F.col("first")).otherwise(F.col("second"))
+    co2 = co2.select(F.col("price_area").alias("_co2_area"), pick.alias("c"))
+    co2 = co2.select("_co2_area", F.col("c.day").alias("co2_day"), F.col("c.now").alias("co2_now"),
+                     F.col("c.prev").alias("co2_prev"))
 
     neg = hourly.filter(F.col("avg_spot_mwh") < 0)
     last_start = as_of - F.expr("INTERVAL 30 DAYS")

@@ -22,11 +22,25 @@ WINDOW_HOURS = 3          # length of the cheapest and greenest windows
 _DAY = ("price_area", "local_day")
 
 
-def local_hour_profile(spot_prices: DataFrame, production: DataFrame) -> DataFrame:
+def hour_stats(spot_prices: DataFrame) -> DataFrame:
+    """Per zone and UTC hour: sum and count of non-NULL consumer prices.
+
+    Every briefing input (clock-hour profile, UTC hour series, 30-day
+    baseline) is derived from this one aggregate, so a job plans one
+    identical subtree that Spark can reuse instead of merging prices per
+    branch.  Offsets from UTC are whole hours, so each UTC hour lies in
+    exactly one local clock hour and means built from these sums are exact.
+    """
+    return (spot_prices.filter(F.col("price_dkk_kwh").isNotNull())
+            .groupBy("price_area", hour_floor("ts").alias("hour"))
+            .agg(F.sum("price_dkk_kwh").alias("s"), F.count(F.lit(1)).alias("c")))
+
+
+def local_hour_profile(spot_prices: DataFrame, production: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Mean consumer price per zone, local day and local clock hour, with forecasts."""
-    prices = (spot_prices.filter(F.col("price_dkk_kwh").isNotNull())
-              .groupBy("price_area", local_day("ts").alias("local_day"), local_hour("ts").alias("hour"))
-              .agg(F.avg("price_dkk_kwh").alias("price")))
+    stats = hour_stats(spot_prices) if stats is None else stats
+    prices = (stats.groupBy("price_area", local_day("hour").alias("local_day"), local_hour("hour").alias("hour"))
+              .agg((F.sum("s") / F.sum("c")).alias("price")))
     wind = F.coalesce("wind_onshore_mw", F.lit(0.0)) + F.coalesce("wind_offshore_mw", F.lit(0.0))
     forecasts = (production
                  .groupBy(F.col("price_area").alias("_a"), local_day("ts").alias("_d"), local_hour("ts").alias("_h"))
@@ -48,12 +62,11 @@ def day_price_extremes(profile: DataFrame) -> DataFrame:
                       F.col("_high.price").alias("high"), (-F.col("_high.neg_hour")).alias("high_hour"))
 
 
-def utc_hour_series(spot_prices: DataFrame) -> DataFrame:
+def utc_hour_series(spot_prices: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Per zone and UTC hour, the mean of non-NULL consumer prices, with its local day."""
-    hourly = (spot_prices.filter(F.col("price_dkk_kwh").isNotNull())
-              .groupBy("price_area", hour_floor("ts").alias("hour"))
-              .agg(F.avg("price_dkk_kwh").alias("price")))
-    return hourly.withColumn("local_day", local_day("hour"))
+    stats = hour_stats(spot_prices) if stats is None else stats
+    return stats.select("price_area", "hour", (F.col("s") / F.col("c")).alias("price"),
+                        local_day("hour").alias("local_day"))
 
 
 def cheapest_window(series: DataFrame, size: int = WINDOW_HOURS) -> DataFrame:
@@ -95,7 +108,7 @@ def negative_price_ranges(profile: DataFrame) -> DataFrame:
                       F.col("negative_hours").cast("int").alias("negative_hours"))
 
 
-def baseline_30d(spot_prices: DataFrame, days: DataFrame) -> DataFrame:
+def baseline_30d(spot_prices: DataFrame, days: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Mean of raw prices in the 720 hours before each zone-day's local midnight.
 
     Raw rows count singly (a 15-minute day weighs four times an hourly one),
@@ -103,9 +116,8 @@ def baseline_30d(spot_prices: DataFrame, days: DataFrame) -> DataFrame:
     look-back is a range window over epoch hours; each zone-day adds one
     probe row at its local midnight that picks up the window's totals.
     """
-    valid = spot_prices.filter(F.col("price_dkk_kwh").isNotNull())
-    hourly = valid.groupBy("price_area", epoch_hours("ts").alias("eh")).agg(
-        F.sum("price_dkk_kwh").alias("s"), F.count(F.lit(1)).alias("c"))
+    stats = hour_stats(spot_prices) if stats is None else stats
+    hourly = stats.select("price_area", epoch_hours("hour").alias("eh"), "s", "c")
     probes = days.select("price_area", "local_day",
                          epoch_hours(local_midnight("local_day")).alias("eh"))
     rows = hourly.select("price_area", "eh", "s", "c", F.lit(None).cast("date").alias("local_day")).unionByName(
@@ -117,8 +129,8 @@ def baseline_30d(spot_prices: DataFrame, days: DataFrame) -> DataFrame:
         "price_area", "local_day", F.try_divide(F.col("_s"), F.col("_c")).alias("avg_30d"))
 
 
-def expensive_day_alert(extremes: DataFrame, spot_prices: DataFrame) -> DataFrame:
-    base = baseline_30d(spot_prices, extremes.select(*_DAY))
+def expensive_day_alert(extremes: DataFrame, spot_prices: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+    base = baseline_30d(spot_prices, extremes.select(*_DAY), stats)
     out = extremes.select(*_DAY, "day_avg").join(base, list(_DAY), "left")
     ratio = F.when(F.col("avg_30d") > 0, F.col("day_avg") / F.col("avg_30d"))
     return out.select(*_DAY, "day_avg", "avg_30d", ratio.alias("ratio"),

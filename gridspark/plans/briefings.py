@@ -12,8 +12,16 @@ from gridspark.plans.market import MarketData
 from gridspark.session import run_folder
 
 
+def _stats(m: MarketData) -> DataFrame:
+    return m.hour_price_stats
+
+
 def _profile(m: MarketData) -> DataFrame:
-    return b.local_hour_profile(m.spot_prices, m.production_forecasts)
+    return b.local_hour_profile(m.spot_prices, m.production_forecasts, _stats(m))
+
+
+def _series(m: MarketData) -> DataFrame:
+    return b.utc_hour_series(m.spot_prices, _stats(m))
 
 
 def local_hour_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -26,12 +34,12 @@ def day_price_extremes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cheapest_window(spark: SparkSession, base: str, size: int = b.WINDOW_HOURS) -> DataFrame:
-    return b.cheapest_window(b.utc_hour_series(MarketData(spark, base).spot_prices), size)
+    return b.cheapest_window(_series(MarketData(spark, base)), size)
 
 
 def greenest_window(spark: SparkSession, base: str) -> DataFrame:
     m = MarketData(spark, base)
-    return b.greenest_window(b.utc_hour_series(m.spot_prices), m.production_forecasts)
+    return b.greenest_window(_series(m), m.production_forecasts)
 
 
 def negative_price_ranges(spark: SparkSession, base: str) -> DataFrame:
@@ -40,12 +48,12 @@ def negative_price_ranges(spark: SparkSession, base: str) -> DataFrame:
 
 def expensive_day_alert(spark: SparkSession, base: str) -> DataFrame:
     m = MarketData(spark, base)
-    return b.expensive_day_alert(b.day_price_extremes(_profile(m)), m.spot_prices)
+    return b.expensive_day_alert(b.day_price_extremes(_profile(m)), m.spot_prices, _stats(m))
 
 
 def ev_charge_cost(spark: SparkSession, base: str) -> DataFrame:
     m = MarketData(spark, base)
-    return b.ev_charge_cost(b.cheapest_window(b.utc_hour_series(m.spot_prices)), b.day_price_extremes(_profile(m)))
+    return b.ev_charge_cost(b.cheapest_window(_series(m)), b.day_price_extremes(_profile(m)))
 
 
 def renewables_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -55,7 +63,7 @@ def renewables_summary(spark: SparkSession, base: str) -> DataFrame:
 def _evening(m: MarketData) -> DataFrame:
     profile = _profile(m)
     extremes = b.day_price_extremes(profile)
-    series = b.utc_hour_series(m.spot_prices)
+    series = _series(m)
     return b.compose_evening(
         profile, extremes, b.cheapest_window(series), b.greenest_window(series, m.production_forecasts),
         b.expensive_day_alert(extremes, m.spot_prices), b.negative_price_ranges(profile),

@@ -101,6 +101,13 @@ class MarketData:
     def prices_hourly(self) -> DataFrame:
         return rollups.prices_hourly(self.spot_prices)
 
+    @cached_property
+    def hour_price_stats(self) -> DataFrame:
+        """Per zone and UTC hour, sum and count of consumer prices (briefing inputs)."""
+        from gridspark.operators.briefing import hour_stats
+
+        return hour_stats(self.spot_prices)
+
     @cached_property
     def prices_daily(self) -> DataFrame:
         return rollups.prices_daily(self.spot_prices)
