@@ -1,0 +1,83 @@
+"""Backfill runner: fetch pending feed months, upsert them, then record the load.
+
+``load_pending_months`` takes the months a ledger says are pending
+(``backfill_months``), fetches each through the ``marketfeed`` source, merges
+the records into the keyed table and appends one ledger row per month.  A
+month's ledger row is written only after its data is, so a failed or
+interrupted month stays pending and the next run fetches it again; the
+versioned upsert makes refetching harmless.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridspark.operators import ingest, tables
+from gridspark.sources import market_api
+
+# Ledger dataset name -> feed it loads.
+DATASET_FEEDS = {
+    "spot_hourly": "spot_price_feed",
+    "day_ahead": "day_ahead_price_feed",
+    "production_forecast": "production_forecast_feed",
+    "co2": "co2_feed",
+    "consumption": "consumption_feed",
+}
+
+LEDGER_SCHEMA = ("run_id long, dataset string, month date, status string, started_at timestamp, "
+                 "finished_at timestamp, message string")
+
+
+def _merged(spark: SparkSession, feed: str, rows: DataFrame):
+    """(table, merged batch with versions, keys, values) for one feed's records."""
+    if feed in ("spot_price_feed", "day_ahead_price_feed"):
+        from gridspark.schemas import FEED_SCHEMAS
+
+        other = "day_ahead_price_feed" if feed == "spot_price_feed" else "spot_price_feed"
+        empty = spark.createDataFrame([], FEED_SCHEMAS[other])
+        pair = (rows, empty) if feed == "spot_price_feed" else (empty, rows)
+        batch = ingest.merge_spot_prices(ingest.normalise_spot_prices(*pair), keep_version=True)
+        return "spot_prices", batch, ["ts", "price_area"], ["spot_price_dkk_mwh", "price_dkk_kwh"]
+    if feed == "production_forecast_feed":
+        batch = ingest.merge_production(ingest.normalise_production(rows), keep_version=True)
+        return "production_forecasts", batch, ["ts", "price_area"], ["wind_onshore_mw", "wind_offshore_mw", "solar_mw"]
+    if feed == "co2_feed":
+        return "co2_emissions", ingest.merge_co2(ingest.normalise_co2(rows), keep_version=True), \
+            ["ts", "price_area"], ["co2_g_per_kwh"]
+    batch = ingest.merge_consumption(ingest.normalise_consumption(rows), keep_version=True)
+    return "private_consumption", batch, ingest.CONSUMPTION_KEY, ["consumption_kwh"]
+
+
+def load_pending_months(spark: SparkSession, pending: DataFrame, url: str, warehouse: str, ledger: str,
+                        first_run_id: int) -> DataFrame:
+    """Fetch, upsert and record every pending (dataset, month); returns the new ledger rows.
+
+    ``pending`` has columns dataset and month (as from ``backfill_months``);
+    ``url`` is the API template for ``marketfeed``.  Months are fetched one
+    load at a time so each gets its own ledger row and status.
+    """
+    market_api.register(spark)
+    months = pending.select("dataset", "month").orderBy("dataset", "month").collect()
+    rows = []
+    for offset, item in enumerate(months):
+        run_id = first_run_id + offset
+        feed = DATASET_FEEDS[item["dataset"]]
+        first = item["month"].isoformat()
+        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        try:
+            records = (spark.read.format("marketfeed").option("dataset", feed).option("months", first)
+                       .option("url", url).load())
+            landed = market_api.as_feed_load(records, run_id, started)
+            table, batch, keys, values = _merged(spark, feed, landed)
+            tables.upsert(spark, f"{warehouse}/{table}", batch, keys, values)
+            finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            rows.append((run_id, item["dataset"], item["month"], "ok", started, finished, None))
+        except Exception as err:  # the month stays pending; the error is recorded
+            rows.append((run_id, item["dataset"], item["month"], "failed", started, None, str(err)[:2000]))
+    out = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    out.write.mode("append").parquet(ledger)
+    return out.select("run_id", "dataset", "month", "status", "started_at",
+                      F.col("finished_at"), F.col("message"))

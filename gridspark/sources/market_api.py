@@ -44,11 +44,20 @@ def _months(start: str, end: str) -> list[tuple[str, str]]:
     return out
 
 
+def _next_month(first: str) -> str:
+    day = dt.date.fromisoformat(first)
+    return (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1).isoformat()
+
+
 def fetch_records(url: str, sleep=time.sleep) -> list[dict]:
     """GET one response and return its ``records``, with the retry rules above."""
     import urllib.error
     import urllib.request
 
+    if url.startswith("file://"):
+        # A landed response: nothing to retry.
+        with open(url[len("file://"):], encoding="utf-8") as fh:
+            return json.load(fh).get("records") or []
     for attempt in range(ATTEMPTS):
         try:
             with urllib.request.urlopen(url, timeout=120) as response:
@@ -76,6 +85,10 @@ class MarketFeedReader(DataSourceReader):
         self.fields = [f.name for f in schema.fields]
 
     def partitions(self):
+        if self.options.get("months"):
+            # An explicit list of months (first days, comma separated), e.g. the pending ones.
+            firsts = sorted(m.strip() for m in self.options["months"].split(",") if m.strip())
+            return [MonthPartition(*_months(m, _next_month(m))[0]) for m in firsts]
         return [MonthPartition(s, e) for s, e in _months(self.options["start"], self.options["end"])]
 
     def read(self, partition: MonthPartition):

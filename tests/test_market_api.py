@@ -57,3 +57,27 @@ def test_rate_limits_are_retried_then_other_errors_raise(monkeypatch):
     except urllib.error.HTTPError as err:
         assert err.code == 500
     assert waits == [70, 70] and len(calls) == 3
+
+
+def test_backfill_loads_pending_months_and_records_them(spark):
+    import datetime as dt
+    import uuid
+
+    from gridspark.operators.loading import load_pending_months
+    from gridspark.session import checkpoint_dir
+
+    folder = tempfile.mkdtemp(prefix="api-")
+    # Made-up API response for one month; the other pending month has no response file.
+    with open(os.path.join(folder, "co2_feed-2025-09-01.json"), "w") as fh:
+        json.dump({"records": [{"Minutes5UTC": "2025-09-30T23:55:00", "PriceArea": "DK1", "CO2Emission": 101.5},
+                               {"Minutes5UTC": "2025-09-30T23:55:00", "PriceArea": "DK1", "CO2Emission": 99.0}]}, fh)
+    pending = spark.createDataFrame([("co2", dt.date(2025, 9, 1)), ("co2", dt.date(2025, 10, 1))],
+                                    "dataset string, month date")
+    work = f"{checkpoint_dir(spark)}/bf-{uuid.uuid4().hex}"
+    ledger = load_pending_months(spark, pending, f"file://{folder}/{{dataset}}-{{start}}.json",
+                                 f"{work}/tables", f"{work}/load_runs", first_run_id=100)
+    status = {r["month"]: r["status"] for r in ledger.collect()}
+    assert status == {dt.date(2025, 9, 1): "ok", dt.date(2025, 10, 1): "failed"}
+    stored = spark.read.parquet(f"{work}/tables/co2_emissions").collect()
+    assert [(r["price_area"], r["co2_g_per_kwh"]) for r in stored] == [("DK1", 99.0)]   # last record wins
+    assert spark.read.parquet(f"{work}/load_runs").count() == 2
