@@ -100,3 +100,25 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
      .partitionBy("ts_month").parquet(path))
     remove_own_folder(spark, staging)
     return n
+
+
+def scan_table(spark: SparkSession, path: str, start=None, end=None, area: str | None = None,
+               time_col: str = "ts") -> DataFrame:
+    """Read a stored keyed table for ``[start, end)`` and optionally one zone.
+
+    The time range is also applied to the ``ts_month`` partition column,
+    because Spark does not derive partition filters from a filter on ``ts``;
+    only the months that can hold matching rows are listed and read.
+    """
+    from gridspark.functions.timeutil import to_instant
+
+    df = spark.read.parquet(path)
+    if start is not None:
+        lo = to_instant(start)
+        df = df.filter((F.col("ts_month") >= F.trunc(F.to_date(lo), "month")) & (F.col(time_col) >= lo))
+    if end is not None:
+        hi = to_instant(end)
+        df = df.filter((F.col("ts_month") <= F.trunc(F.to_date(hi), "month")) & (F.col(time_col) < hi))
+    if area is not None:
+        df = df.filter(F.col("price_area") == F.lit(area))
+    return df

@@ -47,3 +47,21 @@ def test_no_python_udfs_in_dashboard_and_briefing_jobs(spark):
 def test_top_k_is_a_distributed_top_k(spark):
     text = plan(dashboard.top_municipalities(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in text
+
+
+def test_table_scan_prunes_months_and_pushes_filters(spark):
+    import uuid
+
+    from gridspark.operators import tables
+    from gridspark.plans.maintenance import build_tables
+    from gridspark.session import checkpoint_dir
+
+    folder = f"{checkpoint_dir(spark)}/scan-{uuid.uuid4().hex}"
+    build_tables(spark, data_dir("sf0.001"), folder)
+    df = tables.scan_table(spark, f"{folder}/spot_prices", "2025-10-01T00:00:00", "2025-10-02T00:00:00", "DK1")
+    text = plan(df)
+    assert "PartitionFilters: [isnotnull(ts_month" in text
+    assert "PushedFilters: [IsNotNull(ts), IsNotNull(price_area)" in text and "EqualTo(price_area,DK1)" in text
+    rows = df.collect()
+    assert rows and all(r["price_area"] == "DK1" for r in rows)
+    assert min(r["ts"] for r in rows).isoformat() >= "2025-10-01" and max(r["ts"] for r in rows).isoformat() < "2025-10-02"
