@@ -103,6 +103,7 @@ def replace_buckets(spark: SparkSession, path: str, recomputed: DataFrame, keys:
         if window is not None:
             months = months.unionByName(stored.filter(window).select("bucket_month"))
         months = months.distinct()
+        # One row per calendar month touched, so the broadcast side stays tiny.
         touched = stored.join(F.broadcast(months), "bucket_month", "left_semi")
         keep = touched.join(recomputed.select(*keys), list(keys), "left_anti")
         if window is not None:

@@ -62,6 +62,7 @@ def apply_batch(spark: SparkSession, folder: str, valid: DataFrame, epoch: int,
         if load["max_ts"] is not None:
             running = load["max_ts"] if running is None else max(running, load["max_ts"])
     table = spark.createDataFrame(marks, "fetched_at timestamp, load_id long, max_ts timestamp, watermark timestamp")
+    # One row per load of this micro-batch (a list the driver already holds).
     kept = (valid.join(F.broadcast(table.select("fetched_at", "load_id", "watermark")), ["fetched_at", "load_id"])
             .filter(F.col("watermark").isNull() | (F.col("ts") >= F.col("watermark"))))
     first = kept.groupBy("ts", "price_area").agg(F.min_by(
