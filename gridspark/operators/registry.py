@@ -91,7 +91,7 @@ def score_day_ahead(spark: SparkSession, hourly: DataFrame, wide: DataFrame, gas
         model = GBTRegressionModel.load(entry["path"])
         means = json.loads(entry["means"])
         zone_rows = rows.filter(F.col("price_area") == zone)
-        scored = model.transform(zone_rows.select("price_area", "ts", models._feature_vector(feat.NUMERIC_FEATURES, means)))
+        scored = model.transform(zone_rows.select("price_area", "ts", models.feature_vector(feat.NUMERIC_FEATURES, means)))
         out = out.unionByName(scored.select("price_area", "ts", F.lit(version).alias("model_version"),
                                             F.col("prediction").alias("predicted_price"),
                                             F.lit(predicted_at).alias("predicted_at")))
