@@ -11,6 +11,17 @@ from gridspark.functions.timeutil import local_hour, utc_month
 RECEIPT_KEY = ("ts", "price_area", "model_version")
 
 
+def receipt_version(overwrite: bool = False):
+    """Ordering under which the winning receipt is the greatest.
+
+    Insert-only: the earliest receipt, then a non-NULL price, then the larger
+    price.  Overwrite: the latest receipt with the same tie rule.
+    """
+    price_rank = F.struct(F.col("predicted_price").isNotNull().alias("has"), F.col("predicted_price").alias("p"))
+    moment = F.unix_micros("predicted_at") if overwrite else -F.unix_micros("predicted_at")
+    return F.struct(moment.alias("t"), price_rank.alias("price"))
+
+
 def merge_receipts(receipts: DataFrame, overwrite: bool = False) -> DataFrame:
     """The keyed receipts table from the append log.
 
@@ -18,13 +29,8 @@ def merge_receipts(receipts: DataFrame, overwrite: bool = False) -> DataFrame:
     With ``overwrite`` the latest one wins.  Identical repeats count once; on
     equal times the larger non-NULL price wins.
     """
-    price_rank = F.struct(F.col("predicted_price").isNotNull().alias("has"), F.col("predicted_price").alias("p"))
     row = F.struct("predicted_price", "predicted_at")
-    if overwrite:
-        pick = F.max_by(row, F.struct(F.col("predicted_at"), price_rank))
-    else:
-        pick = F.max_by(row, F.struct((-F.unix_micros("predicted_at")).alias("t"), price_rank))
-    out = receipts.groupBy(*RECEIPT_KEY).agg(pick.alias("_r"))
+    out = receipts.groupBy(*RECEIPT_KEY).agg(F.max_by(row, receipt_version(overwrite)).alias("_r"))
     return out.select(*RECEIPT_KEY, F.col("_r.predicted_price").alias("predicted_price"),
                       F.col("_r.predicted_at").alias("predicted_at"))
 

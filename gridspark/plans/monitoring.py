@@ -22,8 +22,25 @@ def latest_predictions(spark: SparkSession, base: str) -> DataFrame:
     return _latest(MarketData(spark, base))
 
 
-def prediction_receipt_merge(spark: SparkSession, base: str, overwrite: bool = False) -> DataFrame:
-    return mon.merge_receipts(MarketData(spark, base).prediction_receipts, overwrite)
+def prediction_receipt_merge(spark: SparkSession, base: str, overwrite: bool = False,
+                             table: str | None = None) -> DataFrame:
+    """The keyed receipts table built from the append log, stored and read back.
+
+    Insert-only by default (the first receipt per hour, zone and version
+    stays); ``overwrite`` keeps the latest instead.  Receipts are upserted
+    with that ordering as their version, so replaying the log changes
+    nothing.  ``table`` defaults to a fresh folder under the shared work folder.
+    """
+    from gridspark.operators.tables import upsert
+    from gridspark.session import run_folder
+
+    receipts = MarketData(spark, base).prediction_receipts
+    batch = mon.merge_receipts(receipts, overwrite).select(
+        *mon.RECEIPT_KEY, "predicted_price", "predicted_at", F.col("predicted_at").alias("created_at"),
+        mon.receipt_version(overwrite).alias("_version"))
+    folder = table or run_folder(spark, "receipts")
+    upsert(spark, folder, batch, list(mon.RECEIPT_KEY), ["predicted_price", "predicted_at"])
+    return spark.read.parquet(folder).select(*mon.RECEIPT_KEY, "predicted_price", "predicted_at")
 
 
 def latest_model_version(spark: SparkSession, base: str) -> DataFrame:

@@ -137,3 +137,17 @@ def test_jobs_read_stored_tables_when_the_session_names_them(spark):
         assert_same_rows([tuple(r) for r in df.collect()], expected)
     finally:
         spark.conf.unset("spark.gridspark.tables")
+
+
+def test_receipt_table_is_insert_only_and_replay_safe(spark):
+    from gridspark.plans import monitoring
+
+    base = data_dir("sf0.001")
+    folder = f"{checkpoint_dir(spark)}/rc-{uuid.uuid4().hex}"
+    first = sorted(tuple(r) for r in monitoring.prediction_receipt_merge(spark, base, table=folder).collect())
+    again = sorted(tuple(r) for r in monitoring.prediction_receipt_merge(spark, base, table=folder).collect())
+    assert first == again and first
+    # Asking for overwrite on the same table keeps the latest receipt of each key.
+    latest = sorted(tuple(r) for r in monitoring.prediction_receipt_merge(spark, base, overwrite=True, table=folder).collect())
+    expected = sorted(tuple(r) for r in monitoring.prediction_receipt_merge(spark, base, overwrite=True).collect())
+    assert latest == expected and len(latest) == len(first)
