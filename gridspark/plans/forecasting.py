@@ -230,13 +230,20 @@ def train_price_model(spark: SparkSession, base: str, as_of=None, registry: str
 def score_day_ahead(spark: SparkSession, base: str, as_of=None, registry: str | None = None) -> DataFrame:
     """Score tomorrow (local) per zone with its newest model, after a full-coverage gate.
 
+    ``as_of`` defaults to the newest live weather fetch (the morning run).
     Without a ``registry`` folder, models are first trained into a fresh one.
     Receipts are appended insert-only to ``{registry}/receipts``.
     """
     from gridspark.operators import registry as reg
 
     m = MarketData(spark, base)
-    clock = _as_of(m, as_of)
+    if as_of is None:
+        # The morning run scores after the day's live weather fetch, so
+        # without an explicit clock the newest live weather fetch is used.
+        live = m.feeds.weather_payloads.filter(F.col("feed") == "forecast")
+        clock = live.agg(F.max("fetched_at")).scalar()
+    else:
+        clock = to_instant(as_of)
     folder = registry
     if folder is None:
         folder = run_folder(spark, "models")
