@@ -84,13 +84,18 @@ def refresh_rollups(spark: SparkSession, base: str, first=None, second=None, war
     r1_value = spark.range(1).select(r1.alias("t")).first()["t"]
     r2_value = spark.range(1).select(r2.alias("t")).first()["t"]
     _store_spot(spark, m, folder, None, F.lit(r1_value))
-    table = spark.read.parquet(f"{folder}/spot_prices")
     tables_path = f"{folder}/prices_daily"
-    mt.replace_buckets(spark, tables_path, rollups.prices_daily(table), ["day", "price_area"], None, "day")
+    if tables.exists(spark, f"{folder}/spot_prices"):      # nothing may have arrived by the first refresh
+        table = spark.read.parquet(f"{folder}/spot_prices")
+        mt.replace_buckets(spark, tables_path, rollups.prices_daily(table), ["day", "price_area"], None, "day")
     _store_spot(spark, m, folder, F.lit(r1_value), F.lit(r2_value))
-    mt.refresh_rollup(spark, folder, "prices_daily", F.lit(r2_value))
-    out = spark.read.parquet(tables_path)
-    return out.select("day", "price_area", "avg_price", "min_price", "max_price")
+    if tables.exists(spark, f"{folder}/spot_prices"):
+        mt.refresh_rollup(spark, folder, "prices_daily", F.lit(r2_value))
+    columns = ["day", "price_area", "avg_price", "min_price", "max_price"]
+    if not tables.exists(spark, tables_path):
+        return spark.createDataFrame([], "day date, price_area string, avg_price double, min_price double, "
+                                         "max_price double")
+    return spark.read.parquet(tables_path).select(*columns)
 
 
 def compact_history(spark: SparkSession, base: str, as_of=None, warehouse: str | None = None) -> DataFrame:
