@@ -12,6 +12,8 @@ Two documents link when their sets' Jaccard similarity reaches the threshold.
    Jaccard distance is a metric, so the distances to the pivot rule out most
    other pairs; what they leave open is compared too.  No link is lost, and a
    large group of near copies needs few comparisons.
+4. Before texts are compared, small bitmaps of the sets give an upper bound of
+   their similarity, which settles nearly all pairs that only share a passage.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from gridspark.llm.storage import staged
 WORDS = 5
 PERCENT = 75
 SHORT = 64
-COMMON_SHARE = 0.002
-MOST_COMMON = 100_000
+COMMON_IN_BATCH = 3
+MOST_COMMON = 300_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,6 +64,24 @@ def class_key(found: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
 
 
+def bitmap(found: np.ndarray) -> bytes:
+    """A bit for each hash bin that the set occupies, with two to four bins for each shingle."""
+    bins = np.zeros(max(64, 2 << int(len(found)).bit_length()), bool)
+    bins[(found & np.uint64(len(bins) - 1)).astype(np.int64)] = True
+    return np.packbits(bins).tobytes()
+
+
+def least_distance(one: bytes, size: int, other: bytes, other_size: int) -> float:
+    """A lower bound of the Jaccard distance of two sets: a bin that only one occupies holds a shingle of its own."""
+    a, b = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+    while len(a) > len(b):
+        a = a[:len(a) // 2] | a[len(a) // 2:]
+    while len(b) > len(a):
+        b = b[:len(b) // 2] | b[len(b) // 2:]
+    shared = min(size - int(np.bitwise_count(a & ~b).sum()), other_size - int(np.bitwise_count(b & ~a).sum()))
+    return 1 - shared / (size + other_size - shared)
+
+
 def index_terms(found: np.ndarray, common: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """The terms under which a set is indexed; any two similar sets share one."""
     size = len(found)
@@ -82,14 +102,15 @@ def index_terms(found: np.ndarray, common: np.ndarray, percent: int = PERCENT) -
 def _describe(batches):
     """A row for each document, and for each batch its common shingles with their counts."""
     for batch in batches:
-        doc_ids, sizes, keys, sets = batch.column(0), [], [], {}
+        doc_ids, sizes, keys, bitmaps, sets = batch.column(0), [], [], [], {}
         for text in batch.column(1):
             found = shingles(text.as_py())
             sizes.append(len(found))
             keys.append(class_key(found))
+            bitmaps.append(bitmap(found))
             sets[keys[-1]] = found
         values, counts = np.unique(np.concatenate([*sets.values(), np.empty(0, np.uint64)]), return_counts=True)
-        often = counts >= max(3, COMMON_SHARE * len(sizes))
+        often = counts >= COMMON_IN_BATCH
         rows, extra = len(sizes), int(often.sum())
         blank = pa.nulls(extra, pa.int64())
         yield pa.RecordBatch.from_arrays([
@@ -97,7 +118,8 @@ def _describe(batches):
             pa.concat_arrays([pa.array(keys, pa.int64()), blank]),
             pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(values[often].view(np.int64))]),
             pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(counts[often], pa.int64())]),
-        ], names=["doc_id", "size", "key", "shingle", "seen"])
+            pa.concat_arrays([pa.array(bitmaps, pa.binary()), pa.nulls(extra, pa.binary())]),
+        ], names=["doc_id", "size", "key", "shingle", "seen", "bits"])
 
 
 def _indexer(common: np.ndarray):
@@ -180,6 +202,13 @@ def _compare(batches):
                                           pa.array(union, pa.int32())], names=["a", "b", "shared", "total"])
 
 
+def _bound(batches):
+    for batch in batches:
+        a, b, *sets = (column.to_pylist() for column in batch.columns)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(
+            [least_distance(*pair) for pair in zip(*sets)], pa.float64())], names=["a", "b", "least"])
+
+
 def _named(batches):
     for batch in batches:
         keys = [class_key(shingles(text.as_py())) for text in batch.column(0)]
@@ -195,53 +224,69 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = staged(rows.mapInArrow(
-        _describe, "doc_id long, size long, key long, shingle long, seen long"), "shingle-sets")
+        _describe, "doc_id long, size long, key long, shingle long, seen long, bits binary"), "shingle-sets")
     members = described.where("key is not null").select("doc_id", F.col("size").alias("n_shingles"), "key")
+    # This list only steers the order of shingles; any list gives the same links.
     counted = (described.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
-               .where(F.col("seen") >= COMMON_SHARE * members.count()))
-    # The list only steers the order of shingles; any list gives the same links.
-    common = np.sort(np.array([r[0] for r in counted.orderBy(F.desc("seen"), "shingle").limit(MOST_COMMON)
-                              .select("shingle").collect()], np.int64).view(np.uint64))
+               .orderBy(F.desc("seen"), "shingle").limit(MOST_COMMON).select("shingle").toPandas())
+    common = np.sort(counted["shingle"].to_numpy(np.int64).view(np.uint64))
 
     index = (rows.select("text").mapInArrow(_indexer(common), "term long, key long, size int")
              .repartition("term").sortWithinPartitions("term", "key"))
     shared = staged(index.mapInArrow(_shared, "term long, key long, size int, pivot long"), "shared-terms")
-
-    first_pairs = shared.where("key != pivot").select(F.col("pivot").alias("a"), F.col("key").alias("b")).distinct()
     met = shared.select("key").distinct()
-    leaders = members.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(met, "key", "left_semi").select("doc_id")
-    texts = staged(rows.join(leaders.distinct(), "doc_id", "left_semi").select("text")
-                   .mapInArrow(_named, "key long, text string").join(met, "key", "left_semi")
-                   .dropDuplicates(["key"]), "compared-texts")
+    leaders = staged(described.where("key is not null").join(met, "key", "left_semi").groupBy("key")
+                     .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bits").alias("bits")),
+                     "class-bitmaps")
+
+    def bounded(pairs: DataFrame) -> DataFrame:
+        """Pairs with a lower bound of their distance."""
+        one = leaders.select(F.col("key").alias("a"), F.col("bits").alias("bits_a"), F.col("size").alias("size_a"))
+        other = leaders.select(F.col("key").alias("b"), F.col("bits").alias("bits_b"), F.col("size").alias("size_b"))
+        full = pairs.join(other, "b").join(one, "a").select("a", "b", "bits_a", "size_a", "bits_b", "size_b")
+        return staged(full.mapInArrow(_bound, "a long, b long, least double"), "bounded")
+
+    reach = 1 - percent / 100 + 1e-9
 
     def compared(pairs: DataFrame) -> DataFrame:
+        """Exact counts of shared and all shingles for pairs that may be similar."""
+        pairs = pairs.where(F.col("least") <= reach).select("a", "b")
+        keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        ids = leaders.join(keys, "key", "left_semi").select("doc_id").distinct()
+        texts = staged(rows.join(ids, "doc_id", "left_semi").select("text").mapInArrow(_named, "key long, text string")
+                       .join(keys, "key", "left_semi").dropDuplicates(["key"]), "compared-texts")
         one = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
         other = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
         full = pairs.join(other, "b").join(one, "a").select("a", "b", "text_a", "text_b")
         return staged(full.mapInArrow(_compare, "a long, b long, shared int, total int"), "compared")
 
     similar = 100 * F.col("shared") >= percent * F.col("total")
+    first_pairs = bounded(shared.where("key != pivot").select(F.col("pivot").alias("a"), F.col("key").alias("b")).distinct())
     to_pivot = compared(first_pairs)
     links = to_pivot.where(similar).select("a", "b")
     groups = connected_components(links)
 
     # Pairs of one term that are still in different components, unless their sizes
-    # or their distances to the pivot show that they cannot be similar.
-    far = 1 - F.col("shared") / F.col("total")
-    placed = (shared.join(to_pivot.select(F.col("a").alias("pivot"), F.col("b").alias("key"), far.alias("far")),
-                          ["pivot", "key"], "left").fillna(0.0, ["far"])
+    # or their distances to the pivot (between near and far) show that they cannot
+    # be similar.
+    exact = 1 - F.col("shared") / F.col("total")
+    distances = first_pairs.join(to_pivot, ["a", "b"], "left").select(
+        F.col("a").alias("pivot"), F.col("b").alias("key"), F.coalesce(exact, "least").alias("near"),
+        F.coalesce(exact, F.lit(1.0)).alias("far"))
+    placed = (shared.join(distances, ["pivot", "key"], "left").fillna(0.0, ["near", "far"])
               .join(groups.withColumnRenamed("node", "key"), "key", "left")
-              .select("term", "key", "size", "far", F.coalesce("root", "key").alias("root")))
-    open_terms = placed.groupBy("term").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    placed = staged(placed.join(open_terms.select("term"), "term", "left_semi"), "open-terms")
-    one, other = (placed.select("term", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "far", "root")))
+              .select("term", "key", "size", "near", "far", F.coalesce("root", "key").alias("root")))
+    open_terms = (placed.where("far > 0").groupBy("term").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                  .where("low < high"))
+    placed = staged(placed.where("far > 0").join(open_terms.select("term"), "term", "left_semi"), "open-terms")
+    one, other = (placed.select("term", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "near", "far", "root")))
                   for side in "ab")
     apart = (one.join(other, "term")
-             .where((F.col("root_a") < F.col("root_b")) & (F.col("far_a") > 0) & (F.col("far_b") > 0)
+             .where((F.col("root_a") < F.col("root_b"))
                     & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-                    & (F.abs(F.col("far_a") - F.col("far_b")) <= 1 - percent / 100 + 1e-9))
+                    & (F.col("near_a") - F.col("far_b") <= reach) & (F.col("near_b") - F.col("far_a") <= reach))
              .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct())
-    later = compared(apart).where(similar).select("a", "b")
+    later = compared(bounded(apart)).where(similar).select("a", "b")
     if later.take(1):
         groups = connected_components(links.unionByName(later))
 

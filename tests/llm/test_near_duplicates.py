@@ -48,10 +48,10 @@ def test_odd_rows(documents, odd_texts, no_documents):
     assert near_duplicate_groups(no_documents).count() == 0
 
 
-@pytest.mark.parametrize("share", [0.002, 0.2])
-def test_chains_and_common_passages(spark, monkeypatch, share):
+@pytest.mark.parametrize("least", [3, 1_000])
+def test_chains_and_common_passages(spark, monkeypatch, least):
     """Copies of copies, short texts around one common passage, and pairs at the threshold."""
-    monkeypatch.setattr(near_duplicates, "COMMON_SHARE", share)
+    monkeypatch.setattr(near_duplicates, "COMMON_IN_BATCH", least)
     rng = random.Random(3)
     passage, texts = sentence(rng, 22), []
     for _ in range(60):
@@ -71,6 +71,17 @@ def test_chains_and_common_passages(spark, monkeypatch, share):
     assert len({r[2] for r in expected}) < len(rows) - 20
 
 
+def test_distance_bound():
+    rng = random.Random(8)
+    for _ in range(200):
+        a = sentence(rng, rng.randrange(5, 400)).split()
+        b = a[rng.randrange(len(a)):] + sentence(rng, rng.randrange(1, 300)).split()
+        one, other = (near_duplicates.shingles(" ".join(x)) for x in (a, b))
+        shared = len(set(one.tolist()) & set(other.tolist()))
+        bound = near_duplicates.least_distance(near_duplicates.bitmap(one), len(one), near_duplicates.bitmap(other), len(other))
+        assert bound <= 1 - shared / (len(one) + len(other) - shared) + 1e-12
+
+
 def test_components(spark):
     path = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (101, 100), (205, 200), (205, 203)]
     random.Random(1).shuffle(path)
