@@ -23,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.llm.components import connected_components
@@ -34,6 +34,7 @@ PERCENT = 75
 SHORT = 64
 COMMON_IN_BATCH = 3
 MOST_COMMON = 300_000
+MORE_PIVOTS = 6
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -266,29 +267,46 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     links = to_pivot.where(similar).select("a", "b")
     groups = connected_components(links)
 
-    # Pairs of one term that are still in different components, unless their sizes
-    # or their distances to the pivot (between near and far) show that they cannot
-    # be similar.
+    # The distance to the pivot lies between near and far; the pivot itself is done.
     exact = 1 - F.col("shared") / F.col("total")
     distances = first_pairs.join(to_pivot, ["a", "b"], "left").select(
         F.col("a").alias("pivot"), F.col("b").alias("key"), F.coalesce(exact, "least").alias("near"),
         F.coalesce(exact, F.lit(1.0)).alias("far"))
-    placed = (shared.join(distances, ["pivot", "key"], "left").fillna(0.0, ["near", "far"])
-              .join(groups.withColumnRenamed("node", "key"), "key", "left")
-              .select("term", "key", "size", "near", "far", F.coalesce("root", "key").alias("root")))
-    open_terms = (placed.where("far > 0").groupBy("term").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-                  .where("low < high"))
-    placed = staged(placed.where("far > 0").join(open_terms.select("term"), "term", "left_semi"), "open-terms")
-    one, other = (placed.select("term", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "near", "far", "root")))
-                  for side in "ab")
-    apart = (one.join(other, "term")
-             .where((F.col("root_a") < F.col("root_b"))
-                    & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-                    & (F.col("near_a") - F.col("far_b") <= reach) & (F.col("near_b") - F.col("far_a") <= reach))
-             .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct())
-    later = compared(bounded(apart)).where(similar).select("a", "b")
-    if later.take(1):
-        groups = connected_components(links.unionByName(later))
+    shared = staged(shared.join(distances, ["pivot", "key"], "left").where("far > 0")
+                    .select("term", "key", "size", "near", "far"), "distances")
+
+    def still_apart() -> DataFrame:
+        """Rows of terms that span several components; of terms with the same members, one."""
+        placed = (shared.join(groups.withColumnRenamed("node", "key"), "key", "left")
+                  .withColumn("root", F.coalesce("root", "key")))
+        terms = (placed.groupBy("term").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
+                                            F.bit_xor(F.xxhash64("key")).alias("members"),
+                                            F.sum(F.hash("key")).alias("check"))
+                 .where("low < high").groupBy("n", "members", "check").agg(F.min("term").alias("term")))
+        return staged(placed.join(terms.select("term"), "term", "left_semi"), "open-terms")
+
+    def pairs_of(one: DataFrame, other: DataFrame) -> DataFrame:
+        """Pairs within a term and between components that neither sizes nor distances rule out."""
+        one, other = (df.select("term", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "near", "far", "root")))
+                      for df, side in ((one, "a"), (other, "b")))
+        return (one.join(other, "term")
+                .where((F.col("root_a") != F.col("root_b"))
+                       & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+                       & (F.col("near_a") - F.col("far_b") <= reach) & (F.col("near_b") - F.col("far_a") <= reach))
+                .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct())
+
+    # A few more pivots for each term join most of what belongs together; then
+    # every pair that is left is looked at.
+    for last in (False, True):
+        open_rows = still_apart()
+        order = Window.partitionBy("term").orderBy(F.xxhash64("key"), "key")
+        pivots = open_rows if last else (open_rows.withColumn("place", F.row_number().over(order))
+                                         .where(F.col("place") <= MORE_PIVOTS).drop("place"))
+        pairs = pairs_of(pivots, open_rows)
+        found = compared(bounded(pairs)).where(similar).select("a", "b")
+        if found.take(1):
+            links = links.unionByName(found)
+            groups = connected_components(links)
 
     ids = members.groupBy("key").agg(F.min("doc_id").alias("least"))
     ids = ids.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
