@@ -153,92 +153,78 @@ def renewables_summary(profile: DataFrame) -> DataFrame:
 
 # -- message text ---------------------------------------------------------------------------
 
-def _money(c: Column, digits: int = 2) -> Column:
-    """Fixed decimals without thousands separators (Python-like rounding)."""
-    return F.regexp_replace(F.format_number(c, digits), ",", "")
+def _number(value: Column, digits: int = 2) -> Column:
+    """Fixed decimals with thousands separators; what rounds to zero has no sign."""
+    return F.format_number(F.when(F.abs(value) < 0.5 * 10 ** -digits, F.lit(0.0)).otherwise(value), digits)
 
 
-def _thousands(c: Column) -> Column:
-    return F.format_number(c, 0)
+def _clock(ts: Column) -> Column:
+    return F.date_format(F.from_utc_timestamp(ts, "Europe/Copenhagen"), "HH:mm")
 
 
-def _hour_table(profile_rows: Column, window_start_hour: Column, window_len: int,
-                with_wind: bool, clean_zero: bool) -> Column:
-    """The hourly table: hour, price, optional wind, price bar and window mark."""
-    max_price = F.array_max(F.transform(profile_rows, lambda r: r["price"]))
+def _window_hours(start: Column, end: Column) -> Column:
+    """The local clock hours that a UTC window covers, also on clock-change days."""
+    hour = F.expr("INTERVAL 1 HOUR")
+    return F.when(start.isNotNull(), F.transform(
+        F.sequence(start, end - hour, hour), lambda ts: F.hour(F.from_utc_timestamp(ts, "Europe/Copenhagen"))))
 
-    def line(r):
-        price = r["price"]
-        if clean_zero:
-            price = F.when(F.abs(price) < 0.005, F.lit(0.0)).otherwise(price)
-        blocks = F.when(max_price > 0, F.bround(F.greatest(price, F.lit(0.0)) / max_price * BAR_WIDTH)).otherwise(0)
-        in_window = (window_start_hour.isNotNull() & (r["hour"] >= window_start_hour)
-                     & (r["hour"] < window_start_hour + window_len))
-        mark = F.when(in_window, F.lit(" <")).otherwise(F.lit(""))
-        cells = [F.format_string("%02d", r["hour"]), F.format_string("%6s", _money(price))]
-        if with_wind:
-            cells.append(F.when(r["wind"].isNull(), F.lit(" " * 7))
-                         .otherwise(F.format_string("%7s", _thousands(r["wind"]))))
-        cells.append(F.concat(F.repeat(F.lit("#"), blocks.cast("int")), mark))
-        return F.concat_ws("  ", *cells)
 
-    header = F.lit("hour  DKK/kWh  wind MW" if with_wind else "hour  DKK/kWh")
-    return F.concat_ws("\n", header, F.array_join(F.transform(profile_rows, line), "\n"))
+def _chart(rows: Column, cheap_hours: Column) -> Column:
+    """One line for each clock hour: a star in the cheapest window, the hour, a bar, the price and the wind."""
+    top = F.array_max(F.transform(rows, lambda r: r["price"]))
+
+    def line(r: Column) -> Column:
+        share = F.when(top > 0, F.greatest(r["price"], F.lit(0.0)) / top).otherwise(0.0)
+        bar = F.rpad(F.repeat(F.lit("="), F.round(share * BAR_WIDTH).cast("int")), BAR_WIDTH, " ")
+        star = F.when(F.array_contains(cheap_hours, r["hour"]), "*").otherwise(" ")
+        wind = F.when(r["wind"].isNotNull(), F.concat(F.lit(" | wind "), _number(r["wind"], 0)))
+        return F.concat(star, F.format_string("%02d", r["hour"]), F.lit(" |"), bar, F.lit("| "), _number(r["price"]),
+                        F.coalesce(wind, F.lit("")))
+
+    return F.array_join(F.transform(rows, line), "\n")
+
+
+def _price_lines() -> tuple[Column, Column]:
+    """The day's price range and its cheapest window, for either message."""
+    prices = F.concat(F.lit("DKK/kWh: mean "), _number(F.col("day_avg")), F.lit("; "), _number(F.col("low")),
+                      F.format_string(" in hour %02d", "low_hour"), F.lit(" to "), _number(F.col("high")),
+                      F.format_string(" in hour %02d", "high_hour"))
+    window = F.when(F.col("cw_start").isNotNull(), F.concat(
+        F.lit("Best time to use power (*): from "), _clock(F.col("cw_start")), F.lit(" until "), _clock(F.col("cw_end")),
+        F.lit(", mean "), _number(F.col("cw_avg"))))
+    return prices, window
 
 
 def compose_evening(profile: DataFrame, extremes: DataFrame, cheapest: DataFrame, greenest: DataFrame,
                     alerts: DataFrame, negatives: DataFrame, renewables: DataFrame) -> DataFrame:
-    """The evening message per zone and local day.
-
-    Order: title, alerts (expensive day, negative hours), average, low and high,
-    cheapest window with the EV example, wind and greenest window, hourly table.
-    """
+    """The evening message per zone and local day: warnings, prices, car charging, renewables, hourly chart."""
     rows = profile.groupBy(*_DAY).agg(
         F.array_sort(F.collect_list(F.struct("hour", "price", "wind"))).alias("_rows"))
     cw = cheapest.select(*_DAY, F.col("window_start").alias("cw_start"), F.col("window_end").alias("cw_end"),
                          F.col("avg_price").alias("cw_avg"))
     gw = greenest.select(*_DAY, F.col("window_start").alias("gw_start"), F.col("window_end").alias("gw_end"),
                          "renewable_mw")
-    al = alerts.select(*_DAY, "alert", "ratio")
-    ng = negatives.select(*_DAY, "ranges")
     df = (extremes.join(rows, list(_DAY)).join(cw, list(_DAY), "left").join(gw, list(_DAY), "left")
-          .join(al, list(_DAY), "left").join(ng, list(_DAY), "left").join(renewables, list(_DAY), "left"))
-
-    def clock(ts):
-        return F.date_format(F.from_utc_timestamp(ts, "Europe/Copenhagen"), "HH:mm")
-
-    title = F.concat(F.lit("Power prices "), F.col("price_area"), F.lit(" — "),
-                     F.date_format("local_day", "EEE dd MMM"))
+          .join(alerts.select(*_DAY, "alert", "ratio"), list(_DAY), "left")
+          .join(negatives.select(*_DAY, "ranges"), list(_DAY), "left").join(renewables, list(_DAY), "left"))
+    heading = F.concat(F.col("price_area"), F.lit(", "), F.date_format("local_day", "d MMMM yyyy (EEEE)"))
     expensive = F.when(F.col("alert"), F.concat(
-        F.lit("ALERT expensive day: average "), _money(F.col("day_avg")), F.lit(" DKK/kWh, "),
-        _money(F.col("ratio"), 1), F.lit("x the 30-day mean.")))
-    negative = F.when(F.col("ranges").isNotNull(), F.concat(
-        F.lit("Negative prices "), F.col("ranges"), F.lit(": using power pays.")))
-    average = F.concat(F.lit("Average "), _money(F.col("day_avg")), F.lit(" DKK/kWh"))
-    lowhigh = F.concat(F.lit("Low "), _money(F.col("low")), F.lit(" at "), F.format_string("%02d:00", "low_hour"),
-                       F.lit(", high "), _money(F.col("high")), F.lit(" at "),
-                       F.format_string("%02d:00", "high_hour"))
-    window_cost = F.col("cw_avg") * EV_BATTERY_KWH
-    peak_cost = F.col("high") * EV_BATTERY_KWH
-    cheapest_line = F.when(F.col("cw_start").isNotNull(), F.concat(
-        F.lit("Cheapest 3 h: "), clock("cw_start"), F.lit("–"), clock("cw_end"), F.lit(" at "),
-        _money(F.col("cw_avg")), F.lit(" DKK/kWh")))
-    ev_line = F.when(F.col("cw_start").isNotNull(), F.when(window_cost < 0, F.concat(
-        F.lit("Charging 60 kWh then pays about "), _thousands(F.abs(window_cost)),
-        F.lit(" DKK, against about "), _thousands(peak_cost), F.lit(" DKK at the peak"))).otherwise(F.concat(
-        F.lit("Charging 60 kWh then costs about "), _thousands(window_cost),
-        F.lit(" DKK, against about "), _thousands(peak_cost), F.lit(" DKK at the peak"))))
-    wind_line = F.when(F.col("wind_avg").isNotNull(), F.concat(
-        F.lit("Wind average "), _thousands(F.col("wind_avg")), F.lit(" MW, solar peak "),
-        _thousands(F.col("solar_peak")), F.lit(" MW")))
-    green_line = F.when(F.col("gw_start").isNotNull() & F.col("wind_avg").isNotNull(), F.concat(
-        F.lit("Greenest 3 h: "), clock("gw_start"), F.lit("–"), clock("gw_end"), F.lit(" ("),
-        _thousands(F.col("renewable_mw")), F.lit(" MW wind and solar)")))
-    first_hour = F.hour(F.from_utc_timestamp("cw_start", "Europe/Copenhagen"))
-    table = _hour_table(F.col("_rows"), first_hour, WINDOW_HOURS, with_wind=True, clean_zero=True)
-    message = F.concat_ws("\n", title, expensive, negative, average, lowhigh, cheapest_line, ev_line,
-                          wind_line, green_line, F.lit(""), table, F.lit("< cheapest 3-hour window"))
-    return df.select(*_DAY, message.alias("message"))
+        F.lit("! Dear day: the mean price is "), _number(F.col("ratio"), 1), F.lit(" times that of the past 30 days")))
+    negative = F.when(F.col("ranges").isNotNull(), F.concat(F.lit("! Prices below zero: "), F.col("ranges")))
+    prices, window = _price_lines()
+    charge = F.col("cw_avg") * EV_BATTERY_KWH
+    charging = F.when(F.col("cw_start").isNotNull(), F.concat(
+        F.format_string("A car battery of %d kWh ", F.lit(int(EV_BATTERY_KWH))),
+        F.when(charge < 0, F.lit("earns ")).otherwise(F.lit("costs ")), _number(F.abs(charge), 0), F.lit(" DKK then and "),
+        _number(F.col("high") * EV_BATTERY_KWH, 0), F.lit(" DKK in the dearest hour")))
+    green = F.when(F.col("wind_avg").isNotNull(), F.concat(
+        F.lit("Forecast MW: wind "), _number(F.col("wind_avg"), 0), F.lit(" on average, sun up to "),
+        _number(F.col("solar_peak"), 0), F.when(F.col("gw_start").isNotNull(), F.concat(
+            F.lit("; most of both from "), _clock(F.col("gw_start")), F.lit(" until "), _clock(F.col("gw_end")),
+            F.lit(" with "), _number(F.col("renewable_mw"), 0))).otherwise(F.lit(""))))
+    chart = _chart(F.col("_rows"), _window_hours(F.col("cw_start"), F.col("cw_end")))
+    return df.select(*_DAY, F.concat_ws("\n", heading, expensive, negative, prices, window, charging, green, chart)
+                     .alias("message"))
 
 
 # -- forecasts ----------------------------------------------------------------------------------
@@ -281,22 +267,10 @@ def compose_forecast(latest: DataFrame) -> DataFrame:
     rows = profile.groupBy(*_DAY).agg(F.array_sort(F.collect_list(F.struct("hour", "price", "wind"))).alias("_rows"))
     df = extremes.join(complete, list(_DAY), "left_semi").join(rows, list(_DAY)).join(cw, list(_DAY), "left")
 
-    def clock(ts):
-        return F.date_format(F.from_utc_timestamp(ts, "Europe/Copenhagen"), "HH:mm")
-
-    title = F.concat(F.lit("FORECAST power prices "), F.col("price_area"), F.lit(" — "),
-                     F.date_format("local_day", "EEE dd MMM"), F.lit(" (model prediction, not official)"))
-    average = F.concat(F.lit("Predicted average "), _money(F.col("day_avg")), F.lit(" DKK/kWh"))
-    lowhigh = F.concat(F.lit("Low "), _money(F.col("low")), F.lit(" at "), F.format_string("%02d:00", "low_hour"),
-                       F.lit(", high "), _money(F.col("high")), F.lit(" at "),
-                       F.format_string("%02d:00", "high_hour"))
-    cheapest_line = F.when(F.col("cw_start").isNotNull(), F.concat(
-        F.lit("Cheapest 3 h: "), clock("cw_start"), F.lit("–"), clock("cw_end"), F.lit(" at "),
-        _money(F.col("cw_avg")), F.lit(" DKK/kWh")))
-    first_hour = F.hour(F.from_utc_timestamp("cw_start", "Europe/Copenhagen"))
-    table = _hour_table(F.col("_rows"), first_hour, WINDOW_HOURS, with_wind=False, clean_zero=False)
-    message = F.concat_ws("\n", title, average, lowhigh, cheapest_line, F.lit(""), table)
-    return df.select(*_DAY, message.alias("message"))
+    heading = F.concat(F.lit("Model forecast, not final prices: "), F.col("price_area"), F.lit(", "),
+                       F.date_format("local_day", "d MMMM yyyy (EEEE)"))
+    chart = _chart(F.col("_rows"), _window_hours(F.col("cw_start"), F.col("cw_end")))
+    return df.select(*_DAY, F.concat_ws("\n", heading, *_price_lines(), chart).alias("message"))
 
 
 def outbox(official: DataFrame, forecasts: DataFrame, zones: DataFrame, first_day: Column,
@@ -313,9 +287,9 @@ def outbox(official: DataFrame, forecasts: DataFrame, zones: DataFrame, first_da
         *_DAY,
         F.when(F.col("_official").isNotNull(), F.lit("official")).otherwise(F.lit("no_data")).alias("kind"),
         F.when(F.col("_official").isNotNull(), F.lit("public")).otherwise(F.lit("private")).alias("audience"),
-        F.coalesce(F.col("_official"), F.concat(F.lit("No official prices for "), F.col("price_area"),
-                                                F.lit(" on "), F.col("local_day").cast("string"),
-                                                F.lit(" yet."))).alias("message"))
+        F.coalesce(F.col("_official"), F.concat(F.col("price_area"), F.lit(", "),
+                                                F.col("local_day").cast("string"),
+                                                F.lit(": the market has published nothing so far"))).alias("message"))
     fc = forecasts.join(spine, list(_DAY), "left_semi").select(
         *_DAY, F.lit("forecast").alias("kind"), F.lit("private").alias("audience"), "message")
     return published.unionByName(fc)

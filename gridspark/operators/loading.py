@@ -76,7 +76,7 @@ def load_pending_months(spark: SparkSession, pending: DataFrame, url: str, wareh
             finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             rows.append((run_id, item["dataset"], item["month"], "ok", started, finished, None))
         except Exception as err:  # the month stays pending; the error is recorded
-            rows.append((run_id, item["dataset"], item["month"], "failed", started, None, str(err)[:2000]))
+            rows.append((run_id, item["dataset"], item["month"], "failed", started, None, str(err)))
     out = spark.createDataFrame(rows, LEDGER_SCHEMA)
     out.write.mode("append").parquet(ledger)
     return out.select("run_id", "dataset", "month", "status", "started_at",

@@ -20,6 +20,7 @@ from gridspark.operators import features as feat
 from gridspark.operators import models
 from gridspark.operators.monitoring import latest_model_version
 from gridspark.operators.tables import exists
+from gridspark.session import run_folder
 
 REGISTRY_SCHEMA = ("price_area string, model_version string, trained_rows long, trained_at timestamp, "
                    "means string, path string")
@@ -100,7 +101,10 @@ def score_day_ahead(spark: SparkSession, hourly: DataFrame, wide: DataFrame, gas
     if exists(spark, receipts_path):
         stored = spark.read.parquet(receipts_path)
         new = out.join(stored, ["ts", "price_area", "model_version"], "left_anti")
-    staged = new.checkpoint() if spark.sparkContext.getCheckpointDir() else new.cache()
+    # Written out first: reading the receipts again after the append would find nothing new.
+    staging = run_folder(spark, "scored-day")
+    new.write.parquet(staging)
+    staged = spark.read.schema(new.schema).parquet(staging)
     staged.write.mode("append").parquet(receipts_path)
     metrics = staged.agg(F.count(F.lit(1)).alias("rows"), F.round(F.avg("predicted_price"), 3).alias("mean"),
                          F.round(F.min("predicted_price"), 3).alias("min"), F.round(F.max("predicted_price"), 3).alias("max"))

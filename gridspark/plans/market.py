@@ -22,9 +22,7 @@ class MarketData:
     def __init__(self, spark: SparkSession, base: str, tables: str | None = None):
         self.spark = spark
         self.feeds = Feeds(spark, base)
-        # Stored keyed tables, when a folder is given here or named by the
-        # session setting ``spark.gridspark.tables`` (e.g. kept by build_tables).
-        tables = tables or spark.conf.get("spark.gridspark.tables", None)
+        # Stored keyed tables of the same data, e.g. kept by build_tables.
         self.tables = tables.rstrip("/") if tables else None
 
     def _stored(self, name: str) -> DataFrame | None:

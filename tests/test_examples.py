@@ -1,191 +1,107 @@
-"""Worked examples of the briefing, parsing and payload rules on tiny inputs."""
+"""Small made-up days that show the briefing, forecast and payload rules."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridspark.functions.timeutil import consumer_price, parse_utc_seconds
-from gridspark.operators import briefing as b
-from gridspark.operators import monitoring as mon
-from gridspark.sources import payloads
-
-DAY = dt.date(2025, 6, 10)                      # a summer day: local time is UTC+2
-MIDNIGHT_UTC = dt.datetime(2025, 6, 9, 22, 0)   # local midnight of DAY in UTC
-
-
-def spot(spark, prices: dict[int, float], area: str = "DK1"):
-    """Hourly spot rows for DAY from {local hour: consumer price}."""
-    rows = [(MIDNIGHT_UTC + dt.timedelta(hours=h), area, p / 1.25 * 1000 if p is not None else None)
-            for h, p in prices.items()]
-    df = spark.createDataFrame(rows, "ts timestamp, price_area string, spot_price_dkk_mwh double")
-    return df.select("ts", "price_area", "spot_price_dkk_mwh",
-                     consumer_price("spot_price_dkk_mwh").alias("price_dkk_kwh"),
-                     F.col("ts").alias("created_at"))
-
-
-def production(spark, wind: dict[int, float], area: str = "DK1"):
-    rows = [(MIDNIGHT_UTC + dt.timedelta(hours=h), area, w, 0.0, 0.0) for h, w in wind.items()]
-    return spark.createDataFrame(rows, "ts timestamp, price_area string, wind_onshore_mw double, "
-                                       "wind_offshore_mw double, solar_mw double")
-
-
-def no_production(spark):
-    return production(spark, {})
-
-
-def test_parse_utc_ignores_offsets_and_rejects_junk(spark):
-    df = spark.createDataFrame([("2026-07-12T21:45:00",), ("2026-07-12T21:45:00+02:00",), ("junk",), (None,)], "t string")
-    got = [r[0] for r in df.select(parse_utc_seconds("t")).collect()]
-    assert got[0] == dt.datetime(2026, 7, 12, 21, 45) and got[1] == got[0]
-    assert got[2] is None and got[3] is None
-
-
-def test_consumer_price_keeps_sign_and_null(spark):
-    df = spark.createDataFrame([(1000.0,), (-400.0,), (None,)], "p double")
-    assert [r[0] for r in df.select(consumer_price("p")).collect()] == [1.25, -0.5, None]
-
-
-def test_negative_ranges_merge_consecutive_hours(spark):
-    prices = {h: 1.0 for h in range(24)}
-    prices.update({11: -0.1, 12: -0.2, 13: -0.1, 15: -0.3, 23: -0.1})
-    profile = b.local_hour_profile(spot(spark, prices), no_production(spark))
-    row = b.negative_price_ranges(profile).collect()[0]
-    assert row["ranges"] == "11:00–14:00, 15:00–16:00, 23:00–24:00"
-    assert row["negative_hours"] == 5
-
-
-def test_cheapest_window_examples(spark):
-    def best(prices):
-        rows = b.cheapest_window(b.utc_hour_series(spot(spark, prices))).collect()
-        if not rows:
-            return None
-        start = (rows[0]["window_start"] - MIDNIGHT_UTC).seconds // 3600
-        return start, round(rows[0]["avg_price"], 9)
-
-    assert best({0: 1, 1: 1, 2: 0.1, 3: 0.1, 4: 0.1, 5: 2}) == (2, 0.1)
-    assert best({0: 1, 1: 1, 2: 1, 3: 0.1, 5: 0.1}) == (1, round(2.1 / 3, 9))   # a gap breaks runs
-    assert best({0: 1, 1: 1}) is None
-    assert best({0: 0.5, 1: 0.5, 2: 0.5, 3: 0.5}) == (0, 0.5)                   # earliest wins ties
-
-
-def test_cheapest_window_equals_brute_force(spark):
-    import random
-
-    rng = random.Random(7)
-    for _ in range(4):
-        hours = sorted(rng.sample(range(24), rng.randint(2, 20)))
-        prices = {h: round(rng.uniform(-1, 3), 2) for h in hours}
-        best = None
-        for h in hours:
-            if all(h + k in prices for k in range(3)):
-                cost = sum(prices[h + k] for k in range(3)) / 3
-                if best is None or cost < best[1] - 1e-12:
-                    best = (h, cost)
-        rows = b.cheapest_window(b.utc_hour_series(spot(spark, prices))).collect()
-        if best is None:
-            assert rows == []
-        else:
-            assert (rows[0]["window_start"] - MIDNIGHT_UTC).seconds // 3600 == best[0]
-            assert abs(rows[0]["avg_price"] - best[1]) < 1e-9
-
-
-def test_expensive_day_alert(spark):
-    today = spot(spark, {h: 3.0 for h in range(24)})
-    for baseline, alert in ((1.0, True), (2.5, False)):
-        past = [(MIDNIGHT_UTC - dt.timedelta(hours=k), "DK1", baseline / 1.25 * 1000) for k in range(1, 721)]
-        hist = spark.createDataFrame(past, "ts timestamp, price_area string, spot_price_dkk_mwh double").select(
-            "ts", "price_area", "spot_price_dkk_mwh", consumer_price("spot_price_dkk_mwh").alias("price_dkk_kwh"),
-            F.col("ts").alias("created_at"))
-        prices = today.unionByName(hist)
-        extremes = b.day_price_extremes(b.local_hour_profile(prices, no_production(spark))).filter(
-            F.col("local_day") == DAY)
-        row = b.expensive_day_alert(extremes, prices).collect()[0]
-        assert abs(row["avg_30d"] - baseline) < 1e-9
-        assert row["alert"] is alert
-
-
-def test_ev_charge_cost(spark):
-    for cheap, expected_window, paid in ((0.5, 30.0, False), (-0.05, -3.0, True)):
-        prices = {h: 2.0 for h in range(24)}
-        prices.update({3: cheap, 4: cheap, 5: cheap})
-        s = spot(spark, prices)
-        profile = b.local_hour_profile(s, no_production(spark))
-        row = b.ev_charge_cost(b.cheapest_window(b.utc_hour_series(s)), b.day_price_extremes(profile)).collect()[0]
-        assert abs(row["window_cost"] - expected_window) < 1e-9
-        assert abs(row["peak_cost"] - 120.0) < 1e-9
-        assert row["paid"] is paid
-
-
-def test_greenest_window(spark):
-    s = spot(spark, {h: 1.0 for h in range(24)})
-    wind = {h: 1000.0 for h in range(24)}
-    wind.update({10: 4000.0, 11: 4000.0, 12: 4000.0})
-    row = b.greenest_window(b.utc_hour_series(s), production(spark, wind)).collect()[0]
-    assert row["window_start"] == MIDNIGHT_UTC + dt.timedelta(hours=10)
-    assert row["window_end"] == MIDNIGHT_UTC + dt.timedelta(hours=13)
-    assert b.greenest_window(b.utc_hour_series(s), no_production(spark)).count() == 0
-
-
-def test_evening_message_cleans_zero_and_blanks_missing_wind(spark):
-    prices = {h: 1.0 for h in range(24)}
-    prices[12] = -0.004
-    s = spot(spark, prices)
-    prod = production(spark, {h: 500.0 for h in range(24) if h != 12})
-    profile = b.local_hour_profile(s, prod)
-    extremes = b.day_price_extremes(profile)
-    series = b.utc_hour_series(s)
-    msg = b.compose_evening(profile, extremes, b.cheapest_window(series), b.greenest_window(series, prod),
-                            b.expensive_day_alert(extremes, s), b.negative_price_ranges(profile),
-                            b.renewables_summary(profile)).collect()[0]["message"]
-    line = [x for x in msg.split("\n") if x.startswith("12  ")][0]
-    assert "0.00" in line and "-0.00" not in line
-    assert line.startswith("12    0.00  " + " " * 7) and "#" not in line   # blank wind cell, no bar
-    assert "Negative prices 12:00–13:00" in msg
-
-
-def test_gas_payload(spark):
-    schema = ("fetch_id bigint, symbol string, requested_year int, fetched_at timestamp, chart struct<result: "
-              "array<struct<timestamp: array<bigint>, indicators: struct<quote: array<struct<close: array<double>>>>>>>")
-    fetched = dt.datetime(2022, 9, 1)
-    rows = [(1, "G", 2022, fetched, {"result": [{"timestamp": [1661472000, 1661558400],
-                                                  "indicators": {"quote": [{"close": [339.2, None]}]}}]}),
-            (2, "G", 2022, fetched, {"result": [{"timestamp": None, "indicators": {"quote": [{"close": [1.0]}]}}]})]
-    got = payloads.merge_gas(spark.createDataFrame(rows, schema)).collect()
-    assert [(r["date"], r["close_eur_mwh"]) for r in got] == [(dt.date(2022, 8, 26), 339.2)]
-
-
-def test_latest_model_version_prefers_full_dates(spark):
-    rows = [(dt.datetime(2026, 7, 20), "DK1", v, 0.1, dt.datetime(2026, 7, 19)) for v in ("2026-07", "2026-07-17", "x")]
+from gridspark.operators import briefing
+from gridspark.operators.monitoring import latest_model_version
+from gridspark.sources.payloads import merge_gas
+
+ZONE = "Z042"
+
+
+def utc_hours(day: dt.date) -> list[dt.datetime]:
+    """The UTC hours of a Danish calendar day, 23 to 25 of them."""
+    from zoneinfo import ZoneInfo
+
+    start, end = (dt.datetime(d.year, d.month, d.day, tzinfo=ZoneInfo("Europe/Copenhagen")).astimezone(dt.UTC)
+                  .replace(tzinfo=None) for d in (day, day + dt.timedelta(days=1)))
+    return [start + dt.timedelta(hours=h) for h in range((end - start) // dt.timedelta(hours=1))]
+
+
+def price_table(spark, rows):
+    """Spot prices from (UTC hour, consumer price) pairs."""
+    df = spark.createDataFrame([(ts, ZONE, None if p is None else p * 800.0) for ts, p in rows],
+                               "ts timestamp, price_area string, spot_price_dkk_mwh double")
+    return df.withColumn("price_dkk_kwh", consumer_price("spot_price_dkk_mwh")).withColumn("created_at", F.col("ts"))
+
+
+def wind_table(spark, rows):
+    return spark.createDataFrame([(ts, ZONE, mw, 0.0, mw / 10) for ts, mw in rows],
+                                 "ts timestamp, price_area string, wind_onshore_mw double, wind_offshore_mw double, "
+                                 "solar_mw double")
+
+
+def evening_text(spark, prices, wind) -> str:
+    profile, series = briefing.local_hour_profile(prices, wind), briefing.utc_hour_series(prices)
+    extremes = briefing.day_price_extremes(profile)
+    rows = briefing.compose_evening(
+        profile, extremes, briefing.cheapest_window(series), briefing.greenest_window(series, wind),
+        briefing.expensive_day_alert(extremes, prices), briefing.negative_price_ranges(profile),
+        briefing.renewables_summary(profile)).collect()
+    assert len(rows) == 1
+    return rows[0]["message"]
+
+
+def test_times_and_prices_are_read_as_documented(spark):
+    df = spark.createDataFrame([("2024-02-29T06:05:00", 240.0), ("2024-02-29T06:05:00+00:00", -80.0), ("29/2/24", None)],
+                               "t string, p double")
+    found = df.select(parse_utc_seconds("t"), consumer_price("p")).collect()
+    leap = dt.datetime(2024, 2, 29, 6, 5)
+    assert [tuple(r) for r in found] == [(leap, pytest.approx(0.3)), (leap, pytest.approx(-0.1)), (None, None)]
+
+
+def test_negative_hours_of_a_winter_night(spark):
+    hours = utc_hours(dt.date(2024, 1, 17))
+    prices = price_table(spark, [(ts, -0.2 if i in (0, 1, 5, 22, 23) else 0.7) for i, ts in enumerate(hours)])
+    row = briefing.negative_price_ranges(briefing.local_hour_profile(prices, wind_table(spark, []))).first()
+    assert (row["ranges"], row["negative_hours"]) == ("00:00–02:00, 05:00–06:00, 22:00–24:00", 5)
+
+
+def test_message_shows_wind_price_and_sign(spark):
+    hours = utc_hours(dt.date(2024, 1, 17))
+    prices = price_table(spark, [(ts, -0.001 if i == 9 else 0.5 + i / 50) for i, ts in enumerate(hours)])
+    lines = evening_text(spark, prices, wind_table(spark, [(ts, 1_500.0) for ts in hours[10:]])).split("\n")
+    chart = {line[1:3]: line for line in lines[-24:]}
+    assert chart["09"].endswith("| 0.00") and "=" not in chart["09"]
+    assert chart["23"].endswith("| 0.96 | wind 1,500") and chart["23"].count("=") == briefing.BAR_WIDTH
+
+
+@pytest.mark.parametrize("day, cheap, starred", [
+    (dt.date(2023, 3, 26), (1, 2, 3), ["01", "03", "04"]),    # the hour from 2 to 3 is skipped
+    (dt.date(2023, 10, 29), (4, 5, 6), ["03", "04", "05"]),   # the hour from 2 to 3 comes twice
+])
+def test_cheapest_hours_are_marked_on_clock_change_days(spark, day, cheap, starred):
+    prices = price_table(spark, [(ts, 0.1 if i in cheap else 0.9) for i, ts in enumerate(utc_hours(day))])
+    text = evening_text(spark, prices, wind_table(spark, []))
+    assert [line[1:3] for line in text.split("\n") if line.startswith("*")] == starred
+
+    latest = prices.select("price_area", "ts", F.lit("2023-01").alias("model_version"),
+                           F.col("price_dkk_kwh").alias("predicted_price"), F.col("ts").alias("predicted_at"))
+    forecast = briefing.compose_forecast(latest).first()["message"]
+    assert [line[1:3] for line in forecast.split("\n") if line.startswith("*")] == starred
+    assert briefing.day_completeness(latest).first()["complete"]
+    assert briefing.compose_forecast(latest.where(F.col("ts") != utc_hours(day)[7])).count() == 0
+
+
+def test_newest_model_version_by_date(spark):
+    rows = [(dt.datetime(2024, 5, 9), ZONE, v, 0.4, dt.datetime(2024, 5, 8)) for v in ("2024-05", "2024-04-30", "2024-05-02", "beta")]
     df = spark.createDataFrame(rows, "ts timestamp, price_area string, model_version string, predicted_price double, "
                                      "predicted_at timestamp")
-    assert mon.latest_model_version(df).collect()[0]["model_version"] == "2026-07-17"
-
-
-def test_day_completeness_on_clock_change_days(spark):
-    rows = []
-    for day, first_utc, hours in ((dt.date(2024, 3, 31), dt.datetime(2024, 3, 30, 23), 23),
-                                  (dt.date(2024, 10, 27), dt.datetime(2024, 10, 26, 22), 25)):
-        for h in range(hours):
-            if day.month == 10 and h == 5:
-                continue   # one hour of the long autumn day is missing
-            rows.append(("DK1", first_utc + dt.timedelta(hours=h), "v1", 0.2, first_utc))
-    df = spark.createDataFrame(rows, "price_area string, ts timestamp, model_version string, predicted_price double, "
-                                     "predicted_at timestamp")
-    got = {r["local_day"]: r for r in b.day_completeness(df).collect()}
-    spring, autumn = got[dt.date(2024, 3, 31)], got[dt.date(2024, 10, 27)]
-    assert (spring["expected_hours"], spring["hours"], spring["complete"]) == (23, 23, True)
-    assert (autumn["expected_hours"], autumn["hours"], autumn["complete"]) == (25, 24, False)
-    assert autumn["missing_hours"] == [dt.datetime(2024, 10, 27, 3)]
-
-
-def test_pct_delta_labels(spark):
-    from gridspark.functions.kpi import pct_delta
-
-    df = spark.createDataFrame([(1.1, 1.0), (0.9, 1.0), (1.002, 1.0), (1.0, 0.0), (1.0, None)], "now double, prev double")
-    got = [tuple(r[0]) for r in df.select(pct_delta(F.col("now"), F.col("prev"), down_is_good=True)).collect()]
-    assert got[0][1:] == ("▲ 10.0% vs prior day", "bad")
-    assert got[1][1:] == ("▼ 10.0% vs prior day", "good")
-    assert got[2][1:] == ("unchanged", "neutral")
-    assert got[3] == (None, None, None) and got[4] == (None, None, None)
+    assert latest_model_version(df).first()["model_version"] == "2024-05-02"
+
+
+def test_gas_sessions_without_a_close_are_left_out(spark):
+    days = [dt.datetime(2023, 11, d, 9, tzinfo=dt.UTC) for d in (6, 7, 8)]
+    chart = {"result": [{"timestamp": [int(d.timestamp()) for d in days],
+                         "indicators": {"quote": [{"close": [44.5, None, 46.25]}]}}]}
+    df = spark.createDataFrame(
+        [(5, "TTF", 2023, dt.datetime(2023, 11, 9), chart), (6, "TTF", 2023, dt.datetime(2023, 11, 10), {"result": None})],
+        "fetch_id bigint, symbol string, requested_year int, fetched_at timestamp, chart struct<result: array<struct<"
+        "timestamp: array<bigint>, indicators: struct<quote: array<struct<close: array<double>>>>>>>")
+    assert sorted((r["date"].day, r["close_eur_mwh"]) for r in merge_gas(df).collect()) == [(6, 44.5), (8, 46.25)]

@@ -120,23 +120,16 @@ def test_co2_stream_result_does_not_depend_on_batching(spark):
                      [tuple(r) for r in co2_rollup.hourly_result(spark, one).collect()])
 
 
-def test_jobs_read_stored_tables_when_the_session_names_them(spark):
-    from gridspark.plans import dashboard
+def test_market_data_reads_stored_tables_when_given(spark):
     from gridspark.plans.maintenance import build_tables
+    from gridspark.plans.market import MarketData
 
     base = data_dir("sf0.001")
     folder = f"{checkpoint_dir(spark)}/wh-{uuid.uuid4().hex}"
-    expected = [tuple(r) for r in dashboard.kpi_summary(spark, base).collect()]
     build_tables(spark, base, folder)
-    spark.conf.set("spark.gridspark.tables", folder)
-    try:
-        df = dashboard.kpi_summary(spark, base)
-        jvm = spark.sparkContext._jvm
-        text = jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
-        assert f"{folder}/spot_prices" in text and "spot_price_feed" not in text
-        assert_same_rows([tuple(r) for r in df.collect()], expected)
-    finally:
-        spark.conf.unset("spark.gridspark.tables")
+    stored, merged = MarketData(spark, base, tables=folder).spot_prices, MarketData(spark, base).spot_prices
+    assert all(folder in path for path in stored.inputFiles())
+    assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in merged.select(*stored.columns).collect()])
 
 
 def test_receipt_table_is_insert_only_and_replay_safe(spark):
