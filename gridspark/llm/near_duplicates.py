@@ -32,7 +32,8 @@ from gridspark.llm.storage import staged
 WORDS = 5
 PERCENT = 75
 SHORT = 64
-COMMON_IN_BATCH = 3
+ROWS_AT_ONCE = 4_000
+COMMON_IN_BATCH = 2
 MOST_COMMON = 300_000
 MORE_PIVOTS = 6
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -100,9 +101,16 @@ def index_terms(found: np.ndarray, common: np.ndarray, percent: int = PERCENT) -
     return np.unique(np.concatenate(terms))
 
 
+def _parts(batches):
+    """Batches cut so small that the shingles of one fit in memory many times over."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def _describe(batches):
     """A row for each document, and for each batch its common shingles with their counts."""
-    for batch in batches:
+    for batch in _parts(batches):
         doc_ids, sizes, keys, bitmaps, sets = batch.column(0), [], [], [], {}
         for text in batch.column(1):
             found = shingles(text.as_py())
@@ -125,7 +133,7 @@ def _describe(batches):
 
 def _indexer(common: np.ndarray):
     def index(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             terms, keys, sizes, seen = [], [], [], set()
             for text in batch.column(0):
                 found = shingles(text.as_py())

@@ -84,7 +84,7 @@ class Lexicon(dict):
         found = (INSULT, weight) if weight else (CUE_OF.get(word, OTHER), 0.0)
         if found[0] == THREAT:
             found = (THREAT, THREAT_WEIGHT)
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = found
         return found
