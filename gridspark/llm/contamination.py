@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridspark.llm.storage import staged
+from gridspark.llm.storage import releasing, staged
 
 WINDOW = 13
 ANCHORS = 2
@@ -132,7 +132,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         rows = items.where(F.pmod(F.hash("item_id"), F.lit(blocks)) == block).collect()  # at most about BLOCK_BYTES
         split = [(row["item_id"], words(row["item"])) for row in rows]
         counted = staged(texts.mapInArrow(
-            _word_counts(frozenset(w for _, item in split for w in item)),
+            releasing(_word_counts(frozenset(w for _, item in split for w in item))),
             "doc_id long, text_key long, n_words long, word binary, texts long"), "word-counts")
         sizes = sizes or counted.where("n_words is not null").select("doc_id", "text_key", "n_words")
         counts = {bytes(r["word"]): r["n"] for r in counted.where("word is not null").groupBy("word")
@@ -142,7 +142,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not sought:
             continue
         index = staged(texts.select("text_key", "text").mapInArrow(
-            _postings(frozenset(word for word, *_ in sought)), "word binary, text_key long, places array<int>"), "postings")
+            releasing(_postings(frozenset(word for word, *_ in sought))), "word binary, text_key long, places array<int>"), "postings")
         terms = documents.sparkSession.createDataFrame(
             sought, "word binary, item_id string, item_place int, least int")
         shifted = (index.join(terms, "word").select("text_key", "item_id", "least", "item_place",
@@ -174,7 +174,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     candidates = (aligned.where(F.size("offsets") > 0).join(items, "item_id").groupBy("text_key")
                   .agg(F.collect_list(F.struct("item_id", "item", "offsets")).alias("found")))
     exact = (texts.select("text_key", "text").join(candidates, "text_key").select("text_key", "text", "found")
-             .mapInArrow(_verify, "text_key long, n_hit long, items array<string>").dropDuplicates(["text_key"]))
+             .mapInArrow(releasing(_verify), "text_key long, n_hit long, items array<string>").dropDuplicates(["text_key"]))
     return (sizes.join(exact, "text_key", "left").join(near, "text_key", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items")))

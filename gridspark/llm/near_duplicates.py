@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.llm.components import connected_components
-from gridspark.llm.storage import staged
+from gridspark.llm.storage import releasing, staged
 
 WORDS = 5
 PERCENT = 75
@@ -193,16 +193,12 @@ def _shared(batches):
         yield from several(last).to_batches()
 
 
-@lru_cache(maxsize=64)
-def _recent(text: str) -> np.ndarray:
-    return shingles(text)
-
-
 def _compare(batches):
+    recent = lru_cache(maxsize=64)(shingles)
     for batch in batches:
         distances = []
         for one, other in zip(batch.column(2), batch.column(3)):
-            a, b = _recent(one.as_py()), _recent(other.as_py())
+            a, b = recent(one.as_py()), recent(other.as_py())
             shared = len(np.intersect1d(a, b, assume_unique=True))
             union = len(a) + len(b) - shared
             distances.append((shared, union))
@@ -233,16 +229,16 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     """
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = staged(rows.mapInArrow(
-        _describe, "doc_id long, size long, key long, shingle long, seen long, bits binary"), "shingle-sets")
+        releasing(_describe), "doc_id long, size long, key long, shingle long, seen long, bits binary"), "shingle-sets")
     members = described.where("key is not null").select("doc_id", F.col("size").alias("n_shingles"), "key")
     # This list only steers the order of shingles; any list gives the same links.
     counted = (described.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
                .orderBy(F.desc("seen"), "shingle").limit(MOST_COMMON).select("shingle").toPandas())
     common = np.sort(counted["shingle"].to_numpy(np.int64).view(np.uint64))
 
-    index = (rows.select("text").mapInArrow(_indexer(common), "term long, key long, size int")
+    index = (rows.select("text").mapInArrow(releasing(_indexer(common)), "term long, key long, size int")
              .repartition("term").sortWithinPartitions("term", "key"))
-    shared = staged(index.mapInArrow(_shared, "term long, key long, size int, pivot long"), "shared-terms")
+    shared = staged(index.mapInArrow(releasing(_shared), "term long, key long, size int, pivot long"), "shared-terms")
     met = shared.select("key").distinct()
     leaders = staged(described.where("key is not null").join(met, "key", "left_semi").groupBy("key")
                      .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bits").alias("bits")),
@@ -253,7 +249,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
         one = leaders.select(F.col("key").alias("a"), F.col("bits").alias("bits_a"), F.col("size").alias("size_a"))
         other = leaders.select(F.col("key").alias("b"), F.col("bits").alias("bits_b"), F.col("size").alias("size_b"))
         full = pairs.join(other, "b").join(one, "a").select("a", "b", "bits_a", "size_a", "bits_b", "size_b")
-        return staged(full.mapInArrow(_bound, "a long, b long, least double"), "bounded")
+        return staged(full.mapInArrow(releasing(_bound), "a long, b long, least double"), "bounded")
 
     reach = 1 - percent / 100 + 1e-9
 
@@ -262,12 +258,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
         pairs = pairs.where(F.col("least") <= reach).select("a", "b")
         keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         ids = leaders.join(keys, "key", "left_semi").select("doc_id").distinct()
-        texts = staged(rows.join(ids, "doc_id", "left_semi").select("text").mapInArrow(_named, "key long, text string")
+        texts = staged(rows.join(ids, "doc_id", "left_semi").select("text").mapInArrow(releasing(_named), "key long, text string")
                        .join(keys, "key", "left_semi").dropDuplicates(["key"]), "compared-texts")
         one = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
         other = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
         full = pairs.join(other, "b").join(one, "a").select("a", "b", "text_a", "text_b")
-        return staged(full.mapInArrow(_compare, "a long, b long, shared int, total int"), "compared")
+        return staged(full.mapInArrow(releasing(_compare), "a long, b long, shared int, total int"), "compared")
 
     similar = 100 * F.col("shared") >= percent * F.col("total")
     first_pairs = bounded(shared.where("key != pivot").select(F.col("pivot").alias("a"), F.col("key").alias("b")).distinct())

@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from gridspark.session import run_folder
 
 
+def releasing(function):
+    """``function`` over Arrow batches; afterwards the worker hands its free memory back.
+
+    Spark reuses Python workers, so what one step leaves in their allocators
+    would otherwise count against the memory of every later step.
+    """
+    def run(batches):
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+        if trim:
+            trim(0)
+    return run
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

@@ -21,6 +21,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
+
+from gridspark.llm.storage import releasing
 
 LABELLED_TEXTS = 12_000
 STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -161,7 +164,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
     if len(kinds) < 2:
         return ToxicityModel({}, (-3.0, 1.0, 1.0))
     least = max(3, round(0.015 * kinds[1]))
-    counted = (texts.mapInArrow(_stem_counts, "stem string, toxic long, other long").groupBy("stem")
+    counted = (texts.mapInArrow(releasing(_stem_counts), "stem string, toxic long, other long").groupBy("stem")
                .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
                .where((F.col("toxic") >= least) & (F.col("toxic") >= PUREST * (F.col("toxic") + F.col("other"))))
                .orderBy(F.desc("toxic"), "stem").limit(MOST_STEMS).collect())
@@ -175,7 +178,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, usable: Column | Non
                 "total": pa.array([s[0] for s in scores], pa.float64()),
                 "most": pa.array([s[1] for s in scores], pa.float64()), "toxic": batch.column(1)})
 
-    seen = texts.mapInArrow(features, "total double, most double, toxic int").collect()  # at most LABELLED_TEXTS rows
+    seen = texts.mapInArrow(releasing(features), "total double, most double, toxic int").collect()  # at most LABELLED_TEXTS rows
     x = np.array([(np.log1p(r["total"]), r["most"]) for r in seen]).reshape(-1, 2)
     return ToxicityModel(stems, tuple(map(float, _fit_logistic(x, np.array([r["toxic"] for r in seen], float)))))
 
@@ -196,6 +199,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             scores = pa.array([model.score(text.as_py(), lexicon) for text in texts], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*held, "toxicity"])
 
-    from pyspark.sql.types import DoubleType, StructType
-
-    return kept.mapInArrow(score, StructType([*kept.schema.fields]).add("toxicity", DoubleType()))
+    return kept.mapInArrow(releasing(score), StructType([*kept.schema.fields]).add("toxicity", DoubleType()))
