@@ -104,7 +104,7 @@ def linear_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def _backtest_path(spark: SparkSession, base: str, name: str, extra: str = "") -> str:
     tag = input_fingerprint(spark, [f"{base.rstrip('/')}/{f}.parquet" for f in BACKTEST_FEEDS],
-                            extra + repr(sorted(models.BOOSTED_PARAMS.items())))
+                            extra + repr(sorted(models.BOOSTING.items())))
     return f"{checkpoint_dir(spark)}/backtests/{name}-{tag}"
 
 
