@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 LOCAL_TZ = "Europe/Copenhagen"
@@ -50,6 +50,12 @@ def to_instant(value) -> Column:
     return F.to_timestamp(F.lit(text + "Z"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX")
 
 
+def fixed_instant(spark: SparkSession, instant: Column) -> Column:
+    """Evaluate an instant once and return it as a literal, whatever the time zone of the driver."""
+    text = spark.range(1).select(F.date_format(instant, "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+    return F.lit(text).cast("timestamp")
+
+
 def local_wall(ts: Column | str, tz: str = LOCAL_TZ) -> Column:
     """The local wall-clock time of a UTC instant (for field extraction only)."""
     return F.from_utc_timestamp(_col(ts), tz)

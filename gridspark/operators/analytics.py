@@ -166,6 +166,28 @@ def kpi_summary(daily: DataFrame, co2_daily: DataFrame, hourly: DataFrame, as_of
         F.coalesce("neg_prev30", F.lit(0)).cast("long").alias("neg_prev30"))
 
 
+def headline_changes(summary: DataFrame) -> DataFrame:
+    """How far each headline figure moved, and whether consumers gain by it.
+
+    Prices and CO2 compare in percent of the previous value's size, so a
+    negative price that rises is still a rise; below half a percent counts as
+    unchanged.  Hours with negative prices compare in hours, without a verdict.
+    """
+    figures = F.array(*[
+        F.struct(F.lit(name).alias("figure"), F.col(now).cast("double").alias("current"),
+                 F.col(before).cast("double").alias("previous"))
+        for name, now, before in (("price", "price_now", "price_prev"), ("co2", "co2_now", "co2_prev"),
+                                  ("negative_hours", "neg_last30", "neg_prev30"))])
+    rows = summary.select("price_area", F.inline(figures))
+    moved = F.col("current") - F.col("previous")
+    in_hours = F.col("figure") == "negative_hours"
+    rows = rows.withColumn("change", F.when(in_hours, moved).otherwise(
+        F.try_divide(moved, F.abs("previous")) * 100))
+    verdict = (F.when(in_hours | F.col("change").isNull(), F.lit(None)).when(F.abs("change") < 0.5, "unchanged")
+               .when(F.col("change") < 0, "good").otherwise("bad"))
+    return rows.withColumn("verdict", verdict)
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Exact row counts of keyed tables plus their total, in one pass each."""
     parts = None
@@ -248,6 +270,30 @@ def wind_price_fit(wvp: DataFrame) -> DataFrame:
                       (F.col("slope") * F.col("wind_max") + F.col("intercept")).alias("price_at_max"))
 
 
+SOURCE_COLUMNS = {"onshore": "wind_onshore_mw", "offshore": "wind_offshore_mw", "solar": "solar_mw"}
+
+
+def capture_prices(production: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Market price per MWh that each renewable source earns, beside the plain mean of the same hours."""
+    prices = hourly.select(F.col("hour").alias("ts"), "price_area", "avg_spot_mwh")
+    sources = F.array(*[F.struct(F.lit(name).alias("source"), F.col(column).alias("mw"))
+                        for name, column in SOURCE_COLUMNS.items()])
+    rows = (production.join(prices, ["ts", "price_area"]).select("ts", "price_area", "avg_spot_mwh", F.inline(sources))
+            .filter(F.col("mw").isNotNull() & F.col("avg_spot_mwh").isNotNull()))
+    out = rows.groupBy("price_area", utc_month("ts").alias("month"), "source").agg(
+        F.sum("mw").alias("mwh"), F.sum(F.col("mw") * F.col("avg_spot_mwh")).alias("value"),
+        F.avg("avg_spot_mwh").alias("base_price"))
+    return out.select("price_area", "month", "source", "mwh", F.try_divide("value", "mwh").alias("capture_price"),
+                      "base_price")
+
+
+def production_trend(daily_ws: DataFrame) -> DataFrame:
+    """Daily mean forecast MW of each source with a 7-row trailing mean; one row per source and day."""
+    sources = F.array(*[F.struct(F.lit(s).alias("source"), F.col(f"{s}_mw").alias("mw")) for s in SOURCE_COLUMNS])
+    week = Window.partitionBy("source").orderBy("day").rowsBetween(-6, 0)
+    return daily_ws.select("day", F.inline(sources)).withColumn("mw_7d", F.avg("mw").over(week))
+
+
 # -- consumption ---------------------------------------------------------------------
 
 HEATING_LABELS = {
@@ -298,3 +344,34 @@ def top_municipalities(per_resident: DataFrame, k: int = 15) -> DataFrame:
            .orderBy(F.col("gwh").desc(), F.col("municipality_code").asc()).limit(k))
     rank = F.row_number().over(Window.orderBy(F.col("gwh").desc(), F.col("municipality_code").asc()))
     return top.select(rank.cast("int").alias("rank"), "municipality_code", "municipality", "gwh")
+
+
+def consumption_trend_yoy(monthly: DataFrame) -> DataFrame:
+    """Monthly consumption per municipality beside exactly the same month a year earlier."""
+    number = F.year("month") * 12 + F.month("month")
+    year_ago = Window.partitionBy("municipality_code").orderBy(number).rangeBetween(-12, -12)
+    rows = monthly.withColumn("gwh_prev", F.max("gwh").over(year_ago))
+    change = F.try_divide(F.col("gwh") - F.col("gwh_prev"), F.abs("gwh_prev")) * 100
+    return rows.select("municipality_code", "month", "gwh", "gwh_prev", change.alias("change_pct"))
+
+
+def cold_weather_demand(daily_heating: DataFrame, weather: DataFrame) -> DataFrame:
+    """Change of daily consumption per degree, for each heating category, by least squares."""
+    temperature = weather.groupBy(F.to_date("ts").alias("day")).agg(F.avg("temp_c").alias("temp_c"))
+    rows = daily_heating.join(temperature, "day").filter(
+        F.col("temp_c").isNotNull() & F.col("consumption_kwh").isNotNull())
+    fit = rows.groupBy("heating_category").agg(
+        F.count(F.lit(1)).alias("days"), F.avg("consumption_kwh").alias("mean_kwh"),
+        ls_slope("consumption_kwh", "temp_c").alias("kwh_per_degree"))
+    return fit.withColumn("pct_per_degree", F.try_divide("kwh_per_degree", "mean_kwh") * 100)
+
+
+def chart_points(charts: dict[str, tuple[DataFrame, str, str, str]]) -> DataFrame:
+    """One table of chart points from (frame, series column, day column, value column) by chart name."""
+    parts = [df.select(F.lit(name).alias("chart"), F.col(series).cast("string").alias("series"),
+                       F.col(day).alias("day"), F.col(value).cast("double").alias("value"))
+             for name, (df, series, day, value) in charts.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridspark.functions.timeutil import to_instant
-from gridspark.operators import rollups
-from gridspark.operators.tables import exists, remove_own_folder
-from gridspark.session import run_folder
+from gridspark.functions.timeutil import fixed_instant, hour_floor, to_instant, utc_day, utc_month
+from gridspark.operators import rollups, tables
 
 # Each dataset's month range: first month and, when the feed has ended, last
 # month (inclusive).  All ranges also stop at the month of the clock.
@@ -93,53 +91,85 @@ def replace_buckets(spark: SparkSession, path: str, recomputed: DataFrame, keys:
                     window: Column | None, bucket_col: str) -> None:
     """Replace a stored rollup's buckets: those recomputed and, if given, every bucket in ``window``.
 
-    Stored as Parquet partitioned by month of the bucket; only the months
-    that hold replaced buckets are rewritten (staged first, then swapped in).
+    Stored by month of the bucket; only the months that hold replaced buckets
+    are read and rewritten.  A month left without buckets disappears.
     """
-    recomputed = recomputed.withColumn("bucket_month", F.trunc(F.to_date(bucket_col), "month"))
-    if exists(spark, path):
-        stored = spark.read.parquet(path)
-        months = recomputed.select("bucket_month")
+    fresh, staging = tables.staged_rows(spark, recomputed.withColumn("bucket_month", utc_month(bucket_col)),
+                                        "rollup-staging")
+    months = set(tables.months_of(fresh, "bucket_month"))
+    stored = tables.read_table(spark, path)
+    out = fresh
+    if stored is not None:
         if window is not None:
-            months = months.unionByName(stored.filter(window).select("bucket_month"))
-        months = months.distinct()
-        # One row per calendar month touched, so the broadcast side stays tiny.
-        touched = stored.join(F.broadcast(months), "bucket_month", "left_semi")
-        keep = touched.join(recomputed.select(*keys), list(keys), "left_anti")
+            months |= set(tables.months_of(stored.filter(window), "bucket_month"))
+        keep = tables.read_table(spark, path, months).join(fresh.select(*keys), list(keys), "left_anti")
         if window is not None:
             keep = keep.filter(~window)
-        out = keep.unionByName(recomputed)
-    else:
-        out = recomputed
-    staging = run_folder(spark, "rollup-staging")
-    out.write.mode("overwrite").partitionBy("bucket_month").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket_month").parquet(path))
-    remove_own_folder(spark, staging)
+        out = keep.select(*fresh.columns).unionByName(fresh)
+    if months or stored is None:
+        tables.replace_months(spark, path, out.hint("rebalance", "bucket_month"), "bucket_month", months)
+    tables.remove_own_folder(spark, staging)
 
 
 def compact_months(spark: SparkSession, path: str, as_of: Column, age: str = "INTERVAL 30 DAYS",
-                   cluster: Sequence[str] = ("municipality_code", "ts"), files_per_month: int = 4) -> int:
-    """Rewrite month partitions older than ``age`` clustered by ``cluster``.
+                   cluster: Sequence[str] = ("municipality_code", "ts"), file_bytes: int = 256 << 20) -> int:
+    """Rewrite months older than ``age`` clustered by ``cluster``, in files of about ``file_bytes``.
 
     Range partitioning on (month, cluster keys) splits one hot municipality
     across files by time instead of piling it into one task.  Rows are not
-    changed; the rewritten months replace the old ones only after staging.
+    changed.  Returns the number of months rewritten.
     """
-    table = spark.read.parquet(path)
-    old = table.filter(F.add_months("ts_month", 1).cast("timestamp") < as_of - F.expr(age))
-    n_months = old.select("ts_month").distinct().count()
-    if n_months == 0:
-        return 0
-    staging = run_folder(spark, "compact-staging")
-    (old.repartitionByRange(max(1, n_months * files_per_month), "ts_month", *cluster)
-     .sortWithinPartitions("ts_month", *cluster)
-     .write.mode("overwrite").option("compression", "zstd").partitionBy("ts_month").parquet(staging))
-    (spark.read.parquet(staging).sortWithinPartitions("ts_month", *cluster)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-     .partitionBy("ts_month").parquet(path))
-    remove_own_folder(spark, staging)
-    return n_months
+    old = tables.read_table(spark, path).filter(F.add_months("ts_month", 1).cast("timestamp") < as_of - F.expr(age))
+    months = tables.months_of(old, "ts_month")
+    if months:
+        old = tables.read_table(spark, path, months)
+        files = len(months) + tables.stored_bytes(spark, path, months) // file_bytes
+        ranges = old.repartitionByRange(files, "ts_month", *cluster).sortWithinPartitions("ts_month", *cluster)
+        tables.replace_months(spark, path, ranges, "ts_month", months)
+    return len(months)
+
+
+FULL_HOUR, FIVE_MINUTES, QUARTER = 3600, 300, 900
+
+
+def series_gaps(rows: DataFrame, table: str, step: int, cutover=None) -> DataFrame:
+    """Holes in each series of one table: runs of expected instants without a value.
+
+    ``rows`` has ts and series, one or more rows per instant that has a value.
+    Instants are expected every ``step`` seconds, from ``cutover`` on every
+    quarter of an hour.  Expected instants are numbered without breaks, so the
+    next value's number tells how many are missing between.
+    """
+    seconds = F.unix_timestamp("ts")
+    start = F.lit(0) if cutover is None else F.unix_timestamp(to_instant(cutover))
+    late = F.lit(cutover is not None) & (seconds >= start)
+    width = F.when(late, QUARTER).otherwise(step)
+    covered = (rows.filter(F.pmod(seconds, width) == 0).select("series", "ts").distinct()
+               .select("series", "ts", width.alias("width"), F.floor((seconds - start) / width).alias("place")))
+    following = Window.partitionBy("series").orderBy("ts")
+    out = covered.select(
+        F.lit(table).alias("table_name"), "series", (F.col("ts") + F.make_interval(secs="width")).alias("gap_start"),
+        F.lead("ts").over(following).alias("gap_end"),
+        (F.lead("place").over(following) - F.col("place") - 1).cast("long").alias("missing"))
+    return out.filter("missing > 0")
+
+
+def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Keys of ``after`` that ``before`` lacks (``inserted``) or holds with other values."""
+    old = before.select(*keys, F.struct(*values).alias("_old"))
+    new = after.select(*keys, F.struct(*values).alias("_new"))
+    return (new.join(old, list(keys), "left").filter(~F.col("_new").eqNullSafe(F.col("_old")))
+            .select(*keys, F.col("_old").isNull().alias("inserted")))
+
+
+def refresh_touched(spark: SparkSession, folder: str, rollup: str, rows: DataFrame) -> None:
+    """Recompute exactly the buckets of a rollup that hold any of ``rows``, from their months alone."""
+    build, source, keys, _ = rollups.ROLLUPS[rollup]
+    bucket = hour_floor("ts") if keys[0] == "hour" else utc_day("ts")
+    table = tables.read_table(spark, f"{folder}/{source}", tables.months_of(rows, utc_month("ts")))
+    touched = rows.select(bucket.alias(keys[0]), keys[1]).distinct()
+    whole = table.withColumn(keys[0], bucket).join(touched, list(keys), "left_semi").drop(keys[0])
+    replace_buckets(spark, f"{folder}/{rollup}", build(whole), keys, None, keys[0])
 
 
 def merged_as_of(rows: DataFrame, cutoff: Column, merge) -> DataFrame:
@@ -147,27 +177,32 @@ def merged_as_of(rows: DataFrame, cutoff: Column, merge) -> DataFrame:
     return merge(rows.filter(F.col("fetched_at") <= cutoff))
 
 
-def refresh_rollup(spark: SparkSession, folder: str, rollup: str, now) -> None:
+def refresh_rollup(spark: SparkSession, folder: str, rollup: str, now: Column) -> None:
     """Recompute one stored rollup's buckets inside its look-back window and log it."""
     build, source, keys, lookback = rollups.ROLLUPS[rollup]
     bucket = keys[0]
-    table = spark.read.parquet(f"{folder}/{source}")
     lo, hi = now - F.expr(f"INTERVAL {lookback}"), now - F.expr("INTERVAL 1 HOUR")
     start = F.col(bucket).cast("timestamp")
     in_window = (start >= lo) & (start < hi)
-    if bucket == "day":
-        rows = table.filter((F.col("ts") >= F.to_date(lo).cast("timestamp"))
-                            & (F.col("ts") < F.date_add(F.to_date(hi), 1).cast("timestamp")))
-    else:
-        rows = table.filter((F.col("ts") >= F.date_trunc("hour", lo)) & (F.col("ts") < hi + F.expr("INTERVAL 1 HOUR")))
-    recomputed = build(rows).filter(in_window)
-    replace_buckets(spark, f"{folder}/{rollup}", recomputed, list(keys), in_window, bucket)
+    # Whole days around the window, so every bucket that starts in it is complete.
+    rows = tables.scan_table(spark, f"{folder}/{source}", F.date_trunc("day", lo),
+                             F.date_trunc("day", hi) + F.expr("INTERVAL 1 DAY"))
+    replace_buckets(spark, f"{folder}/{rollup}", build(rows).filter(in_window), list(keys), in_window, bucket)
     spark.range(1).select(F.lit(rollup).alias("rollup"), lo.alias("window_start"), hi.alias("window_end"),
                           now.alias("refreshed_at")).write.mode("append").parquet(f"{folder}/_refresh_log")
 
 
+def build_all_rollups(spark: SparkSession, folder: str, names: Sequence[str] = tuple(rollups.ROLLUPS)) -> None:
+    """Compute stored rollups from the whole of their source tables."""
+    for rollup in names:
+        build, source, keys, _ = rollups.ROLLUPS[rollup]
+        table = tables.read_table(spark, f"{folder}/{source}")
+        replace_buckets(spark, f"{folder}/{rollup}", build(table), list(keys), F.lit(True), keys[0])
+
+
 def refresh_all_rollups(spark: SparkSession, folder: str, now) -> None:
     """Refresh every stored rollup whose source table exists, each with its own window."""
+    now = fixed_instant(spark, to_instant(now))
     for rollup, (_, source, _, _) in rollups.ROLLUPS.items():
-        if exists(spark, f"{folder}/{source}"):
-            refresh_rollup(spark, folder, rollup, to_instant(now))
+        if tables.exists(spark, f"{folder}/{source}"):
+            refresh_rollup(spark, folder, rollup, now)

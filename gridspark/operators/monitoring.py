@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.stats import pearson
-from gridspark.functions.timeutil import local_hour, utc_month
+from gridspark.functions.timeutil import local_day, local_hour, utc_month
+from gridspark.operators.windows import best_window
 
 RECEIPT_KEY = ("ts", "price_area", "model_version")
 
@@ -44,19 +45,62 @@ def latest_predictions(receipts: DataFrame) -> DataFrame:
     return out.select("price_area", "ts", "_r.model_version", "_r.predicted_price", "_r.predicted_at")
 
 
+def version_date(version: Column) -> Column:
+    """Day of a model version; ``YYYY-MM`` counts as the first of the month, other text gives NULL."""
+    return (F.when(version.rlike(r"^\d{4}-\d{2}$"), F.try_to_date(F.concat(version, F.lit("-01")), "yyyy-MM-dd"))
+            .when(version.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(version, "yyyy-MM-dd")))
+
+
+def version_order() -> Column:
+    """Later versions compare greater; of two with the same day the longer text is the later."""
+    return F.struct("version_date", F.length("model_version").alias("length"), "model_version")
+
+
 def latest_model_version(receipts: DataFrame) -> DataFrame:
-    """Newest model version per zone; ``YYYY-MM`` counts as the first of the month."""
-    versions = receipts.select("price_area", "model_version").distinct()
-    v = F.col("model_version")
-    vdate = (F.when(v.rlike(r"^\d{4}-\d{2}$"), F.try_to_date(F.concat(v, F.lit("-01")), "yyyy-MM-dd"))
-             .when(v.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(v, "yyyy-MM-dd")))
-    dated = versions.withColumn("version_date", vdate).filter(F.col("version_date").isNotNull())
-    best = dated.groupBy("price_area").agg(F.max_by(
-        F.struct("model_version", "version_date"),
-        F.struct("version_date", F.length("model_version"), "model_version")).alias("_v"))
+    """Newest model version per zone."""
+    dated = (receipts.select("price_area", "model_version").distinct()
+             .withColumn("version_date", version_date(F.col("model_version"))).filter("version_date is not null"))
+    best = dated.groupBy("price_area").agg(
+        F.max_by(F.struct("model_version", "version_date"), version_order()).alias("_v"))
     return best.select("price_area", "_v.model_version", "_v.version_date")
 
 
+def version_comparison(receipts: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Mean absolute error of every two model versions over exactly the hours both have forecast.
+
+    ``receipts`` has one row per hour, zone and version, so an hour holds only
+    the few versions that were in use then.
+    """
+    actual = hourly.filter(F.col("avg_price").isNotNull()).select(F.col("hour").alias("ts"), "price_area", "avg_price")
+    rows = (receipts.withColumn("version_date", version_date(F.col("model_version")))
+            .filter("version_date is not null and predicted_price is not null").join(actual, ["ts", "price_area"]))
+    rows = rows.select("ts", "price_area", F.struct(
+        version_order().alias("version"), F.abs(F.col("predicted_price") - F.col("avg_price")).alias("error")).alias("f"))
+    hours = rows.groupBy("ts", "price_area").agg(F.sort_array(F.collect_list("f")).alias("f")).filter(F.size("f") > 1)
+    pairs = hours.select("price_area", F.posexplode("f").alias("i", "old"), "f").select(
+        "price_area", "old", F.explode(F.expr("slice(f, i + 2, size(f))")).alias("new"))
+    return pairs.groupBy("price_area", F.col("old.version.model_version").alias("old_version"),
+                         F.col("new.version.model_version").alias("new_version")).agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("old.error").alias("old_mae"), F.avg("new.error").alias("new_mae"))
+
+
+def forecast_window_value(latest: DataFrame, completeness: DataFrame, hourly: DataFrame, cheapest: DataFrame) -> DataFrame:
+    """Real price of the three hours the forecast advised, beside the day's cheapest window and its mean."""
+    day = ["price_area", "local_day"]
+    complete = completeness.filter("complete").select(*day)
+    series = latest.select("price_area", local_day("ts").alias("local_day"), F.col("ts").alias("hour"), "predicted_price")
+    advised = best_window(series.join(complete, day, "left_semi"), "predicted_price").select(
+        *day, "window_start", F.col("window_mean").alias("predicted_price"))
+    prices = hourly.filter(F.col("avg_price").isNotNull()).select(
+        "price_area", local_day("hour").alias("local_day"), "hour", "avg_price")
+    in_window = (F.col("hour") >= F.col("window_start")) & (F.col("hour") < F.col("window_start") + F.expr("INTERVAL 3 HOURS"))
+    out = advised.join(prices, day).groupBy(*day, "window_start", "predicted_price").agg(
+        F.avg(F.when(in_window, F.col("avg_price"))).alias("actual_price"), F.count_if(in_window).alias("_n"),
+        F.avg("avg_price").alias("day_price"))
+    return (out.filter("_n = 3").join(cheapest.select(*day, F.col("avg_price").alias("best_price")), day)
+            .select(*day, "window_start", "predicted_price", "actual_price", "best_price", "day_price"))
+
+
 def forecast_vs_actual(latest: DataFrame, hourly: DataFrame, since: Column) -> DataFrame:
     recent = latest.filter(F.col("ts") >= since)
     h = hourly.select(F.col("hour").alias("_h"), F.col("price_area").alias("_a"), F.col("avg_price").alias("actual_price"))

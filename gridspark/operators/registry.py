@@ -1,7 +1,7 @@
 """Model registry: train and save versioned models, score the next local day.
 
 Layout under a registry folder:
-``models/<zone>/<version>`` saved GBT models, ``registry`` a Parquet table of
+``models/<zone>/<version>-<id>`` saved GBT models, ``registry`` a Parquet table of
 (price_area, model_version, trained_rows, trained_at, means), ``receipts`` the
 insert-only prediction receipts and ``score_runs`` per-run status rows.
 """
@@ -9,6 +9,7 @@ insert-only prediction receipts and ``score_runs`` per-run status rows.
 from __future__ import annotations
 
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -48,7 +49,8 @@ def train_and_register(spark: SparkSession, training: DataFrame, as_of: Column,
         if n == 0:
             return None
         model, means = models.fit_boosted(train, feat.NUMERIC_FEATURES, params)
-        path = f"{folder}/models/{zone}/{version}"
+        # A fresh folder each time: a run that stopped before its registry row was written can be repeated.
+        path = f"{folder}/models/{zone}/{version}-{uuid.uuid4().hex[:12]}"
         model.write().save(path)
         return (zone, version, n, trained_at, json.dumps(means), path)
 
@@ -63,8 +65,12 @@ def train_and_register(spark: SparkSession, training: DataFrame, as_of: Column,
 
 
 def score_day_ahead(spark: SparkSession, hourly: DataFrame, wide: DataFrame, gas_daily: DataFrame,
-                    as_of: Column, folder: str) -> DataFrame:
-    """Score the local day after ``as_of`` per zone, gated on full hour coverage."""
+                    as_of: Column, folder: str, receipts: DataFrame) -> DataFrame:
+    """Score the local day after ``as_of`` per zone, gated on full hour coverage.
+
+    Returns every scored hour.  Only hours without a receipt of the same model
+    version, in ``receipts`` or in the folder, are appended to the folder's receipts.
+    """
     info = spark.range(1).select(F.date_add(local_day(as_of), 1).alias("d"), as_of.alias("t")).first()
     day, predicted_at = info["d"], info["t"]
     start = local_midnight(F.lit(day))
@@ -96,16 +102,16 @@ def score_day_ahead(spark: SparkSession, hourly: DataFrame, wide: DataFrame, gas
         out = out.unionByName(scored.select("price_area", "ts", F.lit(version).alias("model_version"),
                                             F.col("prediction").alias("predicted_price"),
                                             F.lit(predicted_at).alias("predicted_at")))
+    # Written out first: the models run once, and the receipts can be read and appended to.
+    staging = run_folder(spark, "scored-day")
+    out.write.parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging)
     receipts_path = f"{folder}/receipts"
-    new = out
+    key = ["ts", "price_area", "model_version"]
+    known = receipts.select(*key)
     if exists(spark, receipts_path):
-        stored = spark.read.parquet(receipts_path)
-        new = out.join(stored, ["ts", "price_area", "model_version"], "left_anti")
-    # Written out first: reading the receipts again after the append would find nothing new.
-    staging = run_folder(spark, "scored-day")
-    new.write.parquet(staging)
-    staged = spark.read.schema(new.schema).parquet(staging)
-    staged.write.mode("append").parquet(receipts_path)
+        known = known.unionByName(spark.read.parquet(receipts_path).select(*key))
+    staged.join(known, key, "left_anti").write.mode("append").parquet(receipts_path)
     metrics = staged.agg(F.count(F.lit(1)).alias("rows"), F.round(F.avg("predicted_price"), 3).alias("mean"),
                          F.round(F.min("predicted_price"), 3).alias("min"), F.round(F.max("predicted_price"), 3).alias("max"))
     metrics.withColumn("predicted_at", F.lit(predicted_at)).write.mode("append").parquet(f"{folder}/score_metrics")

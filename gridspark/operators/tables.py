@@ -1,22 +1,33 @@
 """Keyed Parquet tables: idempotent upserts partitioned by UTC month.
 
-Parquet has no MERGE, so an upsert rewrites only the partitions a batch
-touches.  It reads the stored rows of those months, merges them with the
-batch by the winning copy's version (greatest ``_version`` wins, the earliest
-``created_at`` is kept), stages the result in the shared work folder, and
-then overwrites the touched partitions with dynamic partition overwrite.
-Because the merge keeps the greatest version, replaying an old batch after a
-restart, or batches in any order, gives the same table.
+Parquet has no MERGE, so an upsert rewrites the months a batch touches: it
+merges their stored rows with the batch (greatest ``_version`` wins, the
+earliest ``created_at`` is kept).  Replaying an old batch after a restart, or
+batches in any order, gives the same table.
+
+A table folder holds
+
+- ``data/write=<id>/<month column>=<month>``: the rows of a month as one write
+  left them; these folders never change;
+- ``current/<number>.json``: which write holds each month, newest number last.
+
+A write becomes visible when its list of months is renamed into place, all
+months at once.  If it stops before that, readers still see the old months and
+the write can simply be run again.  Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridspark.functions.timeutil import to_instant, utc_month
 from gridspark.session import run_folder
 
 
@@ -38,6 +49,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def input_fingerprint(spark: SparkSession, paths: Sequence[str], extra: str = "") -> str:
     """A short tag that changes when any input's size or modification time does."""
     h = hashlib.sha1(extra.encode())
@@ -61,45 +77,99 @@ def merge_versions(df: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
                       F.col("_w._version").alias("_version"))
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None when the folder is missing or holds no data yet."""
-    from pyspark.errors import AnalysisException
-
-    if not exists(spark, path):
+def _current(spark: SparkSession, path: str) -> tuple[int, dict] | None:
+    """Number and content of the newest list of months, or None if nothing was ever written."""
+    lists = [name for name in _names(spark, f"{path}/current") if name.endswith(".json")]
+    if not lists:
         return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+    text = spark.read.text(f"{path}/current/{lists[-1]}", wholetext=True).first()[0]
+    return int(lists[-1].removesuffix(".json")), json.loads(text)
+
+
+def months_of(df: DataFrame, month: Column | str) -> list[str]:
+    """The distinct months of a frame as text; a few hundred at most, however many rows."""
+    column = F.col(month) if isinstance(month, str) else month
+    return sorted(r[0] for r in df.select(column.cast("string").alias("m")).distinct().collect() if r[0])
+
+
+def read_table(spark: SparkSession, path: str, months: Collection[str] | None = None) -> DataFrame | None:
+    """The stored table, or only the given months of it; None if nothing was ever written."""
+    found = _current(spark, path)
+    if found is None:
         return None
+    schema = StructType.fromJson(found[1]["schema"])
+    folders = [f"{path}/data/write={write}/{found[1]['column']}={month}"
+               for month, write in sorted(found[1]["months"].items()) if months is None or month in months]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{path}/data").parquet(*folders).select(*schema.names)
+
+
+def stored_bytes(spark: SparkSession, path: str, months: Collection[str]) -> int:
+    """Size of the given months' files."""
+    _, state = _current(spark, path)
+    total = 0
+    for month in months:
+        fs, folder = _fs(spark, f"{path}/data/write={state['months'][month]}/{state['column']}={month}")
+        total += fs.getContentSummary(folder).getLength()
+    return total
+
+
+def replace_months(spark: SparkSession, path: str, rows: DataFrame, column: str, months: Collection[str]) -> None:
+    """Replace the given months by ``rows``, which hold no others; months without rows disappear."""
+    number, state = _current(spark, path) or (0, {"months": {}})
+    write = "w" + uuid.uuid4().hex
+    kept = {month: by for month, by in state["months"].items() if month not in months}
+    if months:
+        rows.write.partitionBy(column).parquet(f"{path}/data/write={write}")
+        prefix = f"{column}="
+        kept |= {name.removeprefix(prefix): write for name in _names(spark, f"{path}/data/write={write}")
+                 if name.startswith(prefix)}
+    text = json.dumps({"column": column, "schema": rows.schema.jsonValue(), "months": kept})
+    fs, draft = _fs(spark, f"{path}/current/_{write}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    _, final = _fs(spark, f"{path}/current/{number + 1:010d}.json")
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"another writer changed {path} at the same time; run this write again")
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """Month folders that no reader needs any more once jobs started before the last write have ended."""
+    found = _current(spark, path)
+    if found is None:
+        return []
+    used = {f"write={write}/{found[1]['column']}={month}" for month, write in found[1]["months"].items()}
+    every = [f"{write}/{month}" for write in _names(spark, f"{path}/data")
+             for month in _names(spark, f"{path}/data/{write}") if "=" in month]
+    return [f"{path}/data/{folder}" for folder in every if folder not in used]
+
+
+def staged_rows(spark: SparkSession, rows: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Run a plan once, into a folder of the shared work folder; returns its rows and that folder."""
+    folder = run_folder(spark, name)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), folder
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], values: Sequence[str],
-           time_col: str = "ts") -> int:
+           time_col: str = "ts") -> list[str]:
     """Merge a batch (keys, values, created_at, _version) into the table at ``path``.
 
-    Returns the number of touched month partitions.  An empty batch is a no-op.
+    The batch's plan runs once.  Only the stored months it touches are read and
+    rewritten, in files sized by Spark from the bytes of each month.  Returns
+    the touched months; an empty batch changes nothing.
     """
-    batch = batch.withColumn("ts_month", F.trunc(F.to_date(time_col), "month"))
-    months = batch.select("ts_month").distinct()
-    if months.isEmpty():
-        return 0
-    merged_input = batch
-    stored = _read_if_present(spark, path)
-    if stored is not None:
-        # The touched months are few (one per month a batch spans), so they
-        # are broadcast and prune the stored table to those partitions.
-        stored = stored.join(F.broadcast(months), "ts_month", "left_semi")
-        merged_input = stored.unionByName(batch)
-    merged = merge_versions(merged_input, keys, values).withColumn(
-        "ts_month", F.trunc(F.to_date(time_col), "month"))
-    staging = run_folder(spark, "upsert-staging")
-    merged.write.mode("overwrite").partitionBy("ts_month").parquet(staging)
-    staged = spark.read.parquet(staging)
-    n = staged.select("ts_month").distinct().count()
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ts_month").parquet(path))
+    batch, staging = staged_rows(spark, batch.select(*keys, *values, "created_at", "_version"), "upsert-staging")
+    months = months_of(batch, utc_month(time_col))
+    stored = read_table(spark, path, months)
+    if months or stored is None:
+        rows = batch if stored is None else stored.select(*batch.columns).unionByName(batch)
+        merged = merge_versions(rows, keys, values).withColumn("ts_month", utc_month(time_col))
+        replace_months(spark, path, merged.hint("rebalance", "ts_month"), "ts_month", months)
     remove_own_folder(spark, staging)
-    return n
+    return months
 
 
 def scan_table(spark: SparkSession, path: str, start=None, end=None, area: str | None = None,
@@ -108,17 +178,17 @@ def scan_table(spark: SparkSession, path: str, start=None, end=None, area: str |
 
     The time range is also applied to the ``ts_month`` partition column,
     because Spark does not derive partition filters from a filter on ``ts``;
-    only the months that can hold matching rows are listed and read.
+    only the months that can hold matching rows are read.
     """
-    from gridspark.functions.timeutil import to_instant
-
-    df = spark.read.parquet(path)
+    df = read_table(spark, path)
+    if df is None:
+        raise FileNotFoundError(f"no table was ever written to {path}")
     if start is not None:
         lo = to_instant(start)
-        df = df.filter((F.col("ts_month") >= F.trunc(F.to_date(lo), "month")) & (F.col(time_col) >= lo))
+        df = df.filter((F.col("ts_month") >= utc_month(lo)) & (F.col(time_col) >= lo))
     if end is not None:
         hi = to_instant(end)
-        df = df.filter((F.col("ts_month") <= F.trunc(F.to_date(hi), "month")) & (F.col(time_col) < hi))
+        df = df.filter((F.col("ts_month") <= utc_month(hi)) & (F.col(time_col) < hi))
     if area is not None:
         df = df.filter(F.col("price_area") == F.lit(area))
     return df

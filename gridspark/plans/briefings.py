@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridspark.functions.timeutil import local_day
 from gridspark.operators import briefing as b
 from gridspark.operators import monitoring as mon
+from gridspark.operators.tables import read_table
 from gridspark.plans.market import MarketData
 from gridspark.session import run_folder
 
@@ -106,6 +107,6 @@ def briefing_outbox(spark: SparkSession, base: str, first_day=None, last_day=Non
     messages = b.outbox(_evening(m), forecasts, zones, first, last)
     folder = outbox or run_folder(spark, "outbox")
     b.publish_outbox(spark, messages, folder)
-    stored = spark.read.parquet(folder)
+    stored = read_table(spark, folder)
     return stored.filter((F.col("local_day") >= first) & (F.col("local_day") <= last)).select(
         "price_area", "local_day", "kind", "audience", "message")

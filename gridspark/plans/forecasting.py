@@ -249,4 +249,4 @@ def score_day_ahead(spark: SparkSession, base: str, as_of=None, registry: str |
         folder = run_folder(spark, "models")
         reg.train_and_register(spark, _checkpointed_training(m), clock, folder)
     wide, gas = _wide(m), _gas_daily(m)
-    return reg.score_day_ahead(spark, m.prices_hourly, wide, gas, clock, folder)
+    return reg.score_day_ahead(spark, m.prices_hourly, wide, gas, clock, folder, m.prediction_receipts)

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridspark.functions.timeutil import to_instant
-from gridspark.operators import ingest, rollups, tables
+from gridspark.functions.timeutil import GRAIN_CUTOVER, fixed_instant, to_instant, utc_month
+from gridspark.operators import analytics, ingest, rollups, tables
 from gridspark.operators import maintenance as mt
-from gridspark.plans.market import MarketData
+from gridspark.plans.market import KEYED_TABLES, MarketData
 from gridspark.schemas import table_columns
 from gridspark.session import run_folder
 
@@ -60,42 +60,30 @@ def realtime_prices_hourly(spark: SparkSession, base: str, refreshed_at=None, as
     return stored.filter(F.col("hour") < wm).unionByName(live.filter(F.col("hour") >= wm))
 
 
-def _store_spot(spark: SparkSession, m: MarketData, folder: str, cutoff_lo, cutoff_hi) -> None:
-    rows = m.spot_rows.filter(F.col("fetched_at") <= cutoff_hi)
-    if cutoff_lo is not None:
-        rows = rows.filter(F.col("fetched_at") > cutoff_lo)
-    tables.upsert(spark, f"{folder}/spot_prices", ingest.merge_spot_prices(rows, keep_version=True), ["ts", "price_area"],
-                  ["spot_price_dkk_mwh", "price_dkk_kwh"])
+ROLLUP_SOURCES = sorted({source for _, source, *_ in rollups.ROLLUPS.values()})
 
 
 def refresh_rollups(spark: SparkSession, base: str, first=None, second=None, warehouse: str | None = None) -> DataFrame:
-    """Incremental refresh of the stored daily price rollup.
+    """Incremental refresh of the five stored rollups; returns the daily prices afterwards.
 
-    At ``first`` the table and rollup are built from rows fetched by then.
-    At ``second`` the newly fetched rows are upserted and only buckets whose
-    day starts in [second - 3 days, second - 1 hour) are recomputed; older
-    buckets keep their stored values.  Defaults: ``second`` is the data's
-    clock, ``first`` five days earlier.
+    At ``first`` tables and rollups are built from rows fetched by then.  At
+    ``second`` the newly fetched rows are upserted and only buckets inside each
+    rollup's window (for daily prices, days that start in [second - 3 days,
+    second - 1 hour)) are recomputed; older buckets keep their stored values.
+    Defaults: ``second`` is the data's clock, ``first`` five days earlier.
     """
     m = MarketData(spark, base)
-    r2 = _as_of(m, second)
+    r2 = fixed_instant(spark, _as_of(m, second))
     r1 = r2 - F.expr("INTERVAL 5 DAYS") if first is None else to_instant(first)
     folder = warehouse or run_folder(spark, "warehouse")
-    r1_value = spark.range(1).select(r1.alias("t")).first()["t"]
-    r2_value = spark.range(1).select(r2.alias("t")).first()["t"]
-    _store_spot(spark, m, folder, None, F.lit(r1_value))
-    tables_path = f"{folder}/prices_daily"
-    if tables.exists(spark, f"{folder}/spot_prices"):      # nothing may have arrived by the first refresh
-        table = spark.read.parquet(f"{folder}/spot_prices")
-        mt.replace_buckets(spark, tables_path, rollups.prices_daily(table), ["day", "price_area"], None, "day")
-    _store_spot(spark, m, folder, F.lit(r1_value), F.lit(r2_value))
-    if tables.exists(spark, f"{folder}/spot_prices"):
-        mt.refresh_rollup(spark, folder, "prices_daily", F.lit(r2_value))
-    columns = ["day", "price_area", "avg_price", "min_price", "max_price"]
-    if not tables.exists(spark, tables_path):
-        return spark.createDataFrame([], "day date, price_area string, avg_price double, min_price double, "
-                                         "max_price double")
-    return spark.read.parquet(tables_path).select(*columns)
+    fetched = F.col("fetched_at")
+    for name in ROLLUP_SOURCES:
+        m.store(name, folder, fetched <= r1)
+    mt.build_all_rollups(spark, folder)
+    for name in ROLLUP_SOURCES:
+        m.store(name, folder, (fetched > r1) & (fetched <= r2))
+    mt.refresh_all_rollups(spark, folder, r2)
+    return tables.read_table(spark, f"{folder}/prices_daily").drop("bucket_month")
 
 
 def compact_history(spark: SparkSession, base: str, as_of=None, warehouse: str | None = None) -> DataFrame:
@@ -105,11 +93,10 @@ def compact_history(spark: SparkSession, base: str, as_of=None, warehouse: str |
     """
     m = MarketData(spark, base)
     folder = warehouse or run_folder(spark, "warehouse")
+    m.store("private_consumption", folder)
     path = f"{folder}/private_consumption"
-    batch = ingest.merge_consumption(m.consumption_rows, keep_version=True)
-    tables.upsert(spark, path, batch, ingest.CONSUMPTION_KEY, ["consumption_kwh"])
     mt.compact_months(spark, path, _as_of(m, as_of))
-    return spark.read.parquet(path).select(*table_columns("private_consumption"))
+    return tables.read_table(spark, path).select(*table_columns("private_consumption"))
 
 
 def quarantine_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -134,35 +121,104 @@ def quarantine_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_tables(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
-    """Upsert every feed into its keyed table (Parquet partitioned by UTC month).
+    """Upsert every feed into its keyed table and compute the five rollups from them.
 
     Idempotent: rerunning on the same feeds, whole or after a stop, leaves the
-    tables unchanged.  Later jobs read the stored tables with
-    ``MarketData(spark, base, tables=warehouse)`` instead of re-merging feeds.
-    Returns the row count of each stored table.
+    tables unchanged.  Later jobs read what is stored when given the folder as
+    ``tables``, instead of merging the feeds again.
+    Returns the row count of each keyed table.
     """
-    from gridspark.sources import payloads
-
     m = MarketData(spark, base)
     folder = warehouse or run_folder(spark, "warehouse")
-    jobs = [
-        ("spot_prices", ingest.merge_spot_prices(m.spot_rows, keep_version=True), ["ts", "price_area"],
-         ["spot_price_dkk_mwh", "price_dkk_kwh"], "ts"),
-        ("production_forecasts", ingest.merge_production(m.production_rows, keep_version=True), ["ts", "price_area"],
-         ["wind_onshore_mw", "wind_offshore_mw", "solar_mw"], "ts"),
-        ("co2_emissions", ingest.merge_co2(m.co2_rows, keep_version=True), ["ts", "price_area"],
-         ["co2_g_per_kwh"], "ts"),
-        ("private_consumption", ingest.merge_consumption(m.consumption_rows, keep_version=True),
-         ingest.CONSUMPTION_KEY, ["consumption_kwh"], "ts"),
-        ("weather_forecasts", payloads.merge_weather(m.feeds.weather_payloads, keep_version=True), ["ts", "location"],
-         ["wind_speed_100m_ms", "shortwave_radiation_wm2", "temperature_2m_c"], "ts"),
-        ("gas_prices", payloads.merge_gas(m.feeds.gas_fetches, keep_version=True), ["date"], ["close_eur_mwh"], "date"),
-    ]
-    for name, batch, keys, values, time_col in jobs:
-        tables.upsert(spark, f"{folder}/{name}", batch, keys, values, time_col)
+    for name in KEYED_TABLES:
+        m.store(name, folder)
+    mt.build_all_rollups(spark, folder)
     counts = None
-    for name, *_ in jobs:
-        one = spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+    for name in KEYED_TABLES:
+        one = tables.read_table(spark, f"{folder}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def nightly_update(spark: SparkSession, base: str, first=None, second=None, warehouse: str | None = None) -> DataFrame:
+    """Bring stored tables and rollups up to date and count inserted and changed keys per month.
+
+    Tables hold the feed rows fetched by ``first``; rows fetched after it and by
+    ``second`` are upserted, and every rollup bucket with a changed row is
+    recomputed, however old.  A repeated run changes and counts nothing.
+    Defaults: ``second`` is the data's clock, ``first`` five days earlier.
+    """
+    m = MarketData(spark, base)
+    r2 = fixed_instant(spark, _as_of(m, second))
+    r1 = r2 - F.expr("INTERVAL 5 DAYS") if first is None else to_instant(first)
+    folder = warehouse or run_folder(spark, "warehouse")
+    work = run_folder(spark, "changed-keys")
+    fetched = F.col("fetched_at")
+    for name in KEYED_TABLES:
+        if not tables.exists(spark, f"{folder}/{name}"):
+            m.store(name, folder, fetched <= r1)
+    if not tables.exists(spark, f"{folder}/prices_hourly"):
+        mt.build_all_rollups(spark, folder)
+    counts = None
+    for name, (keys, values) in KEYED_TABLES.items():
+        path = f"{folder}/{name}"
+        before = tables.read_table(spark, path)            # its files stay as they are
+        months = m.store(name, folder, (fetched > r1) & (fetched <= r2))
+        changed = mt.changed_keys(before.filter(F.col("ts_month").cast("string").isin(months)),
+                                  tables.read_table(spark, path, months), keys, values)
+        changed.write.parquet(f"{work}/{name}")
+        changed = spark.read.schema(changed.schema).parquet(f"{work}/{name}")
+        for rollup, (_, source, *_) in rollups.ROLLUPS.items():
+            if source == name:
+                mt.refresh_touched(spark, folder, rollup, changed)
+        one = changed.groupBy(F.lit(name).alias("table_name"), utc_month(keys[0]).alias("month")).agg(
+            F.count_if("inserted").alias("inserted"), F.count_if(~F.col("inserted")).alias("changed"))
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
+
+
+def series_gaps(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
+    """Holes in the stored series of prices, production, emissions and consumption."""
+    m = MarketData(spark, base, stored)
+
+    def covered(df: DataFrame, series: str, *measures: str) -> DataFrame:
+        return df.filter(F.coalesce(*measures).isNotNull()).select("ts", F.col(series).cast("string").alias("series"))
+
+    return (mt.series_gaps(covered(m.spot_prices, "price_area", "price_dkk_kwh"), "spot_prices",
+                           mt.FULL_HOUR, GRAIN_CUTOVER)
+            .unionByName(mt.series_gaps(covered(m.production_forecasts, "price_area",
+                                                *KEYED_TABLES["production_forecasts"][1]),
+                                        "production_forecasts", mt.FULL_HOUR))
+            .unionByName(mt.series_gaps(covered(m.co2_emissions, "price_area", "co2_g_per_kwh"),
+                                        "co2_emissions", mt.FIVE_MINUTES))
+            .unionByName(mt.series_gaps(covered(m.private_consumption, "municipality_code",
+                                                "consumption_kwh"), "private_consumption", mt.FULL_HOUR)))
+
+
+def dashboard_series(spark: SparkSession, base: str, as_of=None, stored: str | None = None) -> DataFrame:
+    """Every time-series chart as one stored table of points, computed from stored rollups.
+
+    ``stored`` is a folder kept by ``build_tables``; without it the tables and
+    rollups are stored once in a fresh folder.
+    """
+    if stored is None:
+        stored = run_folder(spark, "warehouse")
+        fresh = MarketData(spark, base)
+        for name in ("production_forecasts", *ROLLUP_SOURCES):
+            fresh.store(name, stored)
+        mt.build_all_rollups(spark, stored)
+    m = MarketData(spark, base, stored)
+    now = _as_of(m, as_of)
+    points = analytics.chart_points({
+        "price": (analytics.daily_price_trend(m.prices_daily), "price_area", "day", "avg_price_7d"),
+        "co2": (analytics.daily_co2_trend(m.co2_daily), "price_area", "day", "avg_co2_7d"),
+        "production": (analytics.production_trend(analytics.daily_wind_solar(m.production_forecasts)), "source", "day",
+                       "mw_7d"),
+        "negative_hours": (analytics.negative_price_hours(m.prices_hourly), "price_area", "month", "negative_hours"),
+        "municipality": (analytics.municipality_monthly(m.consumption_daily_municipality, now), "municipality_code",
+                         "month", "gwh"),
+        "heating": (analytics.monthly_consumption_by_heating(m.consumption_daily_heating, now), "heating_category",
+                    "month", "gwh"),
+    })
+    return tables.staged_rows(spark, points, "dashboard-series")[0]

@@ -14,28 +14,57 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.operators import ingest, rollups
+from gridspark.operators.tables import read_table, upsert
+from gridspark.schemas import table_columns
 from gridspark.sources import payloads
 from gridspark.sources.feeds import Feeds
 
 
+# Keyed table -> its key, time first, and its measures.
+KEYED_TABLES = {
+    "spot_prices": (["ts", "price_area"], ["spot_price_dkk_mwh", "price_dkk_kwh"]),
+    "production_forecasts": (["ts", "price_area"], ["wind_onshore_mw", "wind_offshore_mw", "solar_mw"]),
+    "co2_emissions": (["ts", "price_area"], ["co2_g_per_kwh"]),
+    "private_consumption": (ingest.CONSUMPTION_KEY, ["consumption_kwh"]),
+    "weather_forecasts": (["ts", "location"], ["wind_speed_100m_ms", "shortwave_radiation_wm2", "temperature_2m_c"]),
+    "gas_prices": (["date"], ["close_eur_mwh"]),
+}
+
+
 class MarketData:
     def __init__(self, spark: SparkSession, base: str, tables: str | None = None):
         self.spark = spark
         self.feeds = Feeds(spark, base)
-        # Stored keyed tables of the same data, e.g. kept by build_tables.
+        # Stored keyed tables and rollups of the same data, e.g. kept by build_tables.
         self.tables = tables.rstrip("/") if tables else None
 
     def _stored(self, name: str) -> DataFrame | None:
-        """The stored keyed table ``name`` when a tables folder was given."""
-        if self.tables is None:
-            return None
-        from gridspark.operators.tables import exists
-        from gridspark.schemas import table_columns
-
-        path = f"{self.tables}/{name}"
-        if not exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path).select(*table_columns(name))
+        """The stored keyed table or rollup ``name`` when a tables folder was given."""
+        return None if self.tables is None else read_table(self.spark, f"{self.tables}/{name}")
+
+    def _keyed(self, name: str, merge) -> DataFrame:
+        stored = self._stored(name)
+        return merge() if stored is None else stored.select(*table_columns(name))
+
+    def _rollup(self, name: str) -> DataFrame:
+        """A stored rollup as of its last refresh, else computed from its source table."""
+        stored = self._stored(name)
+        build, source, *_ = rollups.ROLLUPS[name]
+        return build(getattr(self, source)) if stored is None else stored.drop("bucket_month")
+
+    def store(self, name: str, folder: str, arrived: Column | None = None) -> list[str]:
+        """Upsert the feed rows that ``arrived`` (all by default) into a keyed table; returns the touched months."""
+        feed, merge = {
+            "spot_prices": (lambda: self.spot_rows, ingest.merge_spot_prices),
+            "production_forecasts": (lambda: self.production_rows, ingest.merge_production),
+            "co2_emissions": (lambda: self.co2_rows, ingest.merge_co2),
+            "private_consumption": (lambda: self.consumption_rows, ingest.merge_consumption),
+            "weather_forecasts": (lambda: self.feeds.weather_payloads, payloads.merge_weather),
+            "gas_prices": (lambda: self.feeds.gas_fetches, payloads.merge_gas),
+        }[name]
+        keys, values = KEYED_TABLES[name]
+        rows = feed() if arrived is None else feed().filter(arrived)
+        return upsert(self.spark, f"{folder}/{name}", merge(rows, keep_version=True), keys, values, keys[0])
 
     # -- normalised feeds ------------------------------------------------
     @cached_property
@@ -57,28 +86,23 @@ class MarketData:
     # -- keyed tables ------------------------------------------------------
     @cached_property
     def spot_prices(self) -> DataFrame:
-        stored = self._stored("spot_prices")
-        return stored if stored is not None else ingest.merge_spot_prices(self.spot_rows)
+        return self._keyed("spot_prices", lambda: ingest.merge_spot_prices(self.spot_rows))
 
     @cached_property
     def production_forecasts(self) -> DataFrame:
-        stored = self._stored("production_forecasts")
-        return stored if stored is not None else ingest.merge_production(self.production_rows)
+        return self._keyed("production_forecasts", lambda: ingest.merge_production(self.production_rows))
 
     @cached_property
     def co2_emissions(self) -> DataFrame:
-        stored = self._stored("co2_emissions")
-        return stored if stored is not None else ingest.merge_co2(self.co2_rows)
+        return self._keyed("co2_emissions", lambda: ingest.merge_co2(self.co2_rows))
 
     @cached_property
     def private_consumption(self) -> DataFrame:
-        stored = self._stored("private_consumption")
-        return stored if stored is not None else ingest.merge_consumption(self.consumption_rows)
+        return self._keyed("private_consumption", lambda: ingest.merge_consumption(self.consumption_rows))
 
     @cached_property
     def weather_forecasts(self) -> DataFrame:
-        stored = self._stored("weather_forecasts")
-        return stored if stored is not None else payloads.merge_weather(self.feeds.weather_payloads)
+        return self._keyed("weather_forecasts", lambda: payloads.merge_weather(self.feeds.weather_payloads))
 
     @cached_property
     def weather_previous_run(self) -> DataFrame:
@@ -86,8 +110,7 @@ class MarketData:
 
     @cached_property
     def gas_prices(self) -> DataFrame:
-        stored = self._stored("gas_prices")
-        return stored if stored is not None else payloads.merge_gas(self.feeds.gas_fetches)
+        return self._keyed("gas_prices", lambda: payloads.merge_gas(self.feeds.gas_fetches))
 
     @cached_property
     def municipalities(self) -> DataFrame:
@@ -100,7 +123,7 @@ class MarketData:
     # -- rollups -------------------------------------------------------------
     @cached_property
     def prices_hourly(self) -> DataFrame:
-        return rollups.prices_hourly(self.spot_prices)
+        return self._rollup("prices_hourly")
 
     @cached_property
     def hour_price_stats(self) -> DataFrame:
@@ -111,19 +134,19 @@ class MarketData:
 
     @cached_property
     def prices_daily(self) -> DataFrame:
-        return rollups.prices_daily(self.spot_prices)
+        return self._rollup("prices_daily")
 
     @cached_property
     def co2_daily(self) -> DataFrame:
-        return rollups.co2_daily(self.co2_emissions)
+        return self._rollup("co2_daily")
 
     @cached_property
     def consumption_daily_municipality(self) -> DataFrame:
-        return rollups.consumption_daily_municipality(self.private_consumption)
+        return self._rollup("consumption_daily_municipality")
 
     @cached_property
     def consumption_daily_heating(self) -> DataFrame:
-        return rollups.consumption_daily_heating(self.private_consumption)
+        return self._rollup("consumption_daily_heating")
 
     # -- the clock -------------------------------------------------------------
     def clock(self) -> Column:

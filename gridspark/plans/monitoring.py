@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions.timeutil import to_instant
+from gridspark.operators import briefing
 from gridspark.operators import monitoring as mon
 from gridspark.plans.market import MarketData
 
@@ -31,7 +32,7 @@ def prediction_receipt_merge(spark: SparkSession, base: str, overwrite: bool = F
     with that ordering as their version, so replaying the log changes
     nothing.  ``table`` defaults to a fresh folder under the shared work folder.
     """
-    from gridspark.operators.tables import upsert
+    from gridspark.operators.tables import read_table, upsert
     from gridspark.session import run_folder
 
     receipts = MarketData(spark, base).prediction_receipts
@@ -40,7 +41,7 @@ def prediction_receipt_merge(spark: SparkSession, base: str, overwrite: bool = F
         mon.receipt_version(overwrite).alias("_version"))
     folder = table or run_folder(spark, "receipts")
     upsert(spark, folder, batch, list(mon.RECEIPT_KEY), ["predicted_price", "predicted_at"])
-    return spark.read.parquet(folder).select(*mon.RECEIPT_KEY, "predicted_price", "predicted_at")
+    return read_table(spark, folder).select(*mon.RECEIPT_KEY, "predicted_price", "predicted_at")
 
 
 def latest_model_version(spark: SparkSession, base: str) -> DataFrame:
@@ -89,3 +90,17 @@ def worst_misses(spark: SparkSession, base: str) -> DataFrame:
 def vintage_gap(spark: SparkSession, base: str) -> DataFrame:
     m = MarketData(spark, base)
     return mon.vintage_gap(m.weather_forecasts, m.weather_previous_run)
+
+
+def version_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Errors of every two model versions over exactly the hours both have forecast."""
+    m = MarketData(spark, base)
+    return mon.version_comparison(mon.merge_receipts(m.prediction_receipts), m.prices_hourly)
+
+
+def forecast_window_value(spark: SparkSession, base: str) -> DataFrame:
+    """What following the forecast's cheapest three hours really cost, per zone and local day."""
+    m = MarketData(spark, base)
+    latest = _latest(m)
+    cheapest = briefing.cheapest_window(briefing.utc_hour_series(m.spot_prices, m.hour_price_stats))
+    return mon.forecast_window_value(latest, briefing.day_completeness(latest), m.prices_hourly, cheapest)

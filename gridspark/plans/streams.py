@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridspark.operators.tables import read_table
 from gridspark.schemas import table_columns
 from gridspark.session import run_folder
 from gridspark.streaming import ingest as streaming
@@ -13,14 +14,14 @@ def stream_ingest_prices(spark: SparkSession, base: str, warehouse: str | None =
     """Stream both price feeds into the keyed spot price table and its rollups."""
     folder = warehouse or run_folder(spark, "stream-prices")
     streaming.run_price_stream(spark, base, folder)
-    return spark.read.parquet(f"{folder}/spot_prices").select(*table_columns("spot_prices"))
+    return read_table(spark, f"{folder}/spot_prices").select(*table_columns("spot_prices"))
 
 
 def stream_ingest_consumption(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Stream consumption records into the keyed table; return the daily municipality rollup."""
     folder = warehouse or run_folder(spark, "stream-consumption")
     streaming.run_consumption_stream(spark, base, folder)
-    return spark.read.parquet(f"{folder}/consumption_daily_municipality").select(
+    return read_table(spark, f"{folder}/consumption_daily_municipality").select(
         "day", "municipality_code", "consumption_kwh")
 
 

@@ -49,24 +49,33 @@ def _next_month(first: str) -> str:
     return (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1).isoformat()
 
 
+def _records(text: str) -> list[dict]:
+    """The rows of a response; one without a list of records is an error, not an empty month."""
+    records = json.loads(text).get("records")
+    if not isinstance(records, list):
+        raise ValueError("the response has no list of records")
+    return records
+
+
 def fetch_records(url: str, sleep=time.sleep) -> list[dict]:
     """GET one response and return its ``records``, with the retry rules above."""
+    import http.client
     import urllib.error
     import urllib.request
 
     if url.startswith("file://"):
         # A landed response: nothing to retry.
         with open(url[len("file://"):], encoding="utf-8") as fh:
-            return json.load(fh).get("records") or []
+            return _records(fh.read())
     for attempt in range(ATTEMPTS):
         try:
             with urllib.request.urlopen(url, timeout=120) as response:
-                return json.loads(response.read().decode("utf-8")).get("records") or []
+                return _records(response.read().decode("utf-8"))
         except urllib.error.HTTPError as err:
             if err.code != 429 or attempt == ATTEMPTS - 1:
                 raise
             sleep(WAIT_RATE_LIMIT_S)
-        except urllib.error.URLError:
+        except (OSError, http.client.HTTPException):  # refused, reset, timed out or cut short
             if attempt == ATTEMPTS - 1:
                 raise
             sleep(WAIT_NETWORK_S)

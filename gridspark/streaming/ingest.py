@@ -10,11 +10,9 @@ left off.  ``availableNow`` processes everything present and stops.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridspark.functions.timeutil import hour_floor
-from gridspark.operators import ingest, rollups, tables
-from gridspark.operators.maintenance import replace_buckets
+from gridspark.operators import ingest, tables
+from gridspark.operators.maintenance import refresh_touched
 from gridspark.schemas import FEED_SCHEMAS
 
 
@@ -33,12 +31,6 @@ def stream_feed(spark: SparkSession, base: str, name: str, max_files: int | None
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
-def _touched(table: DataFrame, batch: DataFrame, bucket) -> DataFrame:
-    """Stored rows whose bucket a batch touched (semi join on the bucket key)."""
-    keys = batch.select(bucket.alias("_b")).distinct()
-    return table.join(keys, bucket == keys._b, "left_semi")
-
-
 def _run(query_df: DataFrame, handle, checkpoint: str, trigger_once: bool):
     writer = query_df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
@@ -55,17 +47,11 @@ def run_price_stream(spark: SparkSession, base: str, folder: str, trigger_once:
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         merged = ingest.merge_spot_prices(batch, keep_version=True).persist()
-        try:
-            if tables.upsert(spark, f"{folder}/spot_prices", merged, ["ts", "price_area"],
-                             ["spot_price_dkk_mwh", "price_dkk_kwh"]) == 0:
-                return
-            table = spark.read.parquet(f"{folder}/spot_prices")
-            hourly = rollups.prices_hourly(_touched(table, merged, hour_floor("ts")))
-            replace_buckets(spark, f"{folder}/prices_hourly", hourly, ["hour", "price_area"], None, "hour")
-            daily = rollups.prices_daily(_touched(table, merged, F.to_date("ts")))
-            replace_buckets(spark, f"{folder}/prices_daily", daily, ["day", "price_area"], None, "day")
-        finally:
-            merged.unpersist()
+        tables.upsert(spark, f"{folder}/spot_prices", merged, ["ts", "price_area"],
+                      ["spot_price_dkk_mwh", "price_dkk_kwh"])
+        for rollup in ("prices_hourly", "prices_daily"):
+            refresh_touched(spark, folder, rollup, merged)
+        merged.unpersist()
 
     return _run(rows, handle, f"{folder}/_progress/prices", trigger_once)
 
@@ -76,18 +62,9 @@ def run_consumption_stream(spark: SparkSession, base: str, folder: str, trigger_
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         merged = ingest.merge_consumption(batch, keep_version=True).persist()
-        try:
-            if tables.upsert(spark, f"{folder}/private_consumption", merged, ingest.CONSUMPTION_KEY,
-                             ["consumption_kwh"]) == 0:
-                return
-            table = spark.read.parquet(f"{folder}/private_consumption")
-            touched = _touched(table, merged, F.to_date("ts")).persist()
-            replace_buckets(spark, f"{folder}/consumption_daily_municipality",
-                            rollups.consumption_daily_municipality(touched), ["day", "municipality_code"], None, "day")
-            replace_buckets(spark, f"{folder}/consumption_daily_heating",
-                            rollups.consumption_daily_heating(touched), ["day", "heating_category"], None, "day")
-            touched.unpersist()
-        finally:
-            merged.unpersist()
+        tables.upsert(spark, f"{folder}/private_consumption", merged, ingest.CONSUMPTION_KEY, ["consumption_kwh"])
+        for rollup in ("consumption_daily_municipality", "consumption_daily_heating"):
+            refresh_touched(spark, folder, rollup, merged)
+        merged.unpersist()
 
     return _run(rows, handle, f"{folder}/_progress/consumption", trigger_once)

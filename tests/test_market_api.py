@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+from gridspark.operators import tables
 from gridspark.sources import market_api
 
 
@@ -59,6 +60,29 @@ def test_rate_limits_are_retried_then_other_errors_raise(monkeypatch):
     assert waits == [70, 70] and len(calls) == 3
 
 
+def test_a_response_without_records_is_an_error_and_timeouts_are_retried(monkeypatch):
+    import io
+    import urllib.request
+
+    import pytest
+
+    # Made-up answers: a timeout, then a body without records, then a month that really is empty.
+    answers = [TimeoutError(), b'{"error": "busy"}', b'{"records": []}']
+
+    def answer(url, timeout):
+        value = answers.pop(0)
+        if isinstance(value, Exception):
+            raise value
+        return io.BytesIO(value)
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    waits = []
+    with pytest.raises(ValueError, match="records"):
+        market_api.fetch_records("http://example.invalid/x", sleep=waits.append)
+    assert waits == [60]
+    assert market_api.fetch_records("http://example.invalid/x", sleep=waits.append) == []
+
+
 def test_backfill_loads_pending_months_and_records_them(spark):
     import datetime as dt
     import uuid
@@ -78,6 +102,6 @@ def test_backfill_loads_pending_months_and_records_them(spark):
                                  f"{work}/tables", f"{work}/load_runs", first_run_id=100)
     status = {r["month"]: r["status"] for r in ledger.collect()}
     assert status == {dt.date(2025, 9, 1): "ok", dt.date(2025, 10, 1): "failed"}
-    stored = spark.read.parquet(f"{work}/tables/co2_emissions").collect()
+    stored = tables.read_table(spark, f"{work}/tables/co2_emissions").collect()
     assert [(r["price_area"], r["co2_g_per_kwh"]) for r in stored] == [("DK1", 99.0)]   # last record wins
     assert spark.read.parquet(f"{work}/load_runs").count() == 2

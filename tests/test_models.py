@@ -60,11 +60,11 @@ def test_train_score_and_receipts_are_insert_only(spark):
     assert sorted(r["model_version"] for r in trained.collect()) == ["2025-11-20", "2025-11-20"]
     with pytest.raises(ValueError):
         registry.train_and_register(spark, fc._training(m), clock, folder, params={"maxIter": 3})
-    scored = registry.score_day_ahead(spark, m.prices_hourly, fc._wide(m), fc._gas_daily(m), clock, folder)
+    scored = registry.score_day_ahead(spark, m.prices_hourly, fc._wide(m), fc._gas_daily(m), clock, folder, m.prediction_receipts)
     rows = scored.collect()
     assert len(rows) == 48 and all(r["predicted_price"] is not None for r in rows)   # 24 hours, two zones
     status = spark.read.parquet(f"{folder}/score_runs")
     assert status.filter(F.col("status") == "ok").count() == 2
-    again = registry.score_day_ahead(spark, m.prices_hourly, fc._wide(m), fc._gas_daily(m), clock, folder)
+    again = registry.score_day_ahead(spark, m.prices_hourly, fc._wide(m), fc._gas_daily(m), clock, folder, m.prediction_receipts)
     assert again.count() == 0                                   # existing keys are left untouched
     assert spark.read.parquet(f"{folder}/receipts").count() == 48

@@ -18,22 +18,42 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<price_area:string,model_version:string>" in text
 
 
-def test_stored_table_reads_prune_partitions(spark):
+def test_compaction_rewrites_old_months_only(spark):
     import uuid
 
     from pyspark.sql import functions as F
 
-    from gridspark.operators import maintenance
+    from gridspark.operators import maintenance, tables
     from gridspark.session import checkpoint_dir
 
     path = f"{checkpoint_dir(spark)}/c-{uuid.uuid4().hex}"
-    rows = spark.createDataFrame([(1,)], "x int").select(
-        F.to_timestamp(F.lit("2025-01-15 00:00:00")).alias("ts"), F.lit(1).alias("municipality_code"),
-        F.to_date(F.lit("2025-01-01")).alias("ts_month"))
-    rows.write.partitionBy("ts_month").parquet(path)
-    table = spark.read.parquet(path).filter(F.col("ts_month") >= F.lit("2025-01-01").cast("date"))
-    assert "PartitionFilters: [isnotnull(ts_month" in plan(table)
+    rows = spark.sql("""select timestamp'2025-01-15' ts, 1 municipality_code, date'2025-01-01' ts_month
+                        union all select timestamp'2025-05-15', 1, date'2025-05-01'""")
+    tables.replace_months(spark, path, rows, "ts_month", ["2025-01-01", "2025-05-01"])
+    before = set(tables.read_table(spark, path).inputFiles())
     assert maintenance.compact_months(spark, path, F.to_timestamp(F.lit("2025-06-01 00:00:00"))) == 1
+    after = tables.read_table(spark, path)
+    assert {r["ts"].month for r in after.collect()} == {1, 5}
+    assert len(before & set(after.inputFiles())) == 1          # the recent month kept its file
+    assert all("2025-01-01" in folder for folder in tables.superseded_folders(spark, path))
+
+
+def test_questions_are_answered_from_stored_rollups(spark):
+    import uuid
+
+    from gridspark.plans.maintenance import build_tables
+    from gridspark.session import checkpoint_dir
+    from tests.conftest import assert_same_rows
+
+    base, folder = data_dir("sf0.001"), f"{checkpoint_dir(spark)}/roll-{uuid.uuid4().hex}"
+    build_tables(spark, base, folder)
+    for job, rollup in ((dashboard.negative_price_hours, "prices_hourly"), (dashboard.price_heatmap, "prices_hourly"),
+                        (dashboard.daily_price_trend, "prices_daily"), (dashboard.daily_co2_trend, "co2_daily"),
+                        (dashboard.consumption_by_municipality, "consumption_daily_municipality")):
+        stored = job(spark, base, tables=folder)
+        scanned = [path for path in stored.inputFiles() if "load_runs" not in path]   # the ledger is the clock
+        assert scanned and all(f"{folder}/{rollup}/" in path for path in scanned), job.__name__
+        assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in job(spark, base).collect()])
 
 
 def test_no_python_udfs_in_dashboard_and_briefing_jobs(spark):
