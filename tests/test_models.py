@@ -65,6 +65,9 @@ def test_train_score_and_receipts_are_insert_only(spark):
     assert len(rows) == 48 and all(r["predicted_price"] is not None for r in rows)   # 24 hours, two zones
     status = spark.read.parquet(f"{folder}/score_runs")
     assert status.filter(F.col("status") == "ok").count() == 2
+    receipts = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/receipts").collect())
     again = registry.score_day_ahead(spark, m.prices_hourly, fc._wide(m), fc._gas_daily(m), clock, folder, m.prediction_receipts)
-    assert again.count() == 0                                   # existing keys are left untouched
-    assert spark.read.parquet(f"{folder}/receipts").count() == 48
+    assert again.count() == 48
+    # Existing keys are left untouched.
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{folder}/receipts").collect()) == receipts
+    assert len(receipts) == 48
