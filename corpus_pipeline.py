@@ -26,16 +26,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    others = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest doc_id.
+
+    Ids may repeat or be missing, so each row gets a key of its own.  Texts
+    without words are in no group and stay.
+    """
+    keyed = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    kept = (keyed.select("_row", "doc_id").join(groups.select(F.col("doc_id").alias("_row"), "component_id"), "_row")
+            .groupBy("component_id").agg(first).select("first._row"))
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which at least one word in twenty stems from a benchmark item."""
-    found = benchmark_matches(docs, table(spark, folder, "benchmark"))
-    bad = found.where("n_hit > 0 and 20 * n_hit >= n_words").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents of which at least one word in twenty stems from a benchmark item.
+
+    Only the text decides, so rows are told apart by its hash; ids may repeat or
+    be missing.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = benchmark_matches(texts, table(spark, folder, "benchmark"))
+    bad = found.where("n_hit > 0 and 20 * n_hit >= n_words").select(F.col("doc_id").alias("_text")).distinct()
+    return docs.withColumn("_text", F.xxhash64("text")).join(bad, "_text", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
