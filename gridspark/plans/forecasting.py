@@ -62,8 +62,11 @@ def prediction_features(spark: SparkSession, base: str, start=None, end=None) ->
 
 
 def feature_parity(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """Disagreements between training and prediction features, by default over all priced hours."""
     m = MarketData(spark, base)
-    lo, hi = _default_range(m, start, end)
+    hours = m.prices_hourly
+    lo = hours.agg(F.min("hour")).scalar() if start is None else to_instant(start)
+    hi = hours.agg(F.max("hour")).scalar() + F.expr("INTERVAL 1 HOUR") if end is None else to_instant(end)
     wide, gas = _wide(m), _gas_daily(m)
     training = feat.training_features(m.prices_hourly, wide, gas)
     prediction = feat.prediction_features(m.prices_hourly, wide, gas, lo, hi)

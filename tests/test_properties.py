@@ -29,7 +29,14 @@ def test_gas_asof_uses_newest_settlement_at_least_two_days_old(spark):
 
 
 def test_training_and_prediction_features_agree(spark):
-    assert fc.feature_parity(spark, data_dir("sf0.01")).count() == 0
+    """They differ only in hours a week after one without a price: only training leaves those out."""
+    hours = MarketData(spark, data_dir("sf0.01")).prices_hourly
+    last = hours.agg(F.max("hour")).first()[0]
+    blank = {(r["price_area"], r["hour"] + dt.timedelta(hours=168)) for r in hours.where("avg_price is null").collect()}
+    expected = {(area, ts, "*") for area, ts in blank if ts <= last}
+    found = [(r["price_area"], r["ts"], r["feature"]) for r in fc.feature_parity(spark, data_dir("sf0.01")).collect()]
+    assert expected and sorted(found) == sorted(expected)
+    assert all(ts <= last - dt.timedelta(days=7) for _, ts, _ in found)
 
 
 def test_test_month_labels_do_not_reach_their_fold(spark):
