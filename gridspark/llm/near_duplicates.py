@@ -257,8 +257,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
         """Exact counts of shared and all shingles for pairs that may be similar."""
         pairs = pairs.where(F.col("least") <= reach).select("a", "b")
         keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-        ids = leaders.join(keys, "key", "left_semi").select("doc_id").distinct()
-        texts = staged(rows.join(ids, "doc_id", "left_semi").select("text").mapInArrow(releasing(_named), "key long, text string")
+        ids = leaders.join(keys, "key", "left_semi").select(F.col("doc_id").alias("leader")).distinct()
+        texts = staged(rows.join(ids, F.col("doc_id").eqNullSafe(F.col("leader")), "left_semi").select("text").mapInArrow(releasing(_named), "key long, text string")
                        .join(keys, "key", "left_semi").dropDuplicates(["key"]), "compared-texts")
         one = texts.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
         other = texts.select(F.col("key").alias("b"), F.col("text").alias("text_b"))

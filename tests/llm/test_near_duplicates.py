@@ -48,6 +48,15 @@ def test_odd_rows(documents, odd_texts, no_documents):
     assert near_duplicate_groups(no_documents).count() == 0
 
 
+def test_near_copy_without_id_links(spark):
+    """The outer two texts are linked only through the one without an id."""
+    words = sentence(random.Random(11), 60).split()
+    rows = [(1, " ".join(words)), (None, " ".join(words[6:])), (2, " ".join(words[14:]))]
+    expected = groups_by_all_pairs(rows)
+    assert {r[2] for r in expected} == {"1"}
+    assert result(spark.createDataFrame(rows, "doc_id long, text string")) == expected
+
+
 @pytest.mark.parametrize("least", [3, 1_000])
 def test_chains_and_common_passages(spark, monkeypatch, least):
     """Copies of copies, short texts around one common passage, and pairs at the threshold."""
