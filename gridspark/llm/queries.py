@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridspark.llm.contamination import benchmark_matches
 from gridspark.llm.credentials import KINDS as SECRET_KINDS
 from gridspark.llm.credentials import find_credentials
+from gridspark.llm.dataset_manifest import check_rows, digest_of
 from gridspark.llm.licenses import find_licences
 from gridspark.llm.near_duplicates import near_duplicate_groups
 from gridspark.llm.packing import pack_documents
@@ -111,3 +112,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def manifest_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every document against a manifest of all, after one in seven had its length changed."""
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.lit(False))
+    before, now = (digest_of(*map(F.col, ("doc_id", "source", "lang")), length, F.col("text"))
+                   for length in (F.col("n_chars"), F.col("n_chars") + changed.cast("int")))
+    rows = table(spark, folder, "documents").select("doc_id", "lang", before.alias("leaf"), now.alias("present"))
+    return check_rows(rows, "lang", "doc_id").select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
