@@ -11,6 +11,7 @@ from gridspark.llm.contamination import benchmark_matches
 from gridspark.llm.credentials import KINDS as SECRET_KINDS
 from gridspark.llm.credentials import find_credentials
 from gridspark.llm.dataset_manifest import check_rows, digest_of
+from gridspark.llm.fingerprints import similar_fingerprints
 from gridspark.llm.licenses import find_licences
 from gridspark.llm.near_duplicates import near_duplicate_groups
 from gridspark.llm.packing import pack_documents
@@ -20,6 +21,7 @@ from gridspark.llm.token_store import read_token_shards, write_token_shards
 from gridspark.llm.top_k import scaled, top_k_inner_product
 from gridspark.llm.toxicity import score_toxicity, train_toxicity
 from gridspark.llm.web_archive import merge_captures, write_archives
+from gridspark.llm.whitening import whiten, whole_numbers
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -122,3 +124,14 @@ def manifest_checks(spark: SparkSession, folder: str) -> DataFrame:
     rows = table(spark, folder, "documents").select("doc_id", "lang", before.alias("leaf"), now.alias("present"))
     return check_rows(rows, "lang", "doc_id").select(
         "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def documents_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most two bits."""
+    return similar_fingerprints(table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their eight main directions, each scaled to variance one."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))
+    return whiten(vectors).withColumn("deviation", F.col("deviation").cast("long"))
