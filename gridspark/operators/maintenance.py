@@ -154,12 +154,25 @@ def series_gaps(rows: DataFrame, table: str, step: int, cutover=None) -> DataFra
     return out.filter("missing > 0")
 
 
-def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Keys of ``after`` that ``before`` lacks (``inserted``) or holds with other values."""
-    old = before.select(*keys, F.struct(*values).alias("_old"))
-    new = after.select(*keys, F.struct(*values).alias("_new"))
-    return (new.join(old, list(keys), "left").filter(~F.col("_new").eqNullSafe(F.col("_old")))
-            .select(*keys, F.col("_old").isNull().alias("inserted")))
+def keep_values(spark: SparkSession, table: str, earlier: str, arrived: DataFrame, months: Sequence[str],
+                keys: Sequence[str], values: Sequence[str]) -> None:
+    """Store in ``earlier`` what the table holds for the keys of ``arrived``, which lie in ``months``: values, or NULL for a key it lacks.
+
+    A key that is already there keeps its first values, so repeating an update
+    that has changed the table in part doesn't lose what it held before.
+    """
+    held = tables.read_table(spark, table, months)
+    rows = arrived.select(*keys, utc_month(keys[0]).alias("key_month")).join(
+        held.select(*keys, F.struct(*values).alias("held")), list(keys), "left")
+    tables.append_new(spark, earlier, rows, keys)
+
+
+def changed_keys(spark: SparkSession, table: str, earlier: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Keys of ``earlier`` that the table has since gained (``inserted``) or holds with other values."""
+    old = spark.read.parquet(earlier)
+    now = tables.read_table(spark, table, tables.months_of(old, "key_month")).select(*keys, F.struct(*values).alias("now"))
+    return old.join(now, list(keys)).filter(~F.col("now").eqNullSafe(F.col("held"))).select(
+        *keys, F.col("held").isNull().alias("inserted"))
 
 
 def refresh_touched(spark: SparkSession, folder: str, rollup: str, rows: DataFrame) -> None:

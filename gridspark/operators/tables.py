@@ -115,26 +115,34 @@ def stored_bytes(spark: SparkSession, path: str, months: Collection[str]) -> int
     return total
 
 
-def replace_months(spark: SparkSession, path: str, rows: DataFrame, column: str, months: Collection[str]) -> None:
-    """Replace the given months by ``rows``, which hold no others; months without rows disappear."""
-    number, state = _current(spark, path) or (0, {"months": {}})
-    write = "w" + uuid.uuid4().hex
-    kept = {month: by for month, by in state["months"].items() if month not in months}
-    if months:
-        rows.write.partitionBy(column).parquet(f"{path}/data/write={write}")
-        prefix = f"{column}="
-        kept |= {name.removeprefix(prefix): write for name in _names(spark, f"{path}/data/write={write}")
-                 if name.startswith(prefix)}
-    text = json.dumps({"column": column, "schema": rows.schema.jsonValue(), "months": kept})
-    fs, draft = _fs(spark, f"{path}/current/_{write}")
+def _write_months(spark: SparkSession, path: str, rows: DataFrame, column: str) -> dict[str, str]:
+    """Write rows by month, not visible to readers yet; returns each month with the name of this write."""
+    write, prefix = "w" + uuid.uuid4().hex, f"{column}="
+    rows.write.partitionBy(column).parquet(f"{path}/data/write={write}")
+    return {name.removeprefix(prefix): write for name in _names(spark, f"{path}/data/write={write}") if name.startswith(prefix)}
+
+
+def _make_current(spark: SparkSession, path: str, column: str, schema: StructType, months: dict[str, str], number: int) -> None:
+    """Switch readers to a new list of months, all at once."""
+    text = json.dumps({"column": column, "schema": schema.jsonValue(), "months": months})
+    fs, draft = _fs(spark, f"{path}/current/_{uuid.uuid4().hex}")
     out = fs.create(draft, False)
     out.write(bytearray(text.encode()))
     out.close()
-    _, final = _fs(spark, f"{path}/current/{number + 1:010d}.json")
+    _, final = _fs(spark, f"{path}/current/{number:010d}.json")
     if fs.exists(final) or not fs.rename(draft, final):
         raise RuntimeError(f"another writer changed {path} at the same time; run this write again")
 
 
+def replace_months(spark: SparkSession, path: str, rows: DataFrame, column: str, months: Collection[str]) -> None:
+    """Replace the given months by ``rows``, which hold no others; months without rows disappear."""
+    number, state = _current(spark, path) or (0, {"months": {}})
+    kept = {month: by for month, by in state["months"].items() if month not in months}
+    if months:
+        kept |= _write_months(spark, path, rows, column)
+    _make_current(spark, path, column, rows.schema, kept, number + 1)
+
+
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """Month folders that no reader needs any more once jobs started before the last write have ended."""
     found = _current(spark, path)
@@ -155,21 +163,39 @@ def staged_rows(spark: SparkSession, rows: DataFrame, name: str) -> tuple[DataFr
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], values: Sequence[str],
            time_col: str = "ts") -> list[str]:
-    """Merge a batch (keys, values, created_at, _version) into the table at ``path``.
+    """Merge a batch (keys, values, created_at, _version; each key once) into the table at ``path``.
 
-    The batch's plan runs once.  Only the stored months it touches are read and
-    rewritten, in files sized by Spark from the bytes of each month.  Returns
-    the touched months; an empty batch changes nothing.
+    The batch's plan runs once, straight into the table's months.  Only months
+    that already hold rows are read, merged and written again.  Returns the
+    touched months; an empty batch changes nothing.
+    """
+    number, state = _current(spark, path) or (0, None)
+    stored = state["months"] if state else {}
+    rows = batch.select(*keys, *values, "created_at", "_version", utc_month(time_col).alias("ts_month"))
+    fresh = _write_months(spark, path, rows.hint("rebalance", "ts_month"), "ts_month")
+    both = sorted(fresh.keys() & stored.keys())
+    if both:
+        arrived = (spark.read.schema(rows.schema).option("basePath", f"{path}/data")
+                   .parquet(*[f"{path}/data/write={fresh[month]}/ts_month={month}" for month in both]).select(*rows.columns))
+        merged = merge_versions(read_table(spark, path, both).select(*rows.columns).unionByName(arrived), keys, values)
+        merged = merged.withColumn("ts_month", utc_month(time_col))
+        fresh |= _write_months(spark, path, merged.hint("rebalance", "ts_month"), "ts_month")
+    if fresh or state is None:
+        _make_current(spark, path, "ts_month", rows.schema, stored | fresh, number + 1)
+    return sorted(fresh)
+
+
+def append_new(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str], *partitions: str) -> None:
+    """Append the rows whose key isn't stored yet to a Parquet folder.
+
+    Nothing stored is ever rewritten, so a write that stopped anywhere is
+    repeated by running it again.  Expects one writer at a time.
     """
-    batch, staging = staged_rows(spark, batch.select(*keys, *values, "created_at", "_version"), "upsert-staging")
-    months = months_of(batch, utc_month(time_col))
-    stored = read_table(spark, path, months)
-    if months or stored is None:
-        rows = batch if stored is None else stored.select(*batch.columns).unionByName(batch)
-        merged = merge_versions(rows, keys, values).withColumn("ts_month", utc_month(time_col))
-        replace_months(spark, path, merged.hint("rebalance", "ts_month"), "ts_month", months)
-    remove_own_folder(spark, staging)
-    return months
+    rows = rows.dropDuplicates(list(keys))
+    if exists(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path)
+        rows = rows.join(stored.select(*keys), list(keys), "left_anti")
+    rows.write.mode("append").partitionBy(*partitions).parquet(path)
 
 
 def scan_table(spark: SparkSession, path: str, start=None, end=None, area: str | None = None,

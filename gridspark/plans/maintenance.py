@@ -6,11 +6,11 @@ work folder (``spark.checkpoint.dir``) unless a ``warehouse`` folder is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions.timeutil import GRAIN_CUTOVER, fixed_instant, to_instant, utc_month
-from gridspark.operators import analytics, ingest, rollups, tables
+from gridspark.operators import analytics, ingest, rejected, rollups, tables
 from gridspark.operators import maintenance as mt
 from gridspark.plans.market import KEYED_TABLES, MarketData
 from gridspark.schemas import table_columns
@@ -60,6 +60,20 @@ def realtime_prices_hourly(spark: SparkSession, base: str, refreshed_at=None, as
     return stored.filter(F.col("hour") < wm).unionByName(live.filter(F.col("hour") >= wm))
 
 
+def _two_instants(spark: SparkSession, base: str, first, second) -> tuple[Column, Column]:
+    """The last run and this one, as literals; by default the data's clock and five days earlier."""
+    r2 = fixed_instant(spark, _as_of(MarketData(spark, base), second))
+    return fixed_instant(spark, r2 - F.expr("INTERVAL 5 DAYS") if first is None else to_instant(first)), r2
+
+
+def _fetched(after: Column | None, until: Column):
+    """Keeps feed rows fetched after one instant and up to another."""
+    def keep(rows: DataFrame) -> DataFrame:
+        rows = rows.filter(F.col("fetched_at") <= until)
+        return rows if after is None else rows.filter(F.col("fetched_at") > after)
+    return keep
+
+
 ROLLUP_SOURCES = sorted({source for _, source, *_ in rollups.ROLLUPS.values()})
 
 
@@ -72,16 +86,13 @@ def refresh_rollups(spark: SparkSession, base: str, first=None, second=None, war
     second - 1 hour)) are recomputed; older buckets keep their stored values.
     Defaults: ``second`` is the data's clock, ``first`` five days earlier.
     """
-    m = MarketData(spark, base)
-    r2 = fixed_instant(spark, _as_of(m, second))
-    r1 = r2 - F.expr("INTERVAL 5 DAYS") if first is None else to_instant(first)
+    r1, r2 = _two_instants(spark, base, first, second)
     folder = warehouse or run_folder(spark, "warehouse")
-    fetched = F.col("fetched_at")
     for name in ROLLUP_SOURCES:
-        m.store(name, folder, fetched <= r1)
+        MarketData(spark, base, keep=_fetched(None, r1)).store(name, folder)
     mt.build_all_rollups(spark, folder)
     for name in ROLLUP_SOURCES:
-        m.store(name, folder, (fetched > r1) & (fetched <= r2))
+        MarketData(spark, base, keep=_fetched(r1, r2)).store(name, folder)
     mt.refresh_all_rollups(spark, folder, r2)
     return tables.read_table(spark, f"{folder}/prices_daily").drop("bucket_month")
 
@@ -99,6 +110,17 @@ def compact_history(spark: SparkSession, base: str, as_of=None, warehouse: str |
     return tables.read_table(spark, path).select(*table_columns("private_consumption"))
 
 
+def rejected_records(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Every feed record that the ingest rules reject, stored once with its reason and content.
+
+    The table is kept in ``warehouse``, where the ingest jobs add to it too.
+    """
+    m = MarketData(spark, base)
+    path = f"{warehouse or run_folder(spark, 'warehouse')}/rejected_records"
+    rejected.store_rejected(spark, path, {feed: m.feeds.read(feed) for feed in rejected.FEED_KEYS})
+    return rejected.read_rejected(spark, path)
+
+
 def quarantine_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows the ingest rules held back, per feed, load and reason.
 
@@ -145,36 +167,37 @@ def nightly_update(spark: SparkSession, base: str, first=None, second=None, ware
     """Bring stored tables and rollups up to date and count inserted and changed keys per month.
 
     Tables hold the feed rows fetched by ``first``; rows fetched after it and by
-    ``second`` are upserted, and every rollup bucket with a changed row is
-    recomputed, however old.  A repeated run changes and counts nothing.
+    ``second`` are upserted, and every rollup bucket that one of them falls into
+    is recomputed, however old.  Counts compare with the tables as they were at
+    ``first``: what a key held then is stored before its table changes.  So a run
+    that stopped anywhere can be repeated, also with a later ``second``, and
+    leaves the same tables, rollups and counts as one that didn't stop.
     Defaults: ``second`` is the data's clock, ``first`` five days earlier.
     """
-    m = MarketData(spark, base)
-    r2 = fixed_instant(spark, _as_of(m, second))
-    r1 = r2 - F.expr("INTERVAL 5 DAYS") if first is None else to_instant(first)
+    r1, r2 = _two_instants(spark, base, first, second)
     folder = warehouse or run_folder(spark, "warehouse")
-    work = run_folder(spark, "changed-keys")
-    fetched = F.col("fetched_at")
+    before, after = (MarketData(spark, base, keep=keep) for keep in (_fetched(None, r1), _fetched(r1, r2)))
     for name in KEYED_TABLES:
-        if not tables.exists(spark, f"{folder}/{name}"):
-            m.store(name, folder, fetched <= r1)
-    if not tables.exists(spark, f"{folder}/prices_hourly"):
-        mt.build_all_rollups(spark, folder)
-    counts = None
+        if tables.read_table(spark, f"{folder}/{name}") is None:
+            before.store(name, folder)
+    mt.build_all_rollups(spark, folder, [name for name in rollups.ROLLUPS if tables.read_table(spark, f"{folder}/{name}") is None])
+    since = spark.range(1).select(F.date_format(r1, "yyyyMMdd'T'HHmmss.SSSSSS")).first()[0]
+    counts = spark.createDataFrame([], "table_name string, month date, inserted long, changed long")
     for name, (keys, values) in KEYED_TABLES.items():
-        path = f"{folder}/{name}"
-        before = tables.read_table(spark, path)            # its files stay as they are
-        months = m.store(name, folder, (fetched > r1) & (fetched <= r2))
-        changed = mt.changed_keys(before.filter(F.col("ts_month").cast("string").isin(months)),
-                                  tables.read_table(spark, path, months), keys, values)
-        changed.write.parquet(f"{work}/{name}")
-        changed = spark.read.schema(changed.schema).parquet(f"{work}/{name}")
-        for rollup, (_, source, *_) in rollups.ROLLUPS.items():
-            if source == name:
-                mt.refresh_touched(spark, folder, rollup, changed)
-        one = changed.groupBy(F.lit(name).alias("table_name"), utc_month(keys[0]).alias("month")).agg(
-            F.count_if("inserted").alias("inserted"), F.count_if(~F.col("inserted")).alias("changed"))
-        counts = one if counts is None else counts.unionByName(one)
+        path, earlier = f"{folder}/{name}", f"{folder}/values_before/{since}/{name}"
+        arrived, staging = tables.staged_rows(spark, after.batch(name), "arrived")
+        months = tables.months_of(arrived, utc_month(keys[0]))
+        if months:
+            mt.keep_values(spark, path, earlier, arrived, months, keys, values)
+        after.store(name, folder, arrived)
+        if months:
+            for rollup, (_, source, *_) in rollups.ROLLUPS.items():
+                if source == name:
+                    mt.refresh_touched(spark, folder, rollup, arrived)
+            counts = counts.unionByName(mt.changed_keys(spark, path, earlier, keys, values).groupBy(
+                F.lit(name).alias("table_name"), utc_month(keys[0]).alias("month")).agg(
+                F.count_if("inserted").alias("inserted"), F.count_if(~F.col("inserted")).alias("changed")))
+        tables.remove_own_folder(spark, staging)
     return counts
 
 

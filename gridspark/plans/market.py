@@ -8,12 +8,14 @@ plan once per instance so a job that reads a table twice shares one plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.operators import ingest, rollups
+from gridspark.operators.rejected import store_rejected
 from gridspark.operators.tables import read_table, upsert
 from gridspark.schemas import table_columns
 from gridspark.sources import payloads
@@ -31,10 +33,22 @@ KEYED_TABLES = {
 }
 
 
+# Keyed table -> the feeds whose rejected records are kept beside it.
+CHECKED_FEEDS = {
+    "spot_prices": ["spot_price_feed", "day_ahead_price_feed"],
+    "production_forecasts": ["production_forecast_feed"],
+    "co2_emissions": ["co2_feed"],
+    "private_consumption": ["consumption_feed"],
+}
+
+
 class MarketData:
-    def __init__(self, spark: SparkSession, base: str, tables: str | None = None):
+    """``keep`` limits every feed to some of its rows, such as those of certain loads."""
+
+    def __init__(self, spark: SparkSession, base: str, tables: str | None = None,
+                 keep: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
-        self.feeds = Feeds(spark, base)
+        self.feeds = Feeds(spark, base, keep)
         # Stored keyed tables and rollups of the same data, e.g. kept by build_tables.
         self.tables = tables.rstrip("/") if tables else None
 
@@ -52,8 +66,8 @@ class MarketData:
         build, source, *_ = rollups.ROLLUPS[name]
         return build(getattr(self, source)) if stored is None else stored.drop("bucket_month")
 
-    def store(self, name: str, folder: str, arrived: Column | None = None) -> list[str]:
-        """Upsert the feed rows that ``arrived`` (all by default) into a keyed table; returns the touched months."""
+    def batch(self, name: str) -> DataFrame:
+        """A keyed table merged from the feeds, with each row's version."""
         feed, merge = {
             "spot_prices": (lambda: self.spot_rows, ingest.merge_spot_prices),
             "production_forecasts": (lambda: self.production_rows, ingest.merge_production),
@@ -62,9 +76,17 @@ class MarketData:
             "weather_forecasts": (lambda: self.feeds.weather_payloads, payloads.merge_weather),
             "gas_prices": (lambda: self.feeds.gas_fetches, payloads.merge_gas),
         }[name]
+        return merge(feed(), keep_version=True)
+
+    def store(self, name: str, folder: str, batch: DataFrame | None = None) -> list[str]:
+        """Upsert the feeds into a keyed table and keep their rejected records; returns the touched months.
+
+        ``batch`` is the table merged from the feeds, if that has been written before.
+        """
         keys, values = KEYED_TABLES[name]
-        rows = feed() if arrived is None else feed().filter(arrived)
-        return upsert(self.spark, f"{folder}/{name}", merge(rows, keep_version=True), keys, values, keys[0])
+        if name in CHECKED_FEEDS:
+            store_rejected(self.spark, f"{folder}/rejected_records", {feed: self.feeds.read(feed) for feed in CHECKED_FEEDS[name]})
+        return upsert(self.spark, f"{folder}/{name}", self.batch(name) if batch is None else batch, keys, values, keys[0])
 
     # -- normalised feeds ------------------------------------------------
     @cached_property

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridspark.schemas import FEED_SCHEMAS
@@ -13,14 +15,17 @@ class Feeds:
 
     ``Feeds(spark, base)`` reads ``{base}/{name}.parquet`` for each feed with
     its declared schema, so filters and column selection reach the scan.
+    ``keep`` is applied to every feed that arrives in fetches.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, keep: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = prepare(spark)
+        self.keep = keep
         self.base = base.rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{self.base}/{name}.parquet")
+        rows = self.spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{self.base}/{name}.parquet")
+        return self.keep(rows) if self.keep and "fetched_at" in rows.columns else rows
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}.parquet"

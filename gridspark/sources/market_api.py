@@ -122,6 +122,51 @@ class MarketFeedDataSource(DataSource):
         return MarketFeedReader(self.options, schema)
 
 
+class LoadPartition(InputPartition):
+    def __init__(self, run_id: int, dataset: str, month: str):
+        super().__init__((run_id, dataset, month))
+        self.run_id, self.dataset, self.month = run_id, dataset, month
+
+
+class MarketLoadsReader(DataSourceReader):
+    def __init__(self, options: dict):
+        self.options = options
+
+    def partitions(self):
+        return [LoadPartition(*load) for load in json.loads(self.options["loads"])]
+
+    def read(self, partition: LoadPartition):
+        url = self.options["url"].format(dataset=partition.dataset, start=partition.month, end=_next_month(partition.month),
+                                         area=self.options.get("area", ""))
+        try:
+            records = fetch_records(url)
+        except Exception as err:  # reported as a row, so that the other months go on
+            yield partition.run_id, partition.dataset, 0, None, f"{type(err).__name__}: {err}"
+            return
+        yield partition.run_id, partition.dataset, 0, None, None
+        for position, record in enumerate(records, start=1):
+            yield partition.run_id, partition.dataset, position, json.dumps(record), None
+
+
+class MarketLoadsDataSource(DataSource):
+    """``format("marketloads")``: months of several feeds at once, a failed month being a row and not an error.
+
+    Option ``loads`` is a JSON list of [run_id, feed name, first day of the
+    month]; ``url`` is the template.  Each load gives a row with ``record_no`` 0,
+    whose ``error`` is NULL if the month was fetched, and then its records as JSON.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "marketloads"
+
+    def schema(self) -> str:
+        return "run_id BIGINT, dataset STRING, record_no INT, record STRING, error STRING"
+
+    def reader(self, schema):
+        return MarketLoadsReader(self.options)
+
+
 def as_feed_load(records, load_id: int, fetched_at):
     """API rows shaped as a feed load: lineage columns first, then the payload."""
     from pyspark.sql import functions as F
@@ -132,7 +177,7 @@ def as_feed_load(records, load_id: int, fetched_at):
 
 
 def register(spark) -> None:
-    """Make ``spark.read.format("marketfeed")`` available in this session.
+    """Make the formats ``marketfeed`` and ``marketloads`` available in this session.
 
     The reader classes are shipped to the Python workers by value, so the
     workers need no installed copy of this package.
@@ -143,3 +188,4 @@ def register(spark) -> None:
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(MarketFeedDataSource)
+    spark.dataSource.register(MarketLoadsDataSource)

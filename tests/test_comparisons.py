@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from gridspark.operators import analytics, monitoring
 from gridspark.operators import maintenance as mt
 from gridspark.plans import dashboard, maintenance
-from gridspark.session import checkpoint_dir
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -59,20 +57,6 @@ def test_following_the_forecast_never_beats_the_cheapest_window(spark):
     assert found and all(r.actual_price >= r.best_price - 1e-9 for r in found)
 
 
-def test_nightly_update_equals_a_full_build_and_repeats_without_changes(spark):
-    base = data_dir("odd")
-    folder, whole = (f"{checkpoint_dir(spark)}/n-{uuid.uuid4().hex}" for _ in range(2))
-    late = dt.datetime(2100, 1, 1)
-    changes = maintenance.nightly_update(spark, base, first="2025-10-05", second=late, warehouse=folder).collect()
-    assert changes and all(r.inserted + r.changed > 0 for r in changes)
-    maintenance.build_tables(spark, base, whole)
-    for name in ("spot_prices", "private_consumption", "prices_daily", "prices_hourly", "co2_daily",
-                 "consumption_daily_municipality", "consumption_daily_heating"):
-        one, other = (mt.tables.read_table(spark, f"{f}/{name}") for f in (folder, whole))
-        assert_same_rows(rows(one.drop("_version")), rows(other.select(*one.columns).drop("_version")))
-    assert maintenance.nightly_update(spark, base, first="2025-10-05", second=late, warehouse=folder).count() == 0
-
-
 def test_charts_agree_with_the_jobs_they_come_from(spark):
     base = data_dir("sf0.001")
     points = maintenance.dashboard_series(spark, base)

@@ -87,21 +87,32 @@ def test_backfill_loads_pending_months_and_records_them(spark):
     import datetime as dt
     import uuid
 
-    from gridspark.operators.loading import load_pending_months
+    from gridspark.plans.loading import load_pending_months
     from gridspark.session import checkpoint_dir
 
     folder = tempfile.mkdtemp(prefix="api-")
-    # Made-up API response for one month; the other pending month has no response file.
-    with open(os.path.join(folder, "co2_feed-2025-09-01.json"), "w") as fh:
-        json.dump({"records": [{"Minutes5UTC": "2025-09-30T23:55:00", "PriceArea": "DK1", "CO2Emission": 101.5},
-                               {"Minutes5UTC": "2025-09-30T23:55:00", "PriceArea": "DK1", "CO2Emission": 99.0}]}, fh)
-    pending = spark.createDataFrame([("co2", dt.date(2025, 9, 1)), ("co2", dt.date(2025, 10, 1))],
+    # Made-up API responses: a month of emissions, an empty month of prices, and one that is no valid response.
+    responses = {
+        "co2_feed-2025-09-01": {"records": [{"Minutes5UTC": "2025-09-30T23:55:00", "PriceArea": "DK1", "CO2Emission": 101.5},
+                                            {"Minutes5UTC": "2025-09-30T23:55:00", "PriceArea": "DK1", "CO2Emission": 99},
+                                            {"Minutes5UTC": "2025-09-30T23:50:00", "PriceArea": None, "CO2Emission": 1.5}]},
+        "day_ahead_price_feed-2025-11-01": {"records": []},
+        "consumption_feed-2025-09-01": {"error": "busy"},
+    }
+    for name, body in responses.items():
+        with open(os.path.join(folder, f"{name}.json"), "w") as fh:
+            json.dump(body, fh)
+    september, october, november = (dt.date(2025, m, 1) for m in (9, 10, 11))
+    pending = spark.createDataFrame([("co2", september), ("co2", october), ("day_ahead", november), ("consumption", september)],
                                     "dataset string, month date")
     work = f"{checkpoint_dir(spark)}/bf-{uuid.uuid4().hex}"
-    ledger = load_pending_months(spark, pending, f"file://{folder}/{{dataset}}-{{start}}.json",
-                                 f"{work}/tables", f"{work}/load_runs", first_run_id=100)
-    status = {r["month"]: r["status"] for r in ledger.collect()}
-    assert status == {dt.date(2025, 9, 1): "ok", dt.date(2025, 10, 1): "failed"}
-    stored = tables.read_table(spark, f"{work}/tables/co2_emissions").collect()
+    outcomes = load_pending_months(spark, pending, f"file://{folder}/{{dataset}}-{{start}}.json", work, first_run_id=100)
+    found = {(r["dataset"], r["month"]): (r["status"], r["records"], r["valid"]) for r in outcomes.collect()}
+    assert found == {("co2", september): ("ok", 3, 2), ("co2", october): ("failed", 0, 0),
+                     ("day_ahead", november): ("ok", 0, 0), ("consumption", september): ("failed", 0, 0)}
+    stored = tables.read_table(spark, f"{work}/co2_emissions").collect()
     assert [(r["price_area"], r["co2_g_per_kwh"]) for r in stored] == [("DK1", 99.0)]   # last record wins
-    assert spark.read.parquet(f"{work}/load_runs").count() == 2
+    assert spark.read.parquet(f"{work}/load_outcomes").count() == 4
+    rejected = spark.read.parquet(f"{work}/rejected_records").collect()
+    assert [(r["load_id"], r["record_no"], r["reason"], json.loads(r["record"])["CO2Emission"]) for r in rejected] == [
+        (100, 3, "missing_key", 1.5)]
