@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridspark.functions.timeutil import fixed_instant, hour_floor, to_instant, utc_day, utc_month
 from gridspark.operators import rollups, tables
+from gridspark.session import side_by_side
 
 # Each dataset's month range: first month and, when the feed has ended, last
 # month (inclusive).  All ranges also stop at the month of the clock.
@@ -190,8 +192,8 @@ def merged_as_of(rows: DataFrame, cutoff: Column, merge) -> DataFrame:
     return merge(rows.filter(F.col("fetched_at") <= cutoff))
 
 
-def refresh_rollup(spark: SparkSession, folder: str, rollup: str, now: Column) -> None:
-    """Recompute one stored rollup's buckets inside its look-back window and log it."""
+def refresh_rollup(spark: SparkSession, folder: str, rollup: str, now: Column) -> DataFrame:
+    """Recompute one stored rollup's buckets inside its look-back window; returns a log entry."""
     build, source, keys, lookback = rollups.ROLLUPS[rollup]
     bucket = keys[0]
     lo, hi = now - F.expr(f"INTERVAL {lookback}"), now - F.expr("INTERVAL 1 HOUR")
@@ -201,21 +203,25 @@ def refresh_rollup(spark: SparkSession, folder: str, rollup: str, now: Column) -
     rows = tables.scan_table(spark, f"{folder}/{source}", F.date_trunc("day", lo),
                              F.date_trunc("day", hi) + F.expr("INTERVAL 1 DAY"))
     replace_buckets(spark, f"{folder}/{rollup}", build(rows).filter(in_window), list(keys), in_window, bucket)
-    spark.range(1).select(F.lit(rollup).alias("rollup"), lo.alias("window_start"), hi.alias("window_end"),
-                          now.alias("refreshed_at")).write.mode("append").parquet(f"{folder}/_refresh_log")
+    return spark.range(1).select(F.lit(rollup).alias("rollup"), lo.alias("window_start"), hi.alias("window_end"),
+                                 now.alias("refreshed_at"))
 
 
 def build_all_rollups(spark: SparkSession, folder: str, names: Sequence[str] = tuple(rollups.ROLLUPS)) -> None:
     """Compute stored rollups from the whole of their source tables."""
-    for rollup in names:
+    def build_one(rollup: str) -> None:
         build, source, keys, _ = rollups.ROLLUPS[rollup]
         table = tables.read_table(spark, f"{folder}/{source}")
         replace_buckets(spark, f"{folder}/{rollup}", build(table), list(keys), F.lit(True), keys[0])
 
+    side_by_side(spark, [partial(build_one, rollup) for rollup in names])
+
 
 def refresh_all_rollups(spark: SparkSession, folder: str, now) -> None:
     """Refresh every stored rollup whose source table exists, each with its own window."""
     now = fixed_instant(spark, to_instant(now))
-    for rollup, (_, source, _, _) in rollups.ROLLUPS.items():
-        if tables.exists(spark, f"{folder}/{source}"):
-            refresh_rollup(spark, folder, rollup, now)
+    entries = side_by_side(spark, [partial(refresh_rollup, spark, folder, rollup, now)
+                                   for rollup, (_, source, *_) in rollups.ROLLUPS.items()
+                                   if tables.exists(spark, f"{folder}/{source}")])
+    if entries:
+        reduce(DataFrame.unionByName, entries).coalesce(1).write.mode("append").parquet(f"{folder}/_refresh_log")

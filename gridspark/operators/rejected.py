@@ -20,7 +20,6 @@ FEED_KEYS = {
     "consumption_feed": ("consumption", "TimeUTC", ["MunicipalityCode", "HousingCategory", "HeatingCategory"]),
 }
 LINEAGE = ["load_id", "record_no", "fetched_at"]
-RECORD_KEY = ["dataset", "load_id", "record_no"]
 
 
 def with_reason(feed: str, rows: DataFrame) -> DataFrame:
@@ -41,29 +40,24 @@ def with_reason(feed: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
-def rejected_records(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Rejected records of the given raw feeds: dataset, load_id, record_no, fetched_at, reason, record.
+def rejected_records(feed: str, rows: DataFrame) -> DataFrame:
+    """Rejected records of a raw feed: load_id, record_no, fetched_at, reason, record.
 
     ``record`` is the payload as JSON with its NULLs, so that ``from_json`` with
     the feed's schema gives back every field as it came.
     """
-    parts = []
-    for feed, rows in feeds.items():
-        payload = F.struct(*[c for c in rows.columns if c not in LINEAGE])
-        parts.append(with_reason(feed, rows).where("reason is not null").select(
-            F.lit(FEED_KEYS[feed][0]).alias("dataset"), *LINEAGE, "reason",
-            F.to_json(payload, {"ignoreNullFields": "false"}).alias("record")))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    return found
+    payload = F.struct(*[c for c in rows.columns if c not in LINEAGE])
+    return with_reason(feed, rows).where("reason is not null").select(
+        *LINEAGE, "reason", F.to_json(payload, {"ignoreNullFields": "false"}).alias("record"))
 
 
 def store_rejected(spark: SparkSession, path: str, feeds: Mapping[str, DataFrame]) -> None:
     """Add rejected records to the table at ``path``, each once, however often its load is repeated."""
-    append_new(spark, path, rejected_records(feeds), RECORD_KEY, "dataset")
+    for feed, rows in feeds.items():
+        # A folder for each dataset, so that several feeds can be stored at once.
+        append_new(spark, f"{path}/dataset={FEED_KEYS[feed][0]}", rejected_records(feed, rows), ["load_id", "record_no"])
 
 
 def read_rejected(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("dataset string, load_id long, record_no int, fetched_at timestamp, reason string, record string"
-                             ).parquet(path)
+    schema = "dataset string, load_id long, record_no int, fetched_at timestamp, reason string, record string"
+    return spark.read.schema(schema).parquet(path).select(*[field.split()[0] for field in schema.split(", ")])

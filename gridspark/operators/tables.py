@@ -185,7 +185,7 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]
     return sorted(fresh)
 
 
-def append_new(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str], *partitions: str) -> None:
+def append_new(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key isn't stored yet to a Parquet folder.
 
     Nothing stored is ever rewritten, so a write that stopped anywhere is
@@ -195,7 +195,7 @@ def append_new(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[s
     if exists(spark, path):
         stored = spark.read.schema(rows.schema).parquet(path)
         rows = rows.join(stored.select(*keys), list(keys), "left_anti")
-    rows.write.mode("append").partitionBy(*partitions).parquet(path)
+    rows.write.mode("append").parquet(path)
 
 
 def scan_table(spark: SparkSession, path: str, start=None, end=None, area: str | None = None,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 from collections.abc import Callable
 
-_MODULES = ["dashboard", "briefings", "forecasting", "monitoring", "maintenance", "streams"]
+_MODULES = ["dashboard", "briefings", "forecasting", "loading", "monitoring", "maintenance", "streams"]
 
 
 def _collect() -> dict[str, Callable]:

@@ -22,6 +22,8 @@ from gridspark.schemas import FEED_SCHEMAS
 from gridspark.session import run_folder
 from gridspark.sources import market_api
 
+__all__ = ["backfill_run"]
+
 OUTCOMES = ("dataset string, month date, run_id long, status string, records long, valid long, message string, "
             "as_of timestamp, recorded_at timestamp")
 
@@ -34,8 +36,7 @@ def store_loads(spark: SparkSession, base: str, loads: DataFrame, folder: str) -
     """
     fetched = loads.filter("status = 'ok'").select(F.col("run_id").alias("load_id"))
     m = MarketData(spark, base, keep=lambda rows: rows.join(fetched, "load_id", "left_semi"))
-    for name in CHECKED_FEEDS:
-        m.store(name, folder)
+    m.store_all(CHECKED_FEEDS, folder)
     counts = None
     for feed in FEED_KEYS:
         one = with_reason(feed, m.feeds.read(feed)).groupBy(F.col("load_id").alias("run_id")).agg(
@@ -65,15 +66,14 @@ def backfill_run(spark: SparkSession, base: str, as_of=None, warehouse: str | No
     earliest load started after ``as_of``; a month without one has failed.
     Tables are first built from what had been fetched by ``as_of``, if they
     don't exist.  Outcomes are appended to ``load_outcomes`` beside them.
-    Default: one day before the data's clock.
+    Default: five days before the data's clock.
     """
     m = MarketData(spark, base)
-    now = fixed_instant(spark, m.clock() - F.expr("INTERVAL 1 DAY") if as_of is None else to_instant(as_of))
+    now = fixed_instant(spark, m.clock() - F.expr("INTERVAL 5 DAYS") if as_of is None else to_instant(as_of))
     folder = warehouse or run_folder(spark, "warehouse")
     ledger = f"{folder}/load_outcomes"
-    for name in CHECKED_FEEDS:
-        if tables.read_table(spark, f"{folder}/{name}") is None:
-            MarketData(spark, base, keep=lambda rows: rows.filter(F.col("fetched_at") <= now)).store(name, folder)
+    before = MarketData(spark, base, keep=lambda rows: rows.filter(F.col("fetched_at") <= now))
+    before.store_all([name for name in CHECKED_FEEDS if tables.read_table(spark, f"{folder}/{name}") is None], folder)
 
     runs = m.feeds.load_runs.filter(F.col("started_at") > now)
     answer = F.struct("run_id", "status", "message")

@@ -6,6 +6,8 @@ work folder (``spark.checkpoint.dir``) unless a ``warehouse`` folder is given.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from gridspark.operators import analytics, ingest, rejected, rollups, tables
 from gridspark.operators import maintenance as mt
 from gridspark.plans.market import KEYED_TABLES, MarketData
 from gridspark.schemas import table_columns
-from gridspark.session import run_folder
+from gridspark.session import run_folder, side_by_side
 
 
 def _as_of(m: MarketData, as_of):
@@ -88,11 +90,9 @@ def refresh_rollups(spark: SparkSession, base: str, first=None, second=None, war
     """
     r1, r2 = _two_instants(spark, base, first, second)
     folder = warehouse or run_folder(spark, "warehouse")
-    for name in ROLLUP_SOURCES:
-        MarketData(spark, base, keep=_fetched(None, r1)).store(name, folder)
+    MarketData(spark, base, keep=_fetched(None, r1)).store_all(ROLLUP_SOURCES, folder)
     mt.build_all_rollups(spark, folder)
-    for name in ROLLUP_SOURCES:
-        MarketData(spark, base, keep=_fetched(r1, r2)).store(name, folder)
+    MarketData(spark, base, keep=_fetched(r1, r2)).store_all(ROLLUP_SOURCES, folder)
     mt.refresh_all_rollups(spark, folder, r2)
     return tables.read_table(spark, f"{folder}/prices_daily").drop("bucket_month")
 
@@ -152,8 +152,7 @@ def build_tables(spark: SparkSession, base: str, warehouse: str | None = None) -
     """
     m = MarketData(spark, base)
     folder = warehouse or run_folder(spark, "warehouse")
-    for name in KEYED_TABLES:
-        m.store(name, folder)
+    m.store_all(KEYED_TABLES, folder)
     mt.build_all_rollups(spark, folder)
     counts = None
     for name in KEYED_TABLES:
@@ -177,28 +176,30 @@ def nightly_update(spark: SparkSession, base: str, first=None, second=None, ware
     r1, r2 = _two_instants(spark, base, first, second)
     folder = warehouse or run_folder(spark, "warehouse")
     before, after = (MarketData(spark, base, keep=keep) for keep in (_fetched(None, r1), _fetched(r1, r2)))
-    for name in KEYED_TABLES:
-        if tables.read_table(spark, f"{folder}/{name}") is None:
-            before.store(name, folder)
+    before.store_all([name for name in KEYED_TABLES if tables.read_table(spark, f"{folder}/{name}") is None], folder)
     mt.build_all_rollups(spark, folder, [name for name in rollups.ROLLUPS if tables.read_table(spark, f"{folder}/{name}") is None])
     since = spark.range(1).select(F.date_format(r1, "yyyyMMdd'T'HHmmss.SSSSSS")).first()[0]
-    counts = spark.createDataFrame([], "table_name string, month date, inserted long, changed long")
-    for name, (keys, values) in KEYED_TABLES.items():
+
+    def update(name: str) -> DataFrame | None:
+        keys, values = KEYED_TABLES[name]
         path, earlier = f"{folder}/{name}", f"{folder}/values_before/{since}/{name}"
         arrived, staging = tables.staged_rows(spark, after.batch(name), "arrived")
         months = tables.months_of(arrived, utc_month(keys[0]))
         if months:
             mt.keep_values(spark, path, earlier, arrived, months, keys, values)
         after.store(name, folder, arrived)
+        for rollup, (_, source, *_) in rollups.ROLLUPS.items():
+            if months and source == name:
+                mt.refresh_touched(spark, folder, rollup, arrived)
+        tables.remove_own_folder(spark, staging)
         if months:
-            for rollup, (_, source, *_) in rollups.ROLLUPS.items():
-                if source == name:
-                    mt.refresh_touched(spark, folder, rollup, arrived)
-            counts = counts.unionByName(mt.changed_keys(spark, path, earlier, keys, values).groupBy(
+            return mt.changed_keys(spark, path, earlier, keys, values).groupBy(
                 F.lit(name).alias("table_name"), utc_month(keys[0]).alias("month")).agg(
-                F.count_if("inserted").alias("inserted"), F.count_if(~F.col("inserted")).alias("changed")))
-        tables.remove_own_folder(spark, staging)
-    return counts
+                F.count_if("inserted").alias("inserted"), F.count_if(~F.col("inserted")).alias("changed"))
+
+    none = spark.createDataFrame([], "table_name string, month date, inserted long, changed long")
+    counts = side_by_side(spark, [partial(update, name) for name in KEYED_TABLES])
+    return reduce(DataFrame.unionByName, [one for one in counts if one is not None], none)
 
 
 def series_gaps(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
@@ -228,8 +229,7 @@ def dashboard_series(spark: SparkSession, base: str, as_of=None, stored: str | N
     if stored is None:
         stored = run_folder(spark, "warehouse")
         fresh = MarketData(spark, base)
-        for name in ("production_forecasts", *ROLLUP_SOURCES):
-            fresh.store(name, stored)
+        fresh.store_all(["production_forecasts", *ROLLUP_SOURCES], stored)
         mt.build_all_rollups(spark, stored)
     m = MarketData(spark, base, stored)
     now = _as_of(m, as_of)

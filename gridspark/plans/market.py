@@ -8,8 +8,8 @@ plan once per instance so a job that reads a table twice shares one plan.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Iterable
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from gridspark.operators import ingest, rollups
 from gridspark.operators.rejected import store_rejected
 from gridspark.operators.tables import read_table, upsert
 from gridspark.schemas import table_columns
+from gridspark.session import side_by_side
 from gridspark.sources import payloads
 from gridspark.sources.feeds import Feeds
 
@@ -88,6 +89,10 @@ class MarketData:
             store_rejected(self.spark, f"{folder}/rejected_records", {feed: self.feeds.read(feed) for feed in CHECKED_FEEDS[name]})
         return upsert(self.spark, f"{folder}/{name}", self.batch(name) if batch is None else batch, keys, values, keys[0])
 
+    def store_all(self, names: Iterable[str], folder: str) -> None:
+        """``store`` several tables at the same time."""
+        side_by_side(self.spark, [partial(self.store, name, folder) for name in names])
+
     # -- normalised feeds ------------------------------------------------
     @cached_property
     def spot_rows(self) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings every job assumes.  UTC matters for correctness: UTC days, months
@@ -87,3 +90,13 @@ def ensure_spark_checkpointing(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared work folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark) + "/rdd")
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable]) -> list:
+    """Run steps whose Spark jobs don't depend on each other at the same time; returns their results in order.
+
+    All steps end before an error of one is raised.
+    """
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
