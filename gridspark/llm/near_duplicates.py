@@ -8,10 +8,14 @@ Two documents link when their sets' Jaccard similarity reaches the threshold.
    a common passage can fill the prefix, the prefix grows by one shingle;
    similar sets then share two, so common shingles are indexed only in pairs
    while rare ones stay single.
-3. Classes that meet in the index are compared with one of them, the pivot.
-   Jaccard distance is a metric, so the distances to the pivot rule out most
-   other pairs; what they leave open is compared too.  No link is lost, and a
-   large group of near copies needs few comparisons.
+3. Classes that meet in the index are compared with one of them, the pivot:
+   that with the fewest rare shingles, which is nearest to what they share.
+   Jaccard distance is a metric, so the distances to the pivot rule out many
+   other pairs.  A class with a common shingle in its prefix has all its rare
+   ones there too.  Under a common term, two classes thus need no look if they
+   could only be similar by sharing a rare one: they meet again under that.
+   What is left open is compared too.  No link is lost, and a large group of
+   near copies needs few comparisons.
 4. Before texts are compared, small bitmaps of the sets give an upper bound of
    their similarity, which settles nearly all pairs that only share a passage.
 """
@@ -35,6 +39,7 @@ SHORT = 64
 ROWS_AT_ONCE = 4_000
 COMMON_IN_BATCH = 2
 MOST_COMMON = 300_000
+LEAST_SEEN = 20
 MORE_PIVOTS = 6
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -84,21 +89,27 @@ def least_distance(one: bytes, size: int, other: bytes, other_size: int) -> floa
     return 1 - shared / (size + other_size - shared)
 
 
-def index_terms(found: np.ndarray, common: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """The terms under which a set is indexed; any two similar sets share one."""
+def index_terms(found: np.ndarray, common: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray, int]:
+    """The terms under which a set is indexed, flags of those made of common shingles, and how many of its shingles are rare.
+
+    Any two similar sets share a term.
+    """
     size = len(found)
     prefix = size - -(-percent * size // 100) + 1
     place = np.searchsorted(common, found)
     often = common[np.minimum(place, len(common) - 1)] == found if len(common) else np.zeros(size, bool)
     head = np.argsort(often, kind="stable")[:prefix + 1]
-    terms = []
+    terms, flags = [], []
     if size <= SHORT:
         rare, frequent = found[head[~often[head]]], found[head[often[head]]]
         one, other = np.triu_indices(len(frequent), 1)
         terms += [rare, mixed(frequent[one] + mixed(frequent[other]))]
+        flags += [np.zeros(len(rare), bool), np.ones(len(one), bool)]
     if 100 * size > percent * SHORT:
         terms.append(found[head[:prefix]])
-    return np.unique(np.concatenate(terms))
+        flags.append(often[head[:prefix]])
+    terms, first = np.unique(np.concatenate(terms), return_index=True)
+    return terms, np.concatenate(flags)[first], size - int(often.sum())
 
 
 def _parts(batches):
@@ -134,25 +145,27 @@ def _describe(batches):
 def _indexer(common: np.ndarray):
     def index(batches):
         for batch in _parts(batches):
-            terms, keys, sizes, seen = [], [], [], set()
+            terms, flags, keys, sizes, rare, seen = [], [], [], [], [], set()
             for text in batch.column(0):
                 found = shingles(text.as_py())
                 key = class_key(found)
                 if len(found) and key not in seen:
                     seen.add(key)
-                    terms.append(index_terms(found, common))
+                    for column, value in zip((terms, flags, rare), index_terms(found, common)):
+                        column.append(value)
                     keys.append(key)
                     sizes.append(len(found))
             if keys:
                 each = [len(x) for x in terms]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate(terms).view(np.int64)), pa.array(np.repeat(np.array(keys, np.int64), each)),
-                    pa.array(np.repeat(np.array(sizes, np.int32), each))], names=["term", "key", "size"])
+                    pa.array(np.repeat(np.array(sizes, np.int32), each)), pa.array(np.repeat(np.array(rare, np.int32), each)),
+                    pa.array(np.concatenate(flags))], names=["term", "key", "size", "rare", "often"])
     return index
 
 
 def _shared(batches):
-    """Of rows sorted by term and key, those whose term has several keys, with the first as pivot."""
+    """Of rows sorted by term, rare shingles and key, those whose term has several keys, with the first as pivot."""
     def several(table):
         term, key = table["term"].to_numpy(), table["key"].to_numpy()
         first = np.flatnonzero(np.r_[True, term[1:] != term[:-1]])
@@ -233,12 +246,13 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     members = described.where("key is not null").select("doc_id", F.col("size").alias("n_shingles"), "key")
     # This list only steers the order of shingles; any list gives the same links.
     counted = (described.where("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
-               .orderBy(F.desc("seen"), "shingle").limit(MOST_COMMON).select("shingle").toPandas())
+               .where(F.col("seen") >= LEAST_SEEN).orderBy(F.desc("seen"), "shingle").limit(MOST_COMMON).select("shingle").toPandas())
     common = np.sort(counted["shingle"].to_numpy(np.int64).view(np.uint64))
 
-    index = (rows.select("text").mapInArrow(releasing(_indexer(common)), "term long, key long, size int")
-             .repartition("term").sortWithinPartitions("term", "key"))
-    shared = staged(index.mapInArrow(releasing(_shared), "term long, key long, size int, pivot long"), "shared-terms")
+    fields = "term long, key long, size int, rare int, often boolean"
+    index = (rows.select("text").mapInArrow(releasing(_indexer(common)), fields)
+             .repartition("term").sortWithinPartitions("term", "rare", "key"))
+    shared = staged(index.mapInArrow(releasing(_shared), f"{fields}, pivot long"), "shared-terms")
     met = shared.select("key").distinct()
     leaders = staged(described.where("key is not null").join(met, "key", "left_semi").groupBy("key")
                      .agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("bits").alias("bits")),
@@ -277,7 +291,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
         F.col("a").alias("pivot"), F.col("b").alias("key"), F.coalesce(exact, "least").alias("near"),
         F.coalesce(exact, F.lit(1.0)).alias("far"))
     shared = staged(shared.join(distances, ["pivot", "key"], "left").where("far > 0")
-                    .select("term", "key", "size", "near", "far"), "distances")
+                    .select("term", "key", "size", "rare", "often", "near", "far"), "distances")
 
     def still_apart() -> DataFrame:
         """Rows of terms that span several components; of terms with the same members, one."""
@@ -291,11 +305,14 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
 
     def pairs_of(one: DataFrame, other: DataFrame) -> DataFrame:
         """Pairs within a term and between components that neither sizes nor distances rule out."""
-        one, other = (df.select("term", *(F.col(c).alias(f"{c}_{side}") for c in ("key", "size", "near", "far", "root")))
-                      for df, side in ((one, "a"), (other, "b")))
+        columns = ("key", "size", "rare", "often", "near", "far", "root")
+        one, other = (df.select("term", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for df, side in ((one, "a"), (other, "b")))
+        common_a, common_b = F.col("size_a") - F.col("rare_a"), F.col("size_b") - F.col("rare_b")
+        without_rare = 100 * F.least(common_a, common_b) >= percent * (F.greatest(common_a, common_b) + F.col("rare_a") + F.col("rare_b"))
         return (one.join(other, "term")
                 .where((F.col("root_a") != F.col("root_b"))
                        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+                       & (~F.col("often_a") | without_rare)
                        & (F.col("near_a") - F.col("far_b") <= reach) & (F.col("near_b") - F.col("far_a") <= reach))
                 .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct())
 

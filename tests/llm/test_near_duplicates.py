@@ -10,6 +10,7 @@ import pytest
 from gridspark.llm import near_duplicates
 from gridspark.llm.components import connected_components
 from gridspark.llm.near_duplicates import near_duplicate_groups
+from gridspark.llm.storage import staged
 from tests.llm.conftest import sentence
 
 
@@ -96,3 +97,35 @@ def test_components(spark):
     random.Random(1).shuffle(path)
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(path, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 200: 200, 203: 200, 205: 200}
+
+
+def test_comparisons_grow_with_the_group_not_with_its_pairs(spark, monkeypatch):
+    """Two thousand near copies of one text, many of them too far from all others: few pairs are looked at."""
+    rng = random.Random(21)
+    text, rows = sentence(rng, 120).split(), []
+    for i in range(2_000):
+        words = list(text)
+        for _ in range(i % 9):
+            words[rng.randrange(len(words))] = f"new{rng.randrange(10**9)}"
+        rows.append((i, " ".join(words)))
+    looked_at = []
+
+    def counted(df, name):
+        out = staged(df, name)
+        if name == "bounded":
+            looked_at.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "staged", counted)
+    found = dict(r[::2] for r in result(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)))
+    assert sum(looked_at) < 10 * len(rows)
+    sets = [shingle_set(text) for _, text in rows]
+
+    def near(a, b):
+        return 4 * len(a & b) >= 3 * len(a | b)
+
+    whole = sets[0]
+    alone = [i for i, s in enumerate(sets) if not near(s, whole)]
+    assert len(alone) > 300 and all(found[str(i)] == "0" for i in range(2_000) if i not in set(alone))
+    for i in alone[:100]:
+        assert (found[str(i)] == str(i)) == (not any(near(sets[i], s) for j, s in enumerate(sets) if j != i))
