@@ -40,7 +40,6 @@ ROWS_AT_ONCE = 4_000
 COMMON_IN_BATCH = 2
 MOST_COMMON = 300_000
 LEAST_SEEN = 20
-MORE_PIVOTS = 6
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -303,31 +302,28 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
                  .where("low < high").groupBy("n", "members", "check").agg(F.min("term").alias("term")))
         return staged(placed.join(terms.select("term"), "term", "left_semi"), "open-terms")
 
-    def pairs_of(one: DataFrame, other: DataFrame) -> DataFrame:
-        """Pairs within a term and between components that neither sizes nor distances rule out."""
-        columns = ("key", "size", "rare", "often", "near", "far", "root")
-        one, other = (df.select("term", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for df, side in ((one, "a"), (other, "b")))
+    def pairs_within(rows: DataFrame) -> DataFrame:
+        """Pairs within a term and between components that neither sizes nor distances rule out.
+
+        A pair is taken under the first rare term and the first common term that it shares.
+        """
+        before = Window.partitionBy("key", "often").orderBy("term").rowsBetween(Window.unboundedPreceding, -1)
+        rows = rows.withColumn("earlier", F.collect_list("term").over(before))
+        columns = ("key", "size", "rare", "often", "near", "far", "root", "earlier")
+        one, other = (rows.select("term", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in ("a", "b"))
         common_a, common_b = F.col("size_a") - F.col("rare_a"), F.col("size_b") - F.col("rare_b")
         without_rare = 100 * F.least(common_a, common_b) >= percent * (F.greatest(common_a, common_b) + F.col("rare_a") + F.col("rare_b"))
         return (one.join(other, "term")
-                .where((F.col("root_a") != F.col("root_b"))
+                .where((F.col("key_a") < F.col("key_b")) & (F.col("root_a") != F.col("root_b"))
                        & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
                        & (~F.col("often_a") | without_rare)
-                       & (F.col("near_a") - F.col("far_b") <= reach) & (F.col("near_b") - F.col("far_a") <= reach))
-                .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct())
-
-    # A few more pivots for each term join most of what belongs together; then
-    # every pair that is left is looked at.
-    for last in (False, True):
-        open_rows = still_apart()
-        order = Window.partitionBy("term").orderBy(F.xxhash64("key"), "key")
-        pivots = open_rows if last else (open_rows.withColumn("place", F.row_number().over(order))
-                                         .where(F.col("place") <= MORE_PIVOTS).drop("place"))
-        pairs = pairs_of(pivots, open_rows)
-        found = compared(bounded(pairs)).where(similar).select("a", "b")
-        if found.take(1):
-            links = links.unionByName(found)
-            groups = connected_components(links)
+                       & (F.col("near_a") - F.col("far_b") <= reach) & (F.col("near_b") - F.col("far_a") <= reach)
+                       & ~F.arrays_overlap("earlier_a", "earlier_b"))
+                .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
+
+    found = compared(bounded(pairs_within(still_apart()))).where(similar).select("a", "b")
+    if not found.isEmpty():
+        groups = connected_components(links.unionByName(found))
 
     ids = members.groupBy("key").agg(F.min("doc_id").alias("least"))
     ids = ids.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
