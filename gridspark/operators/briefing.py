@@ -278,7 +278,8 @@ def outbox(official: DataFrame, forecasts: DataFrame, zones: DataFrame, first_da
     """Which message goes to which audience, per zone, local day and kind.
 
     Official prices go to the public audience; a zone-day without prices gets
-    a private no-data notice; complete forecasts go privately as well.
+    a private no-data notice; complete forecasts of the same days go privately
+    as well, also for zones without any prices.
     """
     spine = zones.select("price_area", F.explode(F.sequence(first_day, last_day)).alias("local_day"))
     off = official.select(*_DAY, F.col("message").alias("_official"))
@@ -290,7 +291,7 @@ def outbox(official: DataFrame, forecasts: DataFrame, zones: DataFrame, first_da
         F.coalesce(F.col("_official"), F.concat(F.col("price_area"), F.lit(", "),
                                                 F.col("local_day").cast("string"),
                                                 F.lit(": the market has published nothing so far"))).alias("message"))
-    fc = forecasts.join(spine, list(_DAY), "left_semi").select(
+    fc = forecasts.filter(F.col("local_day").between(first_day, last_day)).select(
         *_DAY, F.lit("forecast").alias("kind"), F.lit("private").alias("audience"), "message")
     return published.unionByName(fc)
 
