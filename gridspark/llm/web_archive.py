@@ -99,9 +99,9 @@ def captures(url: str) -> list[tuple]:
 
 
 def sort_key(capture) -> str:
-    """Orders captures by URL key, time, page and place."""
+    """Orders captures by URL key, time, page and place; a NUL sorts before every character that a URL can hold."""
     page = 0 if capture[0] is None else capture[0] + (1 << 63)
-    return f"{capture[6]} {capture[7]} {page:020d} {capture[8]} {capture[9]:012d}"
+    return "\0".join([capture[6], capture[7], f"{page:020d}", capture[8], f"{capture[9]:012d}"])
 
 
 class LoserTree:

@@ -59,3 +59,15 @@ def test_archives_read_back(spark, monkeypatch, fan_in):
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert merge_captures(write_archives(none)).count() == 0
+
+
+def test_archives_of_several_days_merge_by_url_and_time(spark):
+    """Addresses that begin alike, one with a space, each captured on three days."""
+    urls = ["http://x.org/a", "http://x.org/a 1", "http://x.org/a!", "http://x.org/a/b", "http://x.org/"]
+    pages = spark.createDataFrame([(i, url, f"page {i}") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    days = ["2025-03-02T00:00:00Z", "2024-12-31T23:59:59Z", "2025-03-01T12:00:00Z"]
+    archives = [write_archives(pages.repartition(2), day) for day in days]
+    rows = merge_captures(archives[0].unionByName(archives[1]).unionByName(archives[2])).collect()
+    found = [(r["url_key"], r["captured_at"]) for r in rows]
+    assert found == sorted(found) and len(set(found)) == len(urls) * len(days)
+    assert [r["captured_at"] for r in rows[:3]] == sorted(days)
