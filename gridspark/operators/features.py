@@ -1,8 +1,8 @@
 """Forecast features: hourly price lags, weather, vintage-correct gas, calendar.
 
-One time-based builder serves both training and scoring: lags are exact time
-offsets (equi-joins on ``ts - 24h`` / ``ts - 168h``), the prior-day band mean
-is a range window over epoch hours, so gaps in the series never shift a lag.
+One time-based builder serves both training and scoring: lags and the prior-day
+band mean come from one range window over epoch hours, so gaps in the series
+never shift a lag.
 Row-offset lags (``price_lags``) are kept only to check parity on gap-free data.
 """
 
@@ -68,20 +68,26 @@ def price_lags(hourly: DataFrame) -> DataFrame:
         F.coalesce(prev168 == F.col("hour") - F.expr("INTERVAL 168 HOURS"), F.lit(False)).alias("gap_free"))
 
 
-def _shifted(hourly: DataFrame, hours: int, name: str) -> DataFrame:
-    return hourly.select(F.col("price_area").alias(f"_a{hours}"),
-                         (F.col("hour") + F.make_interval(hours=F.lit(hours))).alias(f"_t{hours}"),
-                         F.col("avg_price").alias(name), F.lit(True).alias(f"_has{hours}"))
+def _time_lags(hourly: DataFrame) -> DataFrame:
+    """Every hour with an hourly row 168 hours before it, and the prices known around it.
 
-
-def _band_mean(hourly: DataFrame, targets: DataFrame) -> DataFrame:
-    """Mean price over [ts - 47h, ts - 24h] per target (area, ts), by range window."""
-    hist = hourly.select("price_area", epoch_hours("hour").alias("eh"), F.col("avg_price").alias("p"),
-                         F.lit(None).cast("timestamp").alias("ts"))
-    probes = targets.select("price_area", epoch_hours("ts").alias("eh"), F.lit(None).cast("double").alias("p"), "ts")
-    w = Window.partitionBy("price_area").orderBy("eh").rangeBetween(-47, -24)
-    rows = hist.unionByName(probes).withColumn("price_avg_prev24h", F.avg("p").over(w))
-    return rows.filter(F.col("ts").isNotNull()).select("price_area", "ts", "price_avg_prev24h")
+    Each hourly row also announces the hour a week later, so candidates need no
+    spine and no join: one range window over the hour number finds the price a
+    day before, the mean of the day before that hour, and the hour's own price.
+    ``priced`` and ``day_before`` tell a missing row from one without a price.
+    """
+    row = F.struct(F.col("hour").alias("ts"), F.col("avg_price").alias("p"), F.lit(True).alias("stored"),
+                   F.lit(None).cast("double").alias("price_lag_168h"))
+    later = F.struct((F.col("hour") + F.expr("INTERVAL 168 HOURS")).alias("ts"), F.lit(None).cast("double").alias("p"),
+                     F.lit(None).cast("boolean").alias("stored"), F.col("avg_price").alias("price_lag_168h"))
+    rows = hourly.select("price_area", F.inline(F.array(row, later))).withColumn("eh", epoch_hours("ts"))
+    series = Window.partitionBy("price_area").orderBy("eh")
+    now, day_before = series.rangeBetween(0, 0), series.rangeBetween(-24, -24)
+    return rows.select(
+        "price_area", "ts", "stored", "price_lag_168h", F.max("p").over(now).alias("target_price"),
+        F.max("stored").over(now).alias("priced"), F.max("p").over(day_before).alias("price_lag_24h"),
+        F.max("stored").over(day_before).alias("day_before"),
+        F.avg("p").over(series.rangeBetween(-47, -24)).alias("price_avg_prev24h")).where("stored is null")
 
 
 def _calendar(ts: Column) -> list[Column]:
@@ -90,24 +96,14 @@ def _calendar(ts: Column) -> list[Column]:
             F.month(wall).cast("int").alias("month")]
 
 
-def _attach(frame: DataFrame, hourly: DataFrame, wide: DataFrame, gas_daily: DataFrame) -> DataFrame:
-    band = _band_mean(hourly, frame.select("price_area", "ts"))
-    frame = frame.join(band, ["price_area", "ts"], "left")
-    frame = frame.join(wide, "ts", "inner")
-    frame = frame.withColumn("_ld", local_day("ts"))
+def _attach(frame: DataFrame, wide: DataFrame, gas_daily: DataFrame) -> DataFrame:
     gas = gas_daily.select(F.col("local_day").alias("_ld"), "gas_eur_mwh")
-    return frame.join(gas, "_ld", "left")
+    return frame.join(wide, "ts", "inner").withColumn("_ld", local_day("ts")).join(gas, "_ld", "left")
 
 
 def training_features(hourly: DataFrame, wide: DataFrame, gas_daily: DataFrame) -> DataFrame:
     """The 12-feature frame with target per zone and priced hour."""
-    base = hourly.select("price_area", F.col("hour").alias("ts"), F.col("avg_price").alias("target_price"))
-    l24, l168 = _shifted(hourly, 24, "price_lag_24h"), _shifted(hourly, 168, "price_lag_168h")
-    frame = (base.join(l168, (base.price_area == l168._a168) & (base.ts == l168._t168), "inner")
-             .filter(F.col("price_lag_168h").isNotNull())
-             .join(l24, (base.price_area == l24._a24) & (base.ts == l24._t24), "left"))
-    frame = frame.select("price_area", "ts", "target_price", "price_lag_24h", "price_lag_168h")
-    out = _attach(frame, hourly, wide, gas_daily)
+    out = _attach(_time_lags(hourly).where("priced and price_lag_168h is not null"), wide, gas_daily)
     return out.select("price_area", "ts", *NUMERIC_FEATURES, *_calendar(F.col("ts")), "target_price")
 
 
@@ -116,17 +112,11 @@ def prediction_features(hourly: DataFrame, wide: DataFrame, gas_daily: DataFrame
     """The same features for every zone and hour in [start, end), priced or not.
 
     A row is kept only when both lag hours exist in the hourly table and the
-    hour has weather.
+    hour has weather.  Only the week before the range is read.
     """
-    zones = hourly.select("price_area").distinct()
-    hours = zones.select("price_area", F.explode(F.sequence(
-        start, end - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))).alias("ts"))
-    hours = hours.filter(F.col("ts") < end)
-    l24, l168 = _shifted(hourly, 24, "price_lag_24h"), _shifted(hourly, 168, "price_lag_168h")
-    frame = (hours.join(l24, (hours.price_area == l24._a24) & (hours.ts == l24._t24), "inner")
-             .join(l168, (hours.price_area == l168._a168) & (hours.ts == l168._t168), "inner")
-             .select("price_area", "ts", "price_lag_24h", "price_lag_168h"))
-    out = _attach(frame, hourly, wide, gas_daily)
+    recent = hourly.where((F.col("hour") >= start - F.expr("INTERVAL 168 HOURS")) & (F.col("hour") < end))
+    asked = _time_lags(recent).where((F.col("ts") >= start) & (F.col("ts") < end) & F.col("day_before"))
+    out = _attach(asked, wide, gas_daily)
     return out.select("price_area", "ts", *NUMERIC_FEATURES, *_calendar(F.col("ts")))
 
 

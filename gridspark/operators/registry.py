@@ -1,18 +1,15 @@
 """Model registry: train and save versioned models, score the next local day.
 
-Layout under a registry folder:
-``models/<zone>/<version>-<id>`` saved GBT models, ``registry`` a Parquet table of
-(price_area, model_version, trained_rows, trained_at, means), ``receipts`` the
-insert-only prediction receipts and ``score_runs`` per-run status rows.
+Layout under a registry folder: ``trees`` the nodes of all models' trees, by
+training run; ``registry`` one row for each zone and version, written after its
+trees; ``receipts`` the insert-only prediction receipts; ``score_runs`` and
+``score_metrics`` what each scoring run covered and predicted.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,52 +18,49 @@ from gridspark.operators import features as feat
 from gridspark.operators import models
 from gridspark.operators.monitoring import latest_model_version
 from gridspark.operators.tables import exists
-from gridspark.session import run_folder
+from gridspark.session import ensure_spark_checkpointing
 
 REGISTRY_SCHEMA = ("price_area string, model_version string, trained_rows long, trained_at timestamp, "
-                   "means string, path string")
+                   "means map<string, double>, run string")
 
 
 def _registry(spark: SparkSession, folder: str) -> DataFrame:
     if exists(spark, f"{folder}/registry"):
-        return spark.read.parquet(f"{folder}/registry")
+        return spark.read.schema(REGISTRY_SCHEMA).parquet(f"{folder}/registry")
     return spark.createDataFrame([], REGISTRY_SCHEMA)
 
 
 def train_and_register(spark: SparkSession, training: DataFrame, as_of: Column, folder: str,
-                       parallelism: int = 6, params: dict | None = None) -> DataFrame:
-    """Fit one model per zone on rows before ``as_of``; refuse existing versions."""
-    clock = spark.range(1).select(as_of.alias("t"), F.date_format(as_of, "yyyy-MM-dd").alias("v")).first()
-    version, trained_at = clock["v"], clock["t"]
-    known = {r["price_area"] for r in _registry(spark, folder).filter(F.col("model_version") == version)
-             .select("price_area").collect()}
-    zones = [r["price_area"] for r in training.select("price_area").distinct().collect()]
-    refused = sorted(z for z in zones if z in known)
-    labelled = training.filter(F.col("target_price").isNotNull() & (F.col("ts") < F.lit(trained_at)))
-    def fit(zone: str):
-        train = labelled.filter(F.col("price_area") == zone)
-        n = train.count()
-        if n == 0:
-            return None
-        model, means = models.fit_boosted(train, feat.NUMERIC_FEATURES, params)
-        # A fresh folder each time: a run that stopped before its registry row was written can be repeated.
-        path = f"{folder}/models/{zone}/{version}-{uuid.uuid4().hex[:12]}"
-        model.write().save(path)
-        return (zone, version, n, trained_at, json.dumps(means), path)
+                       settings: dict | None = None) -> DataFrame:
+    """Fit one model per zone on rows before ``as_of``, all zones in one job; refuse existing versions.
 
-    # One distributed fit per zone; fits run concurrently.
-    with ThreadPoolExecutor(max(1, parallelism)) as pool:
-        rows = [r for r in pool.map(fit, sorted(z for z in zones if z not in known)) if r is not None]
-    new = spark.createDataFrame(rows, REGISTRY_SCHEMA)
+    Models count from the moment their registry rows are written, so a run that
+    stopped before can be repeated.
+    """
+    clock = spark.range(1).select(as_of.alias("t"), F.date_format(as_of, "yyyy-MM-dd").alias("v")).first()
+    taken = _registry(spark, folder).where(F.col("model_version") == clock["v"]).select("price_area").distinct()
+    refused = sorted(r[0] for r in training.join(taken, "price_area", "left_semi").select("price_area").distinct().collect())
+    ensure_spark_checkpointing(spark)
+    known = (training.where(F.col("target_price").isNotNull() & (F.col("ts") < F.lit(clock["t"])))
+             .join(taken, "price_area", "left_anti"))
+    means = F.create_map(*[part for c in feat.NUMERIC_FEATURES for part in (F.lit(c), F.avg(c))])
+    run = uuid.uuid4().hex
+    new = known.groupBy("price_area").agg(F.count("*").alias("trained_rows"), means.alias("means")).select(
+        "price_area", F.lit(clock["v"]).alias("model_version"), "trained_rows",
+        F.lit(clock["t"]).alias("trained_at"), "means", F.lit(run).alias("run")).checkpoint()
+    rows = known.join(new.select("price_area", "means"), "price_area").select(
+        "price_area", "ts", "target_price", *models.model_inputs())
+    models.fit_trees(rows, new.count(), settings).withColumn("run", F.lit(run)).write.mode("append").partitionBy(
+        "run").parquet(f"{folder}/trees")
     new.write.mode("append").parquet(f"{folder}/registry")
     if refused:
-        raise ValueError(f"model version {version} already exists for {', '.join(refused)}")
+        raise ValueError(f"model version {clock['v']} already exists for {', '.join(refused)}")
     return new.select("price_area", "model_version", "trained_rows", "trained_at")
 
 
 def score_day_ahead(spark: SparkSession, hourly: DataFrame, wide: DataFrame, gas_daily: DataFrame,
                     as_of: Column, folder: str, receipts: DataFrame) -> DataFrame:
-    """Score the local day after ``as_of`` per zone, gated on full hour coverage.
+    """Score the local day after ``as_of`` per zone, gated on full hour coverage; all zones in one pass.
 
     Returns every scored hour.  Only hours without a receipt of the same model
     version, in ``receipts`` or in the folder, are appended to the folder's receipts.
@@ -75,44 +69,38 @@ def score_day_ahead(spark: SparkSession, hourly: DataFrame, wide: DataFrame, gas
     day, predicted_at = info["d"], info["t"]
     start = local_midnight(F.lit(day))
     end = local_midnight(F.date_add(F.lit(day), 1))
-    rows = feat.prediction_features(hourly, wide, gas_daily, start, end)
-    expected = spark.range(1).select(day_hours(F.lit(day)).alias("h")).first()["h"]
+    ensure_spark_checkpointing(spark)
+    rows = feat.prediction_features(hourly, wide, gas_daily, start, end).checkpoint()
     coverage = rows.groupBy("price_area").agg(F.collect_set("ts").alias("have"))
     zones = hourly.select("price_area").distinct()
     hours = F.sequence(start, end - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
     status = zones.join(coverage, "price_area", "left").select(
         "price_area", F.lit(day).alias("local_day"),
         F.array_except(hours, F.coalesce("have", F.array().cast("array<timestamp>"))).alias("missing_hours"))
-    status = status.withColumn("status", F.when(F.size("missing_hours") == 0, "ok").otherwise("failed"))
+    status = status.withColumn("status", F.when(F.size("missing_hours") == 0, "ok").otherwise("failed")).checkpoint()
     status.withColumn("predicted_at", F.lit(predicted_at)).write.mode("append").parquet(f"{folder}/score_runs")
-    ok_zones = [r["price_area"] for r in status.filter(F.col("status") == "ok").collect()]
-    newest = {r["price_area"]: r["model_version"] for r in latest_model_version(_registry(spark, folder)).collect()}
-    registry = {(r["price_area"], r["model_version"]): r for r in _registry(spark, folder).collect()}
-    schema = "price_area string, ts timestamp, model_version string, predicted_price double, predicted_at timestamp"
-    out = spark.createDataFrame([], schema)
-    for zone in ok_zones:
-        version = newest.get(zone)
-        if version is None:
-            continue
-        entry = registry[(zone, version)]
-        model = GBTRegressionModel.load(entry["path"])
-        means = json.loads(entry["means"])
-        zone_rows = rows.filter(F.col("price_area") == zone)
-        scored = model.transform(zone_rows.select("price_area", "ts", models.feature_vector(feat.NUMERIC_FEATURES, means)))
-        out = out.unionByName(scored.select("price_area", "ts", F.lit(version).alias("model_version"),
-                                            F.col("prediction").alias("predicted_price"),
-                                            F.lit(predicted_at).alias("predicted_at")))
-    # Written out first: the models run once, and the receipts can be read and appended to.
-    staging = run_folder(spark, "scored-day")
-    out.write.parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
+
+    registry = _registry(spark, folder)
+    newest = registry.join(latest_model_version(registry), ["price_area", "model_version"], "left_semi").join(
+        status.where("status = 'ok'"), "price_area", "left_semi")
+    if exists(spark, f"{folder}/trees"):
+        trees = spark.read.schema(f"{models.TREES_SCHEMA}, run string").parquet(f"{folder}/trees")
+    else:
+        trees = spark.createDataFrame([], f"{models.TREES_SCHEMA}, run string")
+    trees = trees.join(newest.select("price_area", "run"), ["price_area", "run"], "left_semi").drop("run")
+    inputs = rows.join(newest.select("price_area", "means"), "price_area").select(
+        "price_area", "ts", *models.model_inputs())
+    # Stored first: the models run once, and the receipts can be read and appended to.
+    scored = models.tree_values(inputs, trees).join(newest.select("price_area", "model_version"), "price_area").select(
+        "price_area", "ts", "model_version", F.col("value").alias("predicted_price"),
+        F.lit(predicted_at).alias("predicted_at")).checkpoint()
     receipts_path = f"{folder}/receipts"
     key = ["ts", "price_area", "model_version"]
     known = receipts.select(*key)
     if exists(spark, receipts_path):
         known = known.unionByName(spark.read.parquet(receipts_path).select(*key))
-    staged.join(known, key, "left_anti").write.mode("append").parquet(receipts_path)
-    metrics = staged.agg(F.count(F.lit(1)).alias("rows"), F.round(F.avg("predicted_price"), 3).alias("mean"),
+    scored.join(known, key, "left_anti").write.mode("append").parquet(receipts_path)
+    metrics = scored.agg(F.count(F.lit(1)).alias("rows"), F.round(F.avg("predicted_price"), 3).alias("mean"),
                          F.round(F.min("predicted_price"), 3).alias("min"), F.round(F.max("predicted_price"), 3).alias("max"))
     metrics.withColumn("predicted_at", F.lit(predicted_at)).write.mode("append").parquet(f"{folder}/score_metrics")
-    return staged
+    return scored

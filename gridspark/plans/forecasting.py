@@ -26,17 +26,14 @@ def _gas_daily(m: MarketData) -> DataFrame:
     return feat.gas_asof_daily(m.gas_prices, days)
 
 
-def _training(m: MarketData) -> DataFrame:
-    return feat.training_features(m.prices_hourly, _wide(m), _gas_daily(m))
+def _gas_between(m: MarketData, start: Column, end: Column) -> DataFrame:
+    """As ``_gas_daily`` for the local days from ``start`` to ``end``, whether or not they have prices yet."""
+    ends = F.explode(F.array(local_day(start), local_day(end)))
+    return feat.gas_asof_daily(m.gas_prices, m.spark.range(1).select(ends.alias("local_day")))
 
 
-def _default_range(m: MarketData, start, end) -> tuple[Column, Column]:
-    """Explicit bounds, or the last seven days of priced hours."""
-    if start is not None and end is not None:
-        return to_instant(start), to_instant(end)
-    newest = m.prices_hourly.agg(F.max("hour")).scalar()
-    stop = newest + F.expr("INTERVAL 1 HOUR")
-    return stop - F.expr("INTERVAL 7 DAYS"), stop
+def _training(m: MarketData) -> DataFrame:
+    return feat.training_features(m.prices_hourly, _wide(m), _gas_daily(m))
 
 
 def weather_wide(spark: SparkSession, base: str) -> DataFrame:
@@ -56,9 +53,16 @@ def training_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prediction_features(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
+    """Model inputs for hours with or without a price.
+
+    By default from the first priced hour to 24 hours after the last: later
+    hours have no price a day before them yet, which the model needs.
+    """
     m = MarketData(spark, base)
-    lo, hi = _default_range(m, start, end)
-    return feat.prediction_features(m.prices_hourly, _wide(m), _gas_daily(m), lo, hi)
+    hours = m.prices_hourly
+    lo = hours.agg(F.min("hour")).scalar() if start is None else to_instant(start)
+    hi = hours.agg(F.max("hour")).scalar() + F.expr("INTERVAL 25 HOURS") if end is None else to_instant(end)
+    return feat.prediction_features(hours, _wide(m), _gas_between(m, lo, hi), lo, hi)
 
 
 def feature_parity(spark: SparkSession, base: str, start=None, end=None) -> DataFrame:
@@ -67,9 +71,9 @@ def feature_parity(spark: SparkSession, base: str, start=None, end=None) -> Data
     hours = m.prices_hourly
     lo = hours.agg(F.min("hour")).scalar() if start is None else to_instant(start)
     hi = hours.agg(F.max("hour")).scalar() + F.expr("INTERVAL 1 HOUR") if end is None else to_instant(end)
-    wide, gas = _wide(m), _gas_daily(m)
-    training = feat.training_features(m.prices_hourly, wide, gas)
-    prediction = feat.prediction_features(m.prices_hourly, wide, gas, lo, hi)
+    wide = _wide(m)
+    training = feat.training_features(m.prices_hourly, wide, _gas_daily(m))
+    prediction = feat.prediction_features(m.prices_hourly, wide, _gas_between(m, lo, hi), lo, hi)
     return feat.feature_parity(training, prediction, lo, hi)
 
 
@@ -251,5 +255,5 @@ def score_day_ahead(spark: SparkSession, base: str, as_of=None, registry: str |
     if folder is None:
         folder = run_folder(spark, "models")
         reg.train_and_register(spark, _checkpointed_training(m), clock, folder)
-    wide, gas = _wide(m), _gas_daily(m)
-    return reg.score_day_ahead(spark, m.prices_hourly, wide, gas, clock, folder, m.prediction_receipts)
+    gas = _gas_between(m, clock, clock + F.expr("INTERVAL 2 DAYS"))
+    return reg.score_day_ahead(spark, m.prices_hourly, _wide(m), gas, clock, folder, m.prediction_receipts)

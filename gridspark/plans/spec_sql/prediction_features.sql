@@ -4,15 +4,8 @@ WITH wide AS (
          max(CASE WHEN location = 'zealand' THEN wind_speed_100m_ms END) AS wind_zealand_ms,
          avg(shortwave_radiation_wm2) AS solar_rad_wm2, avg(temperature_2m_c) AS temp_c
   FROM weather_forecasts GROUP BY ts
-), days AS (
-  SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS local_day FROM (
-    SELECT CAST(timezone('Europe/Copenhagen', timezone('UTC', hour)) AS DATE) AS d FROM prices_hourly)
-), gas_daily AS (
-  SELECT d.local_day, g.date AS gas_date, g.close_eur_mwh AS gas_eur_mwh FROM days d
-  LEFT JOIN LATERAL (SELECT date, close_eur_mwh FROM gas_prices WHERE date <= d.local_day - INTERVAL 2 DAY
-                     ORDER BY date DESC LIMIT 1) g ON true
 ), rng AS (
-  SELECT max(hour) + INTERVAL 1 HOUR - INTERVAL 7 DAY AS lo, max(hour) + INTERVAL 1 HOUR AS hi FROM prices_hourly
+  SELECT min(hour) AS lo, max(hour) + INTERVAL 25 HOUR AS hi FROM prices_hourly
 ), cand AS (
   SELECT z.price_area, unnest(generate_series(rng.lo, rng.hi - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS ts
   FROM (SELECT DISTINCT price_area FROM prices_hourly) z, rng
@@ -28,13 +21,16 @@ WITH wide AS (
   GROUP BY 1, 2
 ), framed AS (
   SELECT t.*, b.price_avg_prev24h, w.wind_jutland_ms, w.wind_northsea_ms, w.wind_zealand_ms, w.solar_rad_wm2, w.temp_c,
-         g.gas_eur_mwh,
+         g.close_eur_mwh AS gas_eur_mwh,
          CAST(hour(timezone('Europe/Copenhagen', timezone('UTC', t.ts))) AS INTEGER) AS hour_cph,
          CAST(isodow(timezone('Europe/Copenhagen', timezone('UTC', t.ts))) AS INTEGER) AS weekday,
          CAST(month(timezone('Europe/Copenhagen', timezone('UTC', t.ts))) AS INTEGER) AS month
   FROM targets t
   LEFT JOIN band b ON b.price_area = t.price_area AND b.ts = t.ts
   JOIN wide w ON w.ts = t.ts
-  LEFT JOIN gas_daily g ON g.local_day = CAST(timezone('Europe/Copenhagen', timezone('UTC', t.ts)) AS DATE)
+  LEFT JOIN LATERAL (
+    SELECT close_eur_mwh FROM gas_prices
+    WHERE date <= CAST(timezone('Europe/Copenhagen', timezone('UTC', t.ts)) AS DATE) - INTERVAL 2 DAY
+    ORDER BY date DESC LIMIT 1) g ON true
 )
 SELECT price_area, ts, price_lag_24h, price_lag_168h, price_avg_prev24h, wind_jutland_ms, wind_northsea_ms, wind_zealand_ms, solar_rad_wm2, temp_c, gas_eur_mwh, hour_cph, weekday, month FROM framed

@@ -56,17 +56,18 @@ def test_train_score_and_receipts_are_insert_only(spark):
     folder = f"{checkpoint_dir(spark)}/m-{uuid.uuid4().hex}"
     m = MarketData(spark, base)
     clock = to_instant("2025-11-20T06:00:00")
-    trained = registry.train_and_register(spark, fc._training(m), clock, folder, params={"maxIter": 3})
+    gas = fc._gas_between(m, clock, clock + F.expr("INTERVAL 2 DAYS"))
+    trained = registry.train_and_register(spark, fc._training(m), clock, folder, settings={"rounds": 3})
     assert sorted(r["model_version"] for r in trained.collect()) == ["2025-11-20", "2025-11-20"]
     with pytest.raises(ValueError):
-        registry.train_and_register(spark, fc._training(m), clock, folder, params={"maxIter": 3})
-    scored = registry.score_day_ahead(spark, m.prices_hourly, fc._wide(m), fc._gas_daily(m), clock, folder, m.prediction_receipts)
+        registry.train_and_register(spark, fc._training(m), clock, folder, settings={"rounds": 3})
+    scored = registry.score_day_ahead(spark, m.prices_hourly, fc._wide(m), gas, clock, folder, m.prediction_receipts)
     rows = scored.collect()
     assert len(rows) == 48 and all(r["predicted_price"] is not None for r in rows)   # 24 hours, two zones
     status = spark.read.parquet(f"{folder}/score_runs")
     assert status.filter(F.col("status") == "ok").count() == 2
     receipts = sorted(tuple(r) for r in spark.read.parquet(f"{folder}/receipts").collect())
-    again = registry.score_day_ahead(spark, m.prices_hourly, fc._wide(m), fc._gas_daily(m), clock, folder, m.prediction_receipts)
+    again = registry.score_day_ahead(spark, m.prices_hourly, fc._wide(m), gas, clock, folder, m.prediction_receipts)
     assert again.count() == 48
     # Existing keys are left untouched.
     assert sorted(tuple(r) for r in spark.read.parquet(f"{folder}/receipts").collect()) == receipts
