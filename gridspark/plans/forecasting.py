@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridspark.functions.timeutil import local_day, to_instant
+from gridspark.operators import backtests, models
 from gridspark.operators import features as feat
-from gridspark.operators import models
 from gridspark.operators.tables import exists, input_fingerprint, remove_own_folder
 from gridspark.plans.market import MarketData
 from gridspark.session import checkpoint_dir, ensure_spark_checkpointing, run_folder
@@ -158,19 +158,7 @@ def boosted_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def backtest_mae(spark: SparkSession, base: str) -> DataFrame:
     """MAE of each forecaster per zone, per UTC year and over all years."""
-    bt = walk_forward_backtest(spark, base)
-    long = bt.select("price_area", "ts", "actual", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("model"), F.col(name).alias("prediction"))
-        for name in ("naive", "seasonal", "linear", "boosted")])))
-    long = long.filter(F.col("prediction").isNotNull() & F.col("actual").isNotNull())
-    err = F.abs(F.col("prediction") - F.col("actual"))
-    agg = long.groupBy("price_area", "model", F.year("ts").alias("year")).agg(
-        F.sum(err).alias("_s"), F.count(F.lit(1)).alias("n"))
-    total = agg.groupBy("price_area", "model").agg(F.sum("_s").alias("_s"), F.sum("n").alias("n")).select(
-        "price_area", "model", F.lit(None).cast("int").alias("year"), "_s", "n")
-    both = agg.select("price_area", "model", F.col("year").cast("int"), "_s", "n").unionByName(total)
-    return both.select("price_area", "model", "year", (F.col("_s") / F.col("n")).alias("mae"),
-                       F.col("n").cast("long").alias("n"))
+    return backtests.mae_by_year(walk_forward_backtest(spark, base))
 
 
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
