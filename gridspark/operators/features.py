@@ -141,7 +141,10 @@ def feature_parity(training: DataFrame, prediction: DataFrame, start: Column, en
     return one_side.unionByName(pairs.filter(differs))
 
 
-def walk_forward_folds(training: DataFrame, n_folds: int = 24) -> DataFrame:
+FOLDS = 24
+
+
+def walk_forward_folds(training: DataFrame, n_folds: int = FOLDS) -> DataFrame:
     """Monthly walk-forward folds per zone: fold k tests one month, trains on all before.
 
     Counts come from monthly row counts (a tiny table), so fold definition

@@ -162,11 +162,18 @@ def backtest_mae(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
-    """Gain share of each input in the last fold's boosted model, per zone."""
+    """Gain share of each input in the last fold's boosted model, per zone.
+
+    Taken from the stored backtest of the same input if there is one; otherwise
+    only that fold is fitted.
+    """
     path = _backtest_path(spark, base, "walk_forward")
-    if not exists(spark, f"{path}/_complete"):
-        _run_backtest(spark, base, path)
-    imp = spark.read.parquet(f"{path}/importance")
+    if exists(spark, f"{path}/_complete"):
+        imp = spark.read.parquet(f"{path}/importance")
+    else:
+        training = _checkpointed_training(MarketData(spark, base))
+        last = feat.walk_forward_folds(training).where(F.col("fold") == feat.FOLDS)
+        _, imp = models.boosted_forecast(training, last)
     from pyspark.sql import Window
 
     rank = F.row_number().over(Window.partitionBy("price_area").orderBy(F.col("gain_share").desc(), "feature"))
