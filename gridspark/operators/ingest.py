@@ -165,6 +165,15 @@ def merge_consumption(normalised: DataFrame, keep_version: bool = False) -> Data
     return latest_wins(valid, CONSUMPTION_KEY, ["consumption_kwh"], keep_version=keep_version)
 
 
+def merge_consumption_by_time(normalised: DataFrame) -> DataFrame:
+    """``merge_consumption`` with versions, for storing by month: each task gets the rows of one span of time.
+
+    The merge then needs no shuffle of its own, and neither does the write.
+    """
+    valid = normalised.filter(F.col("reason").isNull()).select(*_LINEAGE, *CONSUMPTION_KEY, "consumption_kwh", "reason")
+    return merge_consumption(valid.repartitionByRange("ts"), keep_version=True)
+
+
 def quarantine_counts(normalised: DataFrame, *group: str) -> DataFrame:
     """Counts of quarantined rows per reason (and optional grouping columns)."""
     return (normalised.filter(F.col("reason").isNotNull())

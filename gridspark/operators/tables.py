@@ -162,17 +162,18 @@ def staged_rows(spark: SparkSession, rows: DataFrame, name: str) -> tuple[DataFr
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], values: Sequence[str],
-           time_col: str = "ts") -> list[str]:
+           time_col: str = "ts", by_time: bool = False) -> list[str]:
     """Merge a batch (keys, values, created_at, _version; each key once) into the table at ``path``.
 
     The batch's plan runs once, straight into the table's months.  Only months
     that already hold rows are read, merged and written again.  Returns the
-    touched months; an empty batch changes nothing.
+    touched months; an empty batch changes nothing.  A batch whose tasks each hold
+    one span of time (``by_time``) is written as it is, without a shuffle by month.
     """
     number, state = _current(spark, path) or (0, None)
     stored = state["months"] if state else {}
     rows = batch.select(*keys, *values, "created_at", "_version", utc_month(time_col).alias("ts_month"))
-    fresh = _write_months(spark, path, rows.hint("rebalance", "ts_month"), "ts_month")
+    fresh = _write_months(spark, path, rows if by_time else rows.hint("rebalance", "ts_month"), "ts_month")
     both = sorted(fresh.keys() & stored.keys())
     if both:
         arrived = (spark.read.schema(rows.schema).option("basePath", f"{path}/data")

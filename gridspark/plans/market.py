@@ -87,7 +87,11 @@ class MarketData:
         keys, values = KEYED_TABLES[name]
         if name in CHECKED_FEEDS:
             store_rejected(self.spark, f"{folder}/rejected_records", {feed: self.feeds.read(feed) for feed in CHECKED_FEEDS[name]})
-        return upsert(self.spark, f"{folder}/{name}", self.batch(name) if batch is None else batch, keys, values, keys[0])
+        by_time = batch is None and name == "private_consumption"  # by far the largest table
+        if by_time:
+            batch = ingest.merge_consumption_by_time(self.consumption_rows)
+        return upsert(self.spark, f"{folder}/{name}", self.batch(name) if batch is None else batch, keys, values, keys[0],
+                      by_time)
 
     def store_all(self, names: Iterable[str], folder: str) -> None:
         """``store`` several tables at the same time."""

@@ -199,3 +199,25 @@ def test_receipt_table_is_insert_only_and_replay_safe(spark):
     latest = sorted(tuple(r) for r in monitoring.prediction_receipt_merge(spark, base, overwrite=True, table=folder).collect())
     expected = sorted(tuple(r) for r in monitoring.prediction_receipt_merge(spark, base, overwrite=True).collect())
     assert latest == expected and len(latest) == len(first)
+
+
+def test_consumption_is_stored_with_one_shuffle(spark, monkeypatch):
+    """The largest table is merged and written by month from spans of time: the same rows, moved once."""
+    from gridspark.operators import ingest, tables
+    from gridspark.plans.market import MarketData
+    from gridspark.session import run_folder
+    from tests.conftest import data_dir
+
+    plans, write = [], tables._write_months
+
+    def watched(spark, path, rows, column):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(spark, path, rows, column)
+
+    monkeypatch.setattr(tables, "_write_months", watched)
+    market, folder = MarketData(spark, data_dir("sf0.01")), run_folder(spark, "one-shuffle")
+    market.store("private_consumption", folder)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    stored = tables.read_table(spark, f"{folder}/private_consumption").drop("ts_month")
+    expected = ingest.merge_consumption(market.consumption_rows, keep_version=True).select(*stored.columns)
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
