@@ -61,8 +61,8 @@ def run_consumption_stream(spark: SparkSession, base: str, folder: str, trigger_
     rows = ingest.normalise_consumption(stream_feed(spark, base, "consumption_feed"))
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        merged = ingest.merge_consumption(batch, keep_version=True).persist()
-        tables.upsert(spark, f"{folder}/private_consumption", merged, ingest.CONSUMPTION_KEY, ["consumption_kwh"])
+        merged = ingest.merge_consumption_by_time(batch).persist()
+        tables.upsert(spark, f"{folder}/private_consumption", merged, ingest.CONSUMPTION_KEY, ["consumption_kwh"], by_time=True)
         for rollup in ("consumption_daily_municipality", "consumption_daily_heating"):
             refresh_touched(spark, folder, rollup, merged)
         merged.unpersist()
