@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridspark.llm.encoding import bare_pieces, piece_encoder, spaced_pieces
+from gridspark.llm.encoding import BytePieceEncoder, bare_pieces, piece_encoder, spaced_pieces
 from gridspark.llm.packing import TIERS, pack_documents
 from gridspark.llm.token_store import BREAK, TokenShard, compress, expand, expansion_lengths, read_token_shards, write_token_shards
 from tests.llm.conftest import tokenizer_path
@@ -34,6 +34,24 @@ def test_pieces_encode_like_whole_texts():
             assert np.frombuffer(encoder.text_ids(text), "<u4").tolist() == plain_ids(name, text), repr(text)
 
 
+def test_new_plain_words_skip_the_whole_tokenizer(monkeypatch):
+    """Each new word costs its merges only; one with an apostrophe or other letters still takes the full way."""
+    encoder, asked = BytePieceEncoder(tokenizer_path("byte_bpe_50k.json"), spaced_pieces), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda piece, **options: asked.append(piece) or encode(piece, **options))
+    text = "Veloram, ñuestra (grüne) Zahl 2048.75!\nPlain words; don't 漢字"
+    assert np.frombuffer(encoder.text_ids(text), "<u4").tolist() == plain_ids("byte_bpe_50k.json", text)
+    assert asked == ["\n", " don't", " 漢字"]
+
+
+def test_a_full_cache_forgets_joined_pieces_first(monkeypatch):
+    monkeypatch.setattr(BytePieceEncoder, "most", 10)
+    encoder = BytePieceEncoder(tokenizer_path("byte_bpe_50k.json"), spaced_pieces)
+    for text in ("one two, three. four; five", "six, seven. eight nine ten", "one two, three. eleven: twelve"):
+        assert np.frombuffer(encoder.text_ids(text), "<u4").tolist() == plain_ids("byte_bpe_50k.json", text)
+        assert len(encoder) <= 10
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 5), max_size=60), max_size=6))
 def test_grammar_round_trip(texts):
